@@ -195,3 +195,204 @@ def class_table_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     root = loaded_root(spark, tables_dir)
     return stats(spark, root)
+
+
+# -- profiling -----------------------------------------------------------------
+
+
+def duplicate_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import profile as P
+
+    return P.duplicate_triples(statements(spark, tables_dir))
+
+
+def untyped_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import profile as P
+
+    return P.untyped_subjects(facts(spark, tables_dir))
+
+
+def multi_typed_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import profile as P
+
+    return P.multi_typed_subjects(G.subject_class(facts(spark, tables_dir)))
+
+
+def class_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import profile as P
+
+    return P.class_cooccurrence(facts(spark, tables_dir))
+
+
+def literal_kind_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import profile as P
+
+    return P.literal_kind_profile(statements(spark, tables_dir))
+
+
+def language_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import profile as P
+
+    return P.language_tag_counts(statements(spark, tables_dir))
+
+
+def dangling_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import profile as P
+
+    return P.dangling_links(facts(spark, tables_dir))
+
+
+def top_linked_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import profile as P
+
+    return P.top_linked_resources(facts(spark, tables_dir), 100)
+
+
+def class_link_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import profile as P
+
+    f = facts(spark, tables_dir)
+    return P.class_link_summary(f, G.entities(G.last_statements(f, with_counts=False)))
+
+
+def label_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import profile as P
+
+    return P.label_search(statements(spark, tables_dir), ents(spark, tables_dir), "gate")
+
+
+def property_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import profile as P
+
+    return P.property_fill_rates(ents(spark, tables_dir))
+
+
+def multi_valued_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import profile as P
+
+    f = facts(spark, tables_dir)
+    return P.multi_valued_properties(f, G.entities(G.last_statements(f, with_counts=False)))
+
+
+def numeric_property_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import profile as P
+
+    return P.numeric_property_stats(ents(spark, tables_dir))
+
+
+def stop_density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import profile as P
+
+    return P.stop_density_grid(
+        ents(spark, tables_dir), [BUS_STOP, TRAM_STOP], "geo.example.org/ont/lat", "geo.example.org/ont/lon"
+    )
+
+
+def column_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import profile as P
+
+    e = ents(spark, tables_dir)
+    names = with_column_names(G.class_properties(e).select("class", "property"))
+    return P.column_type_inference(e, names)
+
+
+# -- ontology ----------------------------------------------------------------
+
+
+def ontology_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.triples_scan(table(spark, tables_dir, "ontology_lines"), on_malformed="drop").select(
+        *S.STATEMENT_COLUMNS
+    )
+
+
+def ontology_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.triples_normalize(ontology_statements(spark, tables_dir))
+
+
+def property_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import ontology as O
+
+    return O.property_domains(ontology_statements(spark, tables_dir))
+
+
+def class_hierarchy_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import ontology as O
+
+    return O.class_hierarchy_closure(ontology_facts(spark, tables_dir))
+
+
+def most_specific_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import ontology as O
+
+    f = facts(spark, tables_dir)
+    closure = O.class_hierarchy_closure(ontology_facts(spark, tables_dir))
+    return O.most_specific_class(f, closure, G.entities(G.last_statements(f, with_counts=False)))
+
+
+def domain_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import ontology as O
+
+    f = facts(spark, tables_dir)
+    lst = G.last_statements(f)
+    onto = ontology_facts(spark, tables_dir)
+    return O.domain_violations(lst, G.entities(lst), onto, O.class_hierarchy_closure(onto))
+
+
+def ontology_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import ontology as O
+
+    return O.ontology_coverage(ontology_facts(spark, tables_dir), facts(spark, tables_dir))
+
+
+# -- link graph --------------------------------------------------------------
+
+
+def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import links as K
+
+    return K.link_components(facts(spark, tables_dir))
+
+
+def link_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import links as K
+
+    return K.link_hop_distance(facts(spark, tables_dir), HUB)
+
+
+def resource_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import links as K
+
+    return K.resource_rank(facts(spark, tables_dir))
+
+
+# -- estimates ---------------------------------------------------------------
+
+
+def approx_distinct_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import approx as A
+
+    return A.approx_distinct_objects(facts(spark, tables_dir))
+
+
+def approx_subjects_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import approx as A
+
+    return A.approx_subjects_per_class(facts(spark, tables_dir))
+
+
+def approx_literal_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import approx as A
+
+    return A.approx_literal_length_quantiles(statements(spark, tables_dir))
+
+
+def frequent_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import approx as A
+
+    return A.frequent_objects(facts(spark, tables_dir), 0.01)
+
+
+def class_member_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import approx as A
+
+    return A.class_member_sample(ents(spark, tables_dir), 100)
