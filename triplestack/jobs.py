@@ -396,3 +396,296 @@ def class_member_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     from triplestack.operators import approx as A
 
     return A.class_member_sample(ents(spark, tables_dir), 100)
+
+
+# -- tabular entities ----------------------------------------------------------
+
+CSV_FOLDERS = {"csv/": ",", "txt/": ";"}
+STOP_COLUMNS = ["lat", "lon", "place"]
+VENUE_COLUMNS = ["venue_id", "name", "city", "capacity", "opened", "notes"]
+
+
+def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "csv_lines")
+
+
+def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.sources.tabular import csv_scan as scan
+
+    return scan(csv_lines(spark, tables_dir), "csv/stops/", STOP_COLUMNS, ",")
+
+
+def csv_entity_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.sources.tabular import csv_entity_attributes as attrs
+
+    return attrs(csv_lines(spark, tables_dir), CSV_FOLDERS)
+
+
+def csv_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.sources.tabular import csv_bad_rows as bad
+
+    return bad(csv_lines(spark, tables_dir), CSV_FOLDERS)
+
+
+def text_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.sources.tabular import text_scan as scan
+
+    return scan(csv_lines(spark, tables_dir), "plain/", ["code", "place", "zone"], ",")
+
+
+def provenance_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.sources.tabular import provenance_prefix as prefix
+
+    return prefix(csv_scan(spark, tables_dir), STOP_COLUMNS, "csv")
+
+
+def csv_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.sources.tabular import csv_to_parquet as convert
+
+    return convert(spark, csv_lines(spark, tables_dir), "txt/", new_work_dir(spark, "csv-to-parquet"), ";", ".txt")
+
+
+def json_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.sources.jsonl import json_bad_records as bad
+
+    return bad(table(spark, tables_dir, "json_lines"))
+
+
+def json_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.sources.jsonl import json_schema_report as report
+
+    return report(spark, table(spark, tables_dir, "json_lines"), new_work_dir(spark, "json-schemas"))
+
+
+def json_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.sources.jsonl import json_to_parquet as convert
+
+    return convert(spark, table(spark, tables_dir, "json_lines"), new_work_dir(spark, "json-to-parquet"))
+
+
+# -- mappings and unified tables ------------------------------------------------
+
+
+def mapping_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/mapping_specs.parquet")
+
+
+def _mapping_context(spark: SparkSession, tables_dir: str):
+    from triplestack.operators import mapping as M
+    from triplestack.plans.unify import entity_attributes
+
+    root = loaded_root(spark, tables_dir)
+    catalog = L.read_catalog(spark, root)
+    specs = mapping_specs(spark, tables_dir)
+    lines = csv_lines(spark, tables_dir)
+    attributes = entity_attributes(lines, CSV_FOLDERS)
+    problems = M.mapping_problems(specs, catalog, attributes, DATASET)
+    return root, catalog, specs, lines, problems
+
+
+def mapping_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _mapping_context(spark, tables_dir)[4]
+
+
+def unified_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import mapping as M
+    from triplestack.plans.unify import entity_rows, separator_for
+
+    root, catalog, specs, lines, problems = _mapping_context(spark, tables_dir)
+    entries = {r["class"]: r for r in catalog.collect()}
+    rows = []
+    for m in M.valid_mappings(specs, catalog, problems, DATASET):
+        entry = entries[m.cls]
+        class_columns = list(zip(entry["column_properties"], list(entry["columns"])[1:]))
+        _, attributes = entity_rows(lines, m.csv_path, separator_for(m.csv_path, CSV_FOLDERS))
+        for pos, col in enumerate(M.unified_columns(m, class_columns, attributes), 1):
+            rows.append((m.mapping_id, pos, col))
+    return spark.createDataFrame(rows, "mapping_id bigint, position int, column string")
+
+
+def _mapping(spark: SparkSession, tables_dir: str, mapping_id: int):
+    from triplestack.operators import mapping as M
+
+    root, catalog, specs, lines, problems = _mapping_context(spark, tables_dir)
+    valid = {m.mapping_id: m for m in M.valid_mappings(specs, catalog, problems, DATASET)}
+    if mapping_id not in valid:
+        raise ValueError(f"mapping {mapping_id} has problems; see mapping_validation")
+    return root, lines, valid[mapping_id]
+
+
+def entity_same_as(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import mapping as M
+    from triplestack.plans.unify import entity_rows
+
+    _, lines, m = _mapping(spark, tables_dir, 1)
+    rows, attributes = entity_rows(lines, m.csv_path, ",")
+    return M.entity_same_as(rows, m, attributes)
+
+
+def entity_subclass_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators import mapping as M
+    from triplestack.plans.unify import entity_rows
+
+    _, lines, m = _mapping(spark, tables_dir, 2)
+    rows, attributes = entity_rows(lines, m.csv_path, ",")
+    return M.entity_subclass_of(rows, m, attributes)
+
+
+def unified_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = entity_same_as(spark, tables_dir).where(F.col("place").isNotNull())
+    return rows.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct(F.struct(*[F.col(c) for c in STOP_COLUMNS])).alias("n_distinct"),
+    ).where(F.col("n_rows") >= 2)
+
+
+def _unified_cells(spark: SparkSession, tables_dir: str, mapping_id: int) -> DataFrame:
+    from triplestack.plans.unify import build_unified
+
+    root, lines, m = _mapping(spark, tables_dir, mapping_id)
+    unified, columns = build_unified(spark, root, lines, m, CSV_FOLDERS, DATASET)
+    path = f"{root}/unified/{mapping_id}"
+    unified.write.mode("overwrite").parquet(path)
+    return _cells_with_origin(spark.read.parquet(path), columns)
+
+
+def _cells_with_origin(stored: DataFrame, columns: list[str]) -> DataFrame:
+    from triplestack.functions.names import quote_name
+
+    values = [c for c in columns if c != "id"]
+    return stored.select(
+        "id",
+        "origin",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(quote_name(c)).alias("value")) for c in values])).alias("_c"),
+    ).select("id", "_c.column", "_c.value", "origin")
+
+
+def unified_class_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _unified_cells(spark, tables_dir, 1)
+
+
+def unified_subclass_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _unified_cells(spark, tables_dir, 2)
+
+
+def unified_tables_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.plans.unify import write_unified_tables
+
+    root = loaded_root(spark, tables_dir)
+    return write_unified_tables(
+        spark, root, csv_lines(spark, tables_dir), mapping_specs(spark, tables_dir), CSV_FOLDERS, root, DATASET
+    )
+
+
+# -- stored-table jobs ---------------------------------------------------------
+
+
+def stop_city_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators.query import sql_query
+
+    root = loaded_root(spark, tables_dir)
+    stops = L.open_class_table(spark, root, BUS_STOP)
+    cities = L.open_class_table(spark, root, CITY)
+    label = "`" + T.LABEL + "`"
+    return sql_query(
+        spark,
+        {"bus_stop": stops, "city": cities},
+        f"""SELECT s.id AS stop_id, s.{label} AS stop_label, c.id AS city_id, c.{label} AS city_label
+            FROM bus_stop s JOIN city c ON s.`geo.example.org/ont/locatedIn` = c.id""",
+    )
+
+
+def class_table_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.plans.export import class_table_triples as triples, write_ntriples
+
+    root = loaded_root(spark, tables_dir)
+    lines = triples(spark, root, DATASET)
+    write_ntriples(lines, f"{root}/ntriples")
+    return spark.read.text(f"{root}/ntriples").select(F.col("value").alias("line"))
+
+
+def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.plans.export import export_class_tables_csv
+
+    root = loaded_root(spark, tables_dir)
+    return export_class_tables_csv(spark, root, f"{root}/csv")
+
+
+CUTOFF = "2026-03-16 00:00:00"
+
+
+def _merged(spark: SparkSession, tables_dir: str):
+    from triplestack.plans.merge import merge_graph
+
+    lines = graph_lines(spark, tables_dir)
+    early = F.col("arrived_at") < F.to_timestamp(F.lit(CUTOFF))
+    root = new_work_dir(spark, "merge")
+    L.load_graph(spark, lines.where(early), root, dataset=DATASET)
+    result = merge_graph(spark, lines.where(~early), root, dataset=DATASET)
+    return root, result
+
+
+def class_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, _ = _merged(spark, tables_dir)
+    return L.catalog_cells(spark, root).select("class", "id", "column", "value")
+
+
+def class_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.plans.merge import class_table_changes as changes
+
+    _, result = _merged(spark, tables_dir)
+    return changes(spark, result, DATASET)
+
+
+def _route_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    e = ents(spark, tables_dir).where(F.col("class") == F.lit(ROUTE))
+    number = T.cleaned_text(F.col("props").getItem("geo.example.org/ont/routeNumber"))
+    label = T.cleaned_text(F.col("props").getItem(T.LABEL))
+    return e.where(number.rlike("^[0-9]+$")).select(number.cast("int").alias("id"), label.alias("name"))
+
+
+def _tram_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    e = ents(spark, tables_dir).where(F.col("class") == F.lit(TRAM_STOP))
+    code = T.cleaned_text(F.col("props").getItem("geo.example.org/ont/stopCode"))
+    return e.where(code.rlike("^S-[0-9]+$")).select(F.substring(code, 3, 1 << 20).cast("int").alias("id"))
+
+
+def _route_table(spark: SparkSession) -> tuple[str, str]:
+    from triplestack.plans.tables import table_create
+
+    work = new_work_dir(spark, "tables")
+    db = "ts_" + work.rsplit("-", 1)[1]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{work}/db'")
+    name = f"{db}.route_labels"
+    table_create(spark, name, "id INT, name VARCHAR(64)", f"{work}/route_labels")
+    return name, work
+
+
+def table_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.plans.tables import table_overwrite as overwrite
+
+    name, _ = _route_table(spark)
+    overwrite(spark, name, _route_rows(spark, tables_dir))
+    return spark.table(name)
+
+
+def table_append_partial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.plans.tables import table_append, table_overwrite as overwrite
+
+    name, _ = _route_table(spark)
+    overwrite(spark, name, _route_rows(spark, tables_dir))
+    table_append(spark, name, _tram_codes(spark, tables_dir))
+    return spark.table(name)
+
+
+def table_relocate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.plans.tables import table_append, table_overwrite as overwrite, table_set_location
+
+    name, work = _route_table(spark)
+    routes = _route_rows(spark, tables_dir)
+    overwrite(spark, name, routes)
+    table_append(spark, name, _tram_codes(spark, tables_dir))
+    target = f"{work}/relocated"
+    routes.select(F.col("id").cast("int"), F.col("name").cast("string")).write.parquet(target)
+    table_set_location(spark, name, target)
+    return spark.table(name)

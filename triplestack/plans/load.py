@@ -3,9 +3,10 @@
 Layout under ``root``::
 
     root/quarantine/      malformed lines, with file and line number
-    root/entities/        one row per subject, partitioned by class key
+    root/entities/vNNNN/  one row per subject, partitioned by class key
                           (class, last type's position, last value and
-                          position of every property): the loader's state
+                          position of every property): the loader's state,
+                          one version per load or merge
     root/tables/<name>/   one wide table per class
     root/catalog/         class, table_name, n_subjects, properties, columns,
                           column_properties, path -- written last
@@ -20,6 +21,7 @@ the last complete stage and lineage never spans the whole load.
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -41,6 +43,7 @@ CATALOG_SCHEMA = TY.StructType(
         TY.StructField("columns", TY.ArrayType(TY.StringType(), False), False),
         TY.StructField("column_properties", TY.ArrayType(TY.StringType(), False), False),
         TY.StructField("path", TY.StringType(), False),
+        TY.StructField("state", TY.StringType(), False),
     ]
 )
 
@@ -62,6 +65,11 @@ def class_key(cls):
     return F.substring(F.sha2(cls, 256), 1, 16)
 
 
+def class_key_of(cls: str) -> str:
+    """:func:`class_key` of a class name, computed on the driver."""
+    return hashlib.sha256(cls.encode("utf-8")).hexdigest()[:16]
+
+
 def _write_mode(mode: str) -> str:
     return "errorifexists" if mode == "error" else "overwrite"
 
@@ -84,8 +92,12 @@ G_COLUMNS = ["source_file", "line_no", "subject", "property", "object"]
 
 def entity_state(facts: DataFrame) -> DataFrame:
     """Entities with positions kept, ready to stage: see :func:`G.entities`."""
-    ents = G.entities(G.last_statements(facts, with_counts=False), keep_seq=True)
-    return ents.withColumn("class_key", class_key(F.col("class")))
+    return stage_entities(G.last_statements(facts, with_counts=False))
+
+
+def stage_entities(last: DataFrame) -> DataFrame:
+    """Entities (positions kept) of per-(subject, property) last statements, with their class key."""
+    return G.entities(last, keep_seq=True).withColumn("class_key", class_key(F.col("class")))
 
 
 def write_entities(ents: DataFrame, path: str, mode: str) -> None:
@@ -104,6 +116,8 @@ def class_schemas(ents: DataFrame, classes: list[str] | None = None) -> list[Cla
     row per property it has.  Only these names and counts reach the driver:
     the result grows with the schema, not with the data.
     """
+    if classes is not None:
+        ents = ents.where(F.col("class_key").isin([class_key_of(c) for c in classes]))
     counted = (
         ents.select(
             "class",
@@ -148,14 +162,15 @@ def write_class_table(
 ) -> None:
     """Project one class out of the stage (partition-pruned) and write its table."""
     members = ents.where(
-        (F.col("class_key") == class_key(F.lit(schema.cls))) & (F.col("class") == F.lit(schema.cls))
+        (F.col("class_key") == F.lit(class_key_of(schema.cls))) & (F.col("class") == F.lit(schema.cls))
     )
     G.class_table(members, list(schema.columns), dataset=dataset, missing=missing).write.mode(
         _write_mode(mode)
     ).parquet(path)
 
 
-def write_catalog(spark: SparkSession, schemas: list[ClassSchema], root: str) -> DataFrame:
+def write_catalog(spark: SparkSession, schemas: list[ClassSchema], root: str, state: str) -> DataFrame:
+    """Write the catalog (after every table is complete) and return it."""
     rows = [
         (
             s.cls,
@@ -165,6 +180,7 @@ def write_catalog(spark: SparkSession, schemas: list[ClassSchema], root: str) ->
             ["id"] + [c for _, c in s.columns],
             [p for p, _ in s.columns],
             f"{root}/tables/{s.table_name}",
+            state,
         )
         for s in schemas
     ]
@@ -230,14 +246,65 @@ def load_graph(
     if not compat and on_malformed == "drop" and not (mode == "resume" and is_complete(spark, quarantine)):
         malformed_lines(lines).write.mode(_write_mode(stage_mode)).parquet(quarantine)
 
-    stage = f"{root}/entities"
+    stage = state_path(root, 1)
     if not (mode == "resume" and is_complete(spark, stage)):
         facts = build_facts(lines, compat=compat, on_malformed=on_malformed, delimiter=delimiter)
         write_entities(entity_state(facts), stage, stage_mode)
     ents = read_entities(spark, stage)
     schemas = class_schemas(ents, classes)
     write_tables(spark, ents, schemas, root, dataset, missing, mode, max_parallel)
-    return write_catalog(spark, schemas, root)
+    return write_catalog(spark, schemas, root, stage)
+
+
+def state_path(root: str, version: int) -> str:
+    return f"{root}/entities/v{version:04d}"
+
+
+def schemas_from_catalog(rows) -> list[ClassSchema]:
+    """Rebuild :class:`ClassSchema` objects from collected catalog rows."""
+    return [
+        ClassSchema(
+            cls=r["class"],
+            table_name=r["table_name"],
+            n_subjects=int(r["n_subjects"]),
+            columns=tuple(zip(r["column_properties"], list(r["columns"])[1:])),
+        )
+        for r in rows
+    ]
+
+
+def vocabulary_frame(spark: SparkSession, schemas: list[ClassSchema]) -> DataFrame:
+    """(class, property, column) rows of the given schemas; one row per class column."""
+    rows = [(s.cls, p, c) for s in schemas for p, c in s.columns]
+    return spark.createDataFrame(rows, "class string, property string, column string")
+
+
+BROADCAST_ROWS = 1_000_000
+
+
+def state_cells(
+    spark: SparkSession, ents: DataFrame, schemas: list[ClassSchema], dataset: str | None = "ds", missing: str = ""
+) -> DataFrame:
+    """Every property cell of the class tables, computed from the entity state.
+
+    Each subject is joined with its class's column list.  The list has one row
+    per class column (a schema-sized table whose size is known on the driver),
+    so it is broadcast when below ``BROADCAST_ROWS`` rows and shuffled
+    otherwise.
+    """
+    n_cols = sum(len(s.columns) for s in schemas)
+    vocab = vocabulary_frame(spark, schemas)
+    vocab = F.broadcast(vocab) if n_cols <= BROADCAST_ROWS else vocab
+    value = F.try_element_at(F.col("props"), F.col("property"))
+    nested = isinstance(ents.schema["props"].dataType.valueType, TY.StructType)
+    if nested:
+        value = value.getField("object")
+    return ents.join(vocab, "class").select(
+        "class",
+        G.provenance(F.col("subject"), dataset).alias("id"),
+        "column",
+        F.coalesce(G.provenance(value, dataset), F.lit(missing)).alias("value"),
+    )
 
 
 def open_class_table(spark: SparkSession, root: str, cls: str) -> DataFrame:
