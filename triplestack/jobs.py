@@ -689,3 +689,71 @@ def table_relocate(spark: SparkSession, tables_dir: str) -> DataFrame:
     routes.select(F.col("id").cast("int"), F.col("name").cast("string")).write.parquet(target)
     table_set_location(spark, name, target)
     return spark.table(name)
+
+
+# -- learned helpers -----------------------------------------------------------
+
+
+def untyped_class_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions for untyped subjects; the model and its held-out accuracy are saved beside them."""
+    from triplestack.operators.learn import untyped_class_prediction as predict
+
+    f = facts(spark, tables_dir)
+    e = G.entities(G.last_statements(f, with_counts=False))
+    work = new_work_dir(spark, "class-model")
+    predictions, accuracy = predict(f, e, model_path=f"{work}/model")
+    spark.createDataFrame([(accuracy,)], "holdout_accuracy double").write.parquet(f"{work}/metrics")
+    return predictions
+
+
+def _entity_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.plans.unify import entity_rows, separator_for
+
+    lines = csv_lines(spark, tables_dir)
+    parts = []
+    for folder in ("csv/stops/", "csv/venues/", "txt/"):
+        rows, attributes = entity_rows(lines, folder, separator_for(folder, CSV_FOLDERS))
+        if attributes:
+            parts.append(
+                rows.select(
+                    F.lit(folder).alias("entity"),
+                    F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col("`" + a + "`").alias("value")) for a in attributes])).alias("_a"),
+                ).select("entity", "_a.attribute", "_a.value")
+            )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def attribute_property_suggestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators.learn import attribute_property_suggestion as suggest
+    from triplestack.operators.mapping import distinct_mappings, mapping_pairs
+
+    f = facts(spark, tables_dir)
+    e = G.entities(G.last_statements(f, with_counts=False))
+    vocab = G.class_properties(e).select("property").distinct().select(
+        "property", short_name(DATASET, F.col("property")).alias("property_name")
+    )
+    pairs = mapping_pairs(distinct_mappings(mapping_specs(spark, tables_dir)))
+    history = pairs.join(vocab, "property_name").select("attribute", "property")
+    values = _entity_values(spark, tables_dir)
+    attributes = values.select("entity", "attribute").distinct()
+    graph_values = G.data_statements(f).where(F.col("object").startswith('"')).select(
+        "property", T.cleaned_text(F.col("object")).alias("value")
+    )
+    return suggest(attributes, values, history, vocab, graph_values)
+
+
+def csv_graph_entity_linking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from triplestack.operators.learn import csv_graph_entity_linking as link
+
+    rows = csv_scan(spark, tables_dir).select("source_file", "line_no", F.col("place").alias("name"), "lat", "lon")
+    stops = ents(spark, tables_dir).where(F.col("class") == F.lit(BUS_STOP))
+    places = stops.select(
+        "subject",
+        T.cleaned_text(F.col("props").getItem(T.LABEL)).alias("label"),
+        T.cleaned_text(F.col("props").getItem("geo.example.org/ont/lat")).alias("lat"),
+        T.cleaned_text(F.col("props").getItem("geo.example.org/ont/lon")).alias("lon"),
+    )
+    return link(rows, places)
