@@ -105,8 +105,16 @@ def write_entities(ents: DataFrame, path: str, mode: str) -> None:
     ents.write.mode(_write_mode(mode)).partitionBy("class_key").parquet(path)
 
 
+SEQ_TYPE = "struct<source_file:string,line_no:bigint>"
+STATE_SCHEMA = (
+    f"subject string, class_seq {SEQ_TYPE}, props map<string,struct<object:string,seq:{SEQ_TYPE}>>, "
+    "n_props bigint, class string, class_key string"
+)
+
+
 def read_entities(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """Open a staged entity state (an empty stage reads as no rows)."""
+    return spark.read.schema(STATE_SCHEMA).parquet(path)
 
 
 def class_schemas(ents: DataFrame, classes: list[str] | None = None) -> list[ClassSchema]:
