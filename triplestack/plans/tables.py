@@ -22,15 +22,47 @@ def _quoted_table(name: str) -> str:
     return ".".join(quote_name(p) for p in name.split("."))
 
 
+DECLARED = "declared_schema"
+
+
 def table_create(spark: SparkSession, name: str, schema: str, location: str) -> None:
-    """Declare a Parquet table at ``location`` unless it exists.  ``schema`` is DDL, e.g. ``id INT, name VARCHAR(64)``."""
+    """Declare a Parquet table at ``location`` unless it exists.  ``schema`` is DDL, e.g. ``id INT, name VARCHAR(64)``.
+
+    The declared schema is also kept as a table property, because a Parquet
+    table's schema is read back from its files after a location change and
+    would lose ``VARCHAR`` lengths.
+    """
     if not location:
         raise ValueError("a location is required: tables own no files of their own")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quoted_table(name)} ({schema}) USING PARQUET LOCATION '{location}'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_quoted_table(name)} ({schema}) USING PARQUET LOCATION '{location}' "
+        f"TBLPROPERTIES ('{DECLARED}' = '{schema}')"
+    )
+
+
+def _split_ddl(schema: str) -> list[tuple[str, str]]:
+    parts, depth, current = [], 0, ""
+    for ch in schema:
+        if ch == "," and depth == 0:
+            parts.append(current)
+            current = ""
+            continue
+        depth += ch == "("
+        depth -= ch == ")"
+        current += ch
+    parts.append(current)
+    out = []
+    for part in parts:
+        col, dtype = part.strip().split(None, 1)
+        out.append((col.strip("`"), dtype.strip()))
+    return out
 
 
 def table_columns(spark: SparkSession, name: str) -> list[tuple[str, str]]:
     """(column, declared type) pairs of a table, ``varchar(n)`` kept."""
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quoted_table(name)}").collect()}
+    if DECLARED in props:
+        return _split_ddl(props[DECLARED])
     rows = spark.sql(f"DESCRIBE TABLE {_quoted_table(name)}").collect()
     out = []
     for r in rows:
@@ -84,8 +116,9 @@ def table_overwrite(spark: SparkSession, name: str, df: DataFrame) -> str:
 def table_append(spark: SparkSession, name: str, df: DataFrame) -> None:
     """Append rows that supply some columns; the others are null.  Existing files are untouched."""
     view = f"_append_{uuid.uuid4().hex[:12]}"
-    df.createOrReplaceTempView(view)
-    cols = ", ".join(quote_name(c) for c in df.columns)
+    declared = [(c, t) for c, t in table_columns(spark, name) if c in df.columns]
+    df.select(*_conform(df, declared)).createOrReplaceTempView(view)
+    cols = ", ".join(quote_name(c) for c, _ in declared)
     try:
         spark.sql(f"INSERT INTO {_quoted_table(name)} ({cols}) SELECT {cols} FROM {view}")
     finally:
