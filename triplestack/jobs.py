@@ -9,6 +9,8 @@ session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -611,14 +613,14 @@ def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_class_tables_csv(spark, root, f"{root}/csv")
 
 
-CUTOFF = "2026-03-16 00:00:00"
+CUTOFF = datetime.datetime(2026, 3, 16, tzinfo=datetime.timezone.utc)
 
 
 def _merged(spark: SparkSession, tables_dir: str):
     from triplestack.plans.merge import merge_graph
 
     lines = graph_lines(spark, tables_dir)
-    early = F.col("arrived_at") < F.to_timestamp(F.lit(CUTOFF))
+    early = F.col("arrived_at") < F.lit(CUTOFF)
     root = new_work_dir(spark, "merge")
     L.load_graph(spark, lines.where(early), root, dataset=DATASET)
     result = merge_graph(spark, lines.where(~early), root, dataset=DATASET)

@@ -14,7 +14,6 @@ from triplestack.functions.names import quote_name
 from triplestack.operators import graph as G
 
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def duplicate_triples(statements: DataFrame) -> DataFrame:
@@ -218,7 +217,7 @@ def numeric_property_stats(ents: DataFrame) -> DataFrame:
     values = class_property_values(ents)
     local = T.xsd_local_name(T.cleaned_datatype(F.col("object")))
     text = T.cleaned_text(F.col("object"))
-    valid = F.when(local == "decimal", text.rlike(DECIMAL_TEXT)).otherwise(text.rlike(INTEGER_TEXT))
+    valid = F.coalesce(text.rlike(DECIMAL_TEXT), F.lit(False))
     numeric = values.where(local.isin(*NUMERIC_TYPES)).select(
         "class", "property", valid.alias("valid"), F.when(valid, text.cast("double")).alias("v")
     )
