@@ -16,30 +16,41 @@ from triplestack.sources.lines import distinct_lines
 STATEMENT_COLUMNS = ["source_file", "line_no", "subject", "property", "object"]
 
 
-def line_kind(line: Column, subject: Column) -> Column:
-    """blank, comment, statement or malformed, given the extracted subject term."""
+def line_kind(line: Column, parsed: Column) -> Column:
+    """blank, comment, statement or malformed, given :func:`parse_terms`' output."""
     return (
         F.when(line.rlike(T.BLANK_LINE_PATTERN), F.lit("blank"))
         .when(line.rlike(T.COMMENT_LINE_PATTERN), F.lit("comment"))
-        .when(subject != F.lit(""), F.lit("statement"))
+        .when(F.instr(parsed, "\n") > 0, F.lit("statement"))
         .otherwise(F.lit("malformed"))
     )
 
 
+def parse_terms(line: Column) -> Column:
+    """The three terms of a valid statement joined by ``\n``; the line itself otherwise.
+
+    A line of a line table never holds ``\n``, so the separator cannot clash
+    with a term, and one regular-expression pass both validates the line and
+    extracts its terms.
+    """
+    return F.regexp_replace(line, T.STATEMENT_PATTERN, "$1\n$2\n$3")
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind`` and the raw ``subject``, ``property``, ``object`` terms.
 
     Terms are null unless the line is a statement.
     """
     line = F.col("line")
-    with_subject = lines.withColumn("_s", F.regexp_extract(line, T.STATEMENT_PATTERN, 1))
+    parsed = lines.withColumn("_t", parse_terms(line))
     is_statement = F.col("kind") == "statement"
+    parts = F.split(F.col("_t"), "\n")
     return (
-        with_subject.withColumn("kind", line_kind(line, F.col("_s")))
-        .withColumn("subject", F.when(is_statement, F.col("_s")))
-        .withColumn("property", F.when(is_statement, F.regexp_extract(line, T.STATEMENT_PATTERN, 2)))
-        .withColumn("object", F.when(is_statement, F.regexp_extract(line, T.STATEMENT_PATTERN, 3)))
-        .drop("_s")
+        parsed.withColumn("kind", line_kind(line, F.col("_t")))
+        .withColumn("subject", F.when(is_statement, F.get(parts, 0)))
+        .withColumn("property", F.when(is_statement, F.get(parts, 1)))
+        .withColumn("object", F.when(is_statement, F.get(parts, 2)))
+        .drop("_t")
     )
 
 
