@@ -54,14 +54,14 @@ def holdout(subject: Column) -> Column:
 
 def train_class_model(labelled: DataFrame) -> PipelineModel:
     """Fit token counts plus multinomial naive Bayes on ``(tokens, class)`` rows."""
-    pipeline = Pipeline(
+    estimator = Pipeline(
         stages=[
             StringIndexer(inputCol="class", outputCol="label", handleInvalid="skip"),
             CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=1.0),
             NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
         ]
     )
-    model = pipeline.fit(labelled)
+    model = estimator.fit(labelled)
     labels = model.stages[0].labels
     # The label indexer is only needed for training; scoring rows have no class.
     return PipelineModel(
