@@ -95,3 +95,28 @@ def test_merge_equals_full_load_and_is_idempotent(spark, scratch, odd_dir):
     assert cells(merged) == cells(full)
     assert class_table_changes(spark, again).count() == 0
     assert class_table_changes(spark, result).count() > 0
+
+
+def test_untyped_subjects_can_be_dropped_or_refused(spark, scratch):
+    text = F1 + '\n<http://ex.org/n9> <http://ex.org/ont/tag> "x" .'
+    kept = {r["class"] for r in L.load_graph(spark, lines_frame(spark, text), os.path.join(scratch, "a")).collect()}
+    assert "untyped" in kept
+    dropped = {r["class"] for r in L.load_graph(spark, lines_frame(spark, text), os.path.join(scratch, "b"), on_untyped="drop").collect()}
+    assert "untyped" not in dropped and len(dropped) == 3
+    with pytest.raises(Exception):
+        L.load_graph(spark, lines_frame(spark, text), os.path.join(scratch, "c"), on_untyped="error")
+
+
+def test_results_do_not_depend_on_splits_or_shuffle_partitions(spark, scratch, odd_dir):
+    lines = spark.read.parquet(os.path.join(odd_dir, "triple_lines.parquet"))
+    first = os.path.join(scratch, "one")
+    L.load_graph(spark, lines.coalesce(1), first)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        second = os.path.join(scratch, "many")
+        L.load_graph(spark, lines.repartition(13), second)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    cells = lambda root: sorted(tuple(r) for r in L.catalog_cells(spark, root).select("class", "id", "column", "value").collect())
+    assert cells(first) == cells(second)

@@ -90,14 +90,14 @@ def build_facts(lines: DataFrame, compat: bool = False, on_malformed: str = "dro
 G_COLUMNS = ["source_file", "line_no", "subject", "property", "object"]
 
 
-def entity_state(facts: DataFrame) -> DataFrame:
+def entity_state(facts: DataFrame, on_untyped: str = "keep") -> DataFrame:
     """Entities with positions kept, ready to stage: see :func:`G.entities`."""
-    return stage_entities(G.last_statements(facts, with_counts=False))
+    return stage_entities(G.last_statements(facts, with_counts=False), on_untyped)
 
 
-def stage_entities(last: DataFrame) -> DataFrame:
+def stage_entities(last: DataFrame, on_untyped: str = "keep") -> DataFrame:
     """Entities (positions kept) of per-(subject, property) last statements, with their class key."""
-    return G.entities(last, keep_seq=True).withColumn("class_key", class_key(F.col("class")))
+    return G.entities(last, on_untyped=on_untyped, keep_seq=True).withColumn("class_key", class_key(F.col("class")))
 
 
 def write_entities(ents: DataFrame, path: str, mode: str) -> None:
@@ -235,6 +235,7 @@ def load_graph(
     missing: str | None = "",
     classes: list[str] | None = None,
     max_parallel: int = 8,
+    on_untyped: str = "keep",
 ) -> DataFrame:
     """Load a graph's line table into stored class tables; return the catalog.
 
@@ -242,7 +243,10 @@ def load_graph(
     replaces it; ``"resume"`` reuses stages a stopped run completed.
     ``on_malformed="error"`` fails the load on a malformed line instead of
     quarantining it.  ``compat`` applies the legacy term rules.  ``classes``
-    restricts which tables are written.
+    restricts which tables are written.  Subjects without a type form the
+    ``untyped`` table; ``on_untyped="drop"`` leaves them out and ``"error"``
+    fails the load.  ``dataset=None`` stores cells without a prefix and
+    ``missing=None`` stores absent properties as nulls.
     """
     if mode not in ("error", "overwrite", "resume"):
         raise ValueError("mode must be 'error', 'overwrite' or 'resume'")
@@ -257,7 +261,7 @@ def load_graph(
     stage = state_path(root, 1)
     if not (mode == "resume" and is_complete(spark, stage)):
         facts = build_facts(lines, compat=compat, on_malformed=on_malformed, delimiter=delimiter)
-        write_entities(entity_state(facts), stage, stage_mode)
+        write_entities(entity_state(facts, on_untyped), stage, stage_mode)
     ents = read_entities(spark, stage)
     schemas = class_schemas(ents, classes)
     write_tables(spark, ents, schemas, root, dataset, missing, mode, max_parallel)
