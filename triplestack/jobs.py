@@ -33,10 +33,12 @@ ROUTE = "geo.example.org/ont/Route"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Open one stored line table of the folder."""
     return read_line_table(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def graph_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The graph's line table."""
     return table(spark, tables_dir, "triple_lines")
 
 
@@ -46,14 +48,17 @@ def statements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned statements, type assertions marked by a null property."""
     return G.triples_normalize(statements(spark, tables_dir))
 
 
 def last(spark: SparkSession, tables_dir: str, with_types: bool = False) -> DataFrame:
+    """Per (subject, property): the last value, its position and the statement count."""
     return G.last_statements(facts(spark, tables_dir), with_types=with_types)
 
 
 def ents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per subject with its chosen class and last property values."""
     return G.entities(G.last_statements(facts(spark, tables_dir), with_counts=False))
 
 
@@ -61,36 +66,44 @@ def ents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def triples_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid statement line with its raw terms and position."""
     return statements(spark, tables_dir)
 
 
 def triples_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every statement with cleaned terms; rdf:type assertions have a null property."""
     return facts(spark, tables_dir).select(*S.STATEMENT_COLUMNS)
 
 
 def type_assertions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every class membership statement, repeats on separate lines kept."""
     return G.type_assertions(facts(spark, tables_dir))
 
 
 def triple_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every statement as display text 'Stop: subject,property,object' with raw terms."""
     return S.triple_listing(statements(spark, tables_dir), label="Stop")
 
 
 def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that are neither blank, a comment, nor a valid statement, with their landing time."""
     return S.malformed_lines(graph_lines(spark, tables_dir)).select(
         "source_file", "line_no", "line", "arrived_at"
     )
 
 
 def file_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed graph file: rows, repeats, line kinds and its times."""
     return S.file_load_report(graph_lines(spark, tables_dir))
 
 
 def subject_property_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements per raw subject term, with and without type assertions."""
     return G.subject_property_count(statements(spark, tables_dir))
 
 
 def subject_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every statement about the network hub, in file order."""
     return (
         facts(spark, tables_dir)
         .where(F.col("subject") == F.lit(HUB))
@@ -102,38 +115,47 @@ def subject_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def subject_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All statements about each subject as property=object strings in file order."""
     return G.subject_groups(facts(spark, tables_dir))
 
 
 def subject_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each subject's chosen (last) class, all its types and its property count."""
     return G.subject_class(facts(spark, tables_dir))
 
 
 def class_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chosen classes and their subject counts."""
     return G.class_list(ents(spark, tables_dir))
 
 
 def class_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each class's schema: the properties its members use, with member counts."""
     return G.class_properties(ents(spark, tables_dir))
 
 
 def property_last_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each subject's property reduced to its last value, with the statement count."""
     return G.property_last_value(last(spark, tables_dir))
 
 
 def class_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subjects whose chosen class is Place, with their last property values."""
     return G.class_members(ents(spark, tables_dir), PLACE)
 
 
 def class_table_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A unique, path-safe storage name for every chosen class."""
     return with_table_names(G.class_list(ents(spark, tables_dir)).select("class"))
 
 
 def class_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The column name and position each class property gets in its table."""
     return with_column_names(G.class_properties(ents(spark, tables_dir)).select("class", "property"))
 
 
 def vocabulary_short_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes and properties under ds:lastSegment short names, as mapping targets."""
     vocab = G.class_properties(ents(spark, tables_dir))
     return vocab.select(
         "class",
@@ -160,22 +182,26 @@ def class_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loaded_root(spark: SparkSession, tables_dir: str, name: str = "load", **options) -> str:
+    """Load the graph into a fresh folder of the shared work area and return its root."""
     root = new_work_dir(spark, name)
     L.load_graph(spark, graph_lines(spark, tables_dir), root, dataset=DATASET, **options)
     return root
 
 
 def load_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the whole graph into one stored table per class; return the catalog."""
     root = loaded_root(spark, tables_dir)
     return L.read_catalog(spark, root).select("class", "table_name", "n_subjects", "properties")
 
 
 def load_graph_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load with the legacy term rules and return every property cell of every table."""
     root = loaded_root(spark, tables_dir, "load-compat", compat=True)
     return L.catalog_cells(spark, root).select("class", "id", "property", "value")
 
 
 def class_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open the stored Park table through the catalog and list its ids with SQL."""
     from triplestack.operators.query import sql_query
 
     root = loaded_root(spark, tables_dir)
@@ -184,6 +210,7 @@ def class_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 10 Park rows by id, with their label cell."""
     from triplestack.operators.query import table_preview as preview
 
     root = loaded_root(spark, tables_dir)
@@ -193,6 +220,7 @@ def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_table_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, columns and empty cells of every stored class table."""
     from triplestack.operators.profile import class_table_stats as stats
 
     root = loaded_root(spark, tables_dir)
@@ -203,54 +231,63 @@ def class_table_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements that occur on more than one line, with line and file counts."""
     from triplestack.operators import profile as P
 
     return P.duplicate_triples(statements(spark, tables_dir))
 
 
 def untyped_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subjects without a type, with their statement count and last label."""
     from triplestack.operators import profile as P
 
     return P.untyped_subjects(facts(spark, tables_dir))
 
 
 def multi_typed_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subjects with several distinct types: the chosen class and the types set aside."""
     from triplestack.operators import profile as P
 
     return P.multi_typed_subjects(G.subject_class(facts(spark, tables_dir)))
 
 
 def class_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of types asserted for the same subject, with subject counts."""
     from triplestack.operators import profile as P
 
     return P.class_cooccurrence(facts(spark, tables_dir))
 
 
 def literal_kind_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per property, the kinds and datatypes of its values."""
     from triplestack.operators import profile as P
 
     return P.literal_kind_profile(statements(spark, tables_dir))
 
 
 def language_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-tagged literals per property and lower-cased tag."""
     from triplestack.operators import profile as P
 
     return P.language_tag_counts(statements(spark, tables_dir))
 
 
 def dangling_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link targets never described as a subject."""
     from triplestack.operators import profile as P
 
     return P.dangling_links(facts(spark, tables_dir))
 
 
 def top_linked_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most linked-to resources."""
     from triplestack.operators import profile as P
 
     return P.top_linked_resources(facts(spark, tables_dir), 100)
 
 
 def class_link_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links by source class, property and target class."""
     from triplestack.operators import profile as P
 
     f = facts(spark, tables_dir)
@@ -258,18 +295,21 @@ def class_link_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label statements containing the word gate in any case, with the subject's class."""
     from triplestack.operators import profile as P
 
     return P.label_search(statements(spark, tables_dir), ents(spark, tables_dir), "gate")
 
 
 def property_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each class's subjects that have each of its properties."""
     from triplestack.operators import profile as P
 
     return P.property_fill_rates(ents(spark, tables_dir))
 
 
 def multi_valued_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where one-value-per-cell drops data: subjects with several distinct values."""
     from triplestack.operators import profile as P
 
     f = facts(spark, tables_dir)
@@ -277,12 +317,14 @@ def multi_valued_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def numeric_property_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, range and mean of numeric typed last values per class and property."""
     from triplestack.operators import profile as P
 
     return P.numeric_property_stats(ents(spark, tables_dir))
 
 
 def stop_density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bus and tram stops per 0.1-degree cell of their last coordinates."""
     from triplestack.operators import profile as P
 
     return P.stop_density_grid(
@@ -291,6 +333,7 @@ def stop_density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A proposed typed column for each class-table column from its datatypes."""
     from triplestack.operators import profile as P
 
     e = ents(spark, tables_dir)
@@ -302,28 +345,33 @@ def column_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ontology_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid statements of the ontology, raw terms."""
     return S.triples_scan(table(spark, tables_dir, "ontology_lines"), on_malformed="drop").select(
         *S.STATEMENT_COLUMNS
     )
 
 
 def ontology_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned ontology statements."""
     return G.triples_normalize(ontology_statements(spark, tables_dir))
 
 
 def property_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each property's rdfs:domain classes as written."""
     from triplestack.operators import ontology as O
 
     return O.property_domains(ontology_statements(spark, tables_dir))
 
 
 def class_hierarchy_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every class's ancestors through rdfs:subClassOf with the least distance."""
     from triplestack.operators import ontology as O
 
     return O.class_hierarchy_closure(ontology_facts(spark, tables_dir))
 
 
 def most_specific_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each subject's most specific type beside its last type."""
     from triplestack.operators import ontology as O
 
     f = facts(spark, tables_dir)
@@ -332,6 +380,7 @@ def most_specific_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def domain_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(class, property) pairs whose class satisfies none of the property's declared domains."""
     from triplestack.operators import ontology as O
 
     f = facts(spark, tables_dir)
@@ -341,6 +390,7 @@ def domain_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ontology_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Properties used in data versus declared in the ontology."""
     from triplestack.operators import ontology as O
 
     return O.ontology_coverage(ontology_facts(spark, tables_dir), facts(spark, tables_dir))
@@ -350,18 +400,21 @@ def ontology_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the undirected link graph."""
     from triplestack.operators import links as K
 
     return K.link_components(facts(spark, tables_dir))
 
 
 def link_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least number of directed hops from the network hub."""
     from triplestack.operators import links as K
 
     return K.link_hop_distance(facts(spark, tables_dir), HUB)
 
 
 def resource_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every subject over the directed link graph."""
     from triplestack.operators import links as K
 
     return K.resource_rank(facts(spark, tables_dir))
@@ -371,30 +424,35 @@ def resource_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per property: exact statement count and estimated distinct objects."""
     from triplestack.operators import approx as A
 
     return A.approx_distinct_objects(facts(spark, tables_dir))
 
 
 def approx_subjects_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct subjects per asserted type."""
     from triplestack.operators import approx as A
 
     return A.approx_subjects_per_class(facts(spark, tables_dir))
 
 
 def approx_literal_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per property: literal count, max length and approximate length quantiles."""
     from triplestack.operators import approx as A
 
     return A.approx_literal_length_quantiles(statements(spark, tables_dir))
 
 
 def frequent_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per property, the values making up at least 1% of its statements."""
     from triplestack.operators import approx as A
 
     return A.frequent_objects(facts(spark, tables_dir), 0.01)
 
 
 def class_member_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A uniform sample of up to 100 subjects per chosen class."""
     from triplestack.operators import approx as A
 
     return A.class_member_sample(ents(spark, tables_dir), 100)
@@ -408,58 +466,68 @@ VENUE_COLUMNS = ["venue_id", "name", "city", "capacity", "opened", "notes"]
 
 
 def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tabular entities' line table."""
     return table(spark, tables_dir, "csv_lines")
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop CSV rows as strings named by each file's header."""
     from triplestack.sources.tabular import csv_scan as scan
 
     return scan(csv_lines(spark, tables_dir), "csv/stops/", STOP_COLUMNS, ",")
 
 
 def csv_entity_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header attributes of every CSV and text entity file."""
     from triplestack.sources.tabular import csv_entity_attributes as attrs
 
     return attrs(csv_lines(spark, tables_dir), CSV_FOLDERS)
 
 
 def csv_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV records whose field count differs from their header's."""
     from triplestack.sources.tabular import csv_bad_rows as bad
 
     return bad(csv_lines(spark, tables_dir), CSV_FOLDERS)
 
 
 def text_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headerless stop-code text as code, place and zone strings."""
     from triplestack.sources.tabular import text_scan as scan
 
     return scan(csv_lines(spark, tables_dir), "plain/", ["code", "place", "zone"], ",")
 
 
 def provenance_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop CSV rows with every present value tagged csv:."""
     from triplestack.sources.tabular import provenance_prefix as prefix
 
     return prefix(csv_scan(spark, tables_dir), STOP_COLUMNS, "csv")
 
 
 def csv_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Convert each semicolon-separated text file into its own Parquet dataset."""
     from triplestack.sources.tabular import csv_to_parquet as convert
 
     return convert(spark, csv_lines(spark, tables_dir), "txt/", new_work_dir(spark, "csv-to-parquet"), ";", ".txt")
 
 
 def json_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON-lines records that are not one well-formed JSON object."""
     from triplestack.sources.jsonl import json_bad_records as bad
 
     return bad(table(spark, tables_dir, "json_lines"))
 
 
 def json_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each JSON-lines file's top-level fields and their covering types."""
     from triplestack.sources.jsonl import json_schema_report as report
 
     return report(spark, table(spark, tables_dir, "json_lines"), new_work_dir(spark, "json-schemas"))
 
 
 def json_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Convert each JSON-lines file into its own Parquet dataset."""
     from triplestack.sources.jsonl import json_to_parquet as convert
 
     return convert(spark, table(spark, tables_dir, "json_lines"), new_work_dir(spark, "json-to-parquet"))
@@ -469,6 +537,7 @@ def json_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mapping_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved entity-to-class mappings."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/mapping_specs.parquet")
 
 
@@ -486,10 +555,12 @@ def _mapping_context(spark: SparkSession, tables_dir: str):
 
 
 def mapping_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every problem of every saved mapping."""
     return _mapping_context(spark, tables_dir)[4]
 
 
 def unified_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ordered column list of each valid mapping's unified table."""
     from triplestack.operators import mapping as M
     from triplestack.plans.unify import entity_rows, separator_for
 
@@ -516,6 +587,7 @@ def _mapping(spark: SparkSession, tables_dir: str, mapping_id: int):
 
 
 def entity_same_as(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop CSV rows made members of mapping 1's class."""
     from triplestack.operators import mapping as M
     from triplestack.plans.unify import entity_rows
 
@@ -525,6 +597,7 @@ def entity_same_as(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_subclass_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Venue CSV rows made a class of their own below mapping 2's class."""
     from triplestack.operators import mapping as M
     from triplestack.plans.unify import entity_rows
 
@@ -534,6 +607,7 @@ def entity_subclass_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unified_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids that several stop rows share under mapping 1."""
     rows = entity_same_as(spark, tables_dir).where(F.col("place").isNotNull())
     return rows.groupBy("id").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -563,14 +637,17 @@ def _cells_with_origin(stored: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def unified_class_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored Bus-Stop table united with mapping 1's stop rows, as cells."""
     return _unified_cells(spark, tables_dir, 1)
 
 
 def unified_subclass_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored Place table united with mapping 2's venue rows, as cells."""
     return _unified_cells(spark, tables_dir, 2)
 
 
 def unified_tables_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and store one unified table per valid mapping; report row counts."""
     from triplestack.plans.unify import write_unified_tables
 
     root = loaded_root(spark, tables_dir)
@@ -583,6 +660,7 @@ def unified_tables_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stop_city_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bus-Stop rows joined to City rows through locatedIn, with SQL over the stored tables."""
     from triplestack.operators.query import sql_query
 
     root = loaded_root(spark, tables_dir)
@@ -598,6 +676,7 @@ def stop_city_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_table_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored class tables written back out as N-Triples lines."""
     from triplestack.plans.export import class_table_triples as triples, write_ntriples
 
     root = loaded_root(spark, tables_dir)
@@ -607,6 +686,7 @@ def class_table_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored class table exported as CSV and verified by reading back."""
     from triplestack.plans.export import export_class_tables_csv
 
     root = loaded_root(spark, tables_dir)
@@ -628,11 +708,13 @@ def _merged(spark: SparkSession, tables_dir: str):
 
 
 def class_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load files landed before 16 March 2026, merge the rest, return every cell."""
     root, _ = _merged(spark, tables_dir)
     return L.catalog_cells(spark, root).select("class", "id", "column", "value")
 
 
 def class_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells the merge of later files inserts, updates or removes."""
     from triplestack.plans.merge import class_table_changes as changes
 
     _, result = _merged(spark, tables_dir)
@@ -664,6 +746,7 @@ def _route_table(spark: SparkSession) -> tuple[str, str]:
 
 
 def table_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace route_labels with one row per route: number and label."""
     from triplestack.plans.tables import table_overwrite as overwrite
 
     name, _ = _route_table(spark)
@@ -672,6 +755,7 @@ def table_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_append_partial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append tram stop codes to route_labels with only id supplied."""
     from triplestack.plans.tables import table_append, table_overwrite as overwrite
 
     name, _ = _route_table(spark)
@@ -681,6 +765,7 @@ def table_append_partial(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_relocate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point route_labels at another folder holding only the overwrite rows."""
     from triplestack.plans.tables import table_append, table_overwrite as overwrite, table_set_location
 
     name, work = _route_table(spark)
@@ -729,6 +814,7 @@ def _entity_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attribute_property_suggestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most likely graph property for each tabular attribute."""
     from triplestack.operators.learn import attribute_property_suggestion as suggest
     from triplestack.operators.mapping import distinct_mappings, mapping_pairs
 
@@ -748,6 +834,7 @@ def attribute_property_suggestion(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def csv_graph_entity_linking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop CSV rows linked to the Bus-Stop subjects they describe."""
     from triplestack.operators.learn import csv_graph_entity_linking as link
 
     rows = csv_scan(spark, tables_dir).select("source_file", "line_no", F.col("place").alias("name"), "lat", "lon")
