@@ -5,7 +5,7 @@ as (string, integer).  "Last" always means greatest seq, never arrival or
 shuffle order.
 
 Skew: a single hub subject may hold a large share of all statements.  Every
-grouping here is a hash aggregate with a map-side partial step (``max_by``,
+grouping here is an aggregate with a map-side partial step (``max_by``,
 ``count``), grouped first by ``(subject, property)`` and only then by
 ``subject``, so a hot subject is reduced to a few rows before any shuffle.
 Only operators whose output is defined as a per-subject list collect values.
