@@ -725,13 +725,13 @@ def _route_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = ents(spark, tables_dir).where(F.col("class") == F.lit(ROUTE))
     number = T.cleaned_text(F.col("props").getItem("geo.example.org/ont/routeNumber"))
     label = T.cleaned_text(F.col("props").getItem(T.LABEL))
-    return e.where(number.rlike("^[0-9]+$")).select(number.cast("int").alias("id"), label.alias("name"))
+    return e.where(number.rlike("^[0-9]+$")).select(number.try_cast("int").alias("id"), label.alias("name"))
 
 
 def _tram_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = ents(spark, tables_dir).where(F.col("class") == F.lit(TRAM_STOP))
     code = T.cleaned_text(F.col("props").getItem("geo.example.org/ont/stopCode"))
-    return e.where(code.rlike("^S-[0-9]+$")).select(F.substring(code, 3, 1 << 20).cast("int").alias("id"))
+    return e.where(code.rlike("^S-[0-9]+$")).select(F.substring(code, 3, 1 << 20).try_cast("int").alias("id"))
 
 
 def _route_table(spark: SparkSession) -> tuple[str, str]:

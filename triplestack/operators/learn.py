@@ -193,15 +193,15 @@ def csv_graph_entity_linking(
         "line_no",
         F.col("name").alias("row_name"),
         normalise_name(F.col("name")).alias("rn"),
-        F.regexp_replace(F.trim("lat"), ",", ".").cast("double").alias("rlat"),
-        F.regexp_replace(F.trim("lon"), ",", ".").cast("double").alias("rlon"),
+        F.regexp_replace(F.trim("lat"), ",", ".").try_cast("double").alias("rlat"),
+        F.regexp_replace(F.trim("lon"), ",", ".").try_cast("double").alias("rlon"),
     )
     p = places.select(
         "subject",
         "label",
         normalise_name(F.col("label")).alias("pn"),
-        F.col("lat").cast("double").alias("plat"),
-        F.col("lon").cast("double").alias("plon"),
+        F.col("lat").try_cast("double").alias("plat"),
+        F.col("lon").try_cast("double").alias("plon"),
     )
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     probes = r.where(F.col("rlat").isNotNull() & F.col("rlon").isNotNull()).select(

@@ -219,7 +219,7 @@ def numeric_property_stats(ents: DataFrame) -> DataFrame:
     text = T.cleaned_text(F.col("object"))
     valid = F.coalesce(text.rlike(DECIMAL_TEXT), F.lit(False))
     numeric = values.where(local.isin(*NUMERIC_TYPES)).select(
-        "class", "property", valid.alias("valid"), F.when(valid, text.cast("double")).alias("v")
+        "class", "property", valid.alias("valid"), F.when(valid, text.try_cast("double")).alias("v")
     )
     return numeric.groupBy("class", "property").agg(
         F.count(F.when(F.col("valid"), F.lit(1))).alias("n_values"),
@@ -241,11 +241,12 @@ def stop_density_grid(ents: DataFrame, classes: list[str], lat: str, lon: str, c
     ok = lat_text.rlike(DECIMAL_TEXT) & lon_text.rlike(DECIMAL_TEXT)
 
     def cell_of(text: Column) -> Column:
-        return F.floor(text.cast("decimal(38,18)") * F.lit(scale)).cast("int")
+        return F.floor(text.try_cast("decimal(38,18)") * F.lit(scale)).try_cast("int")
 
     return (
         ents.where(F.col("class").isin(*classes) & ok)
         .select("class", cell_of(lat_text).alias("lat_cell"), cell_of(lon_text).alias("lon_cell"))
+        .where(F.col("lat_cell").isNotNull() & F.col("lon_cell").isNotNull())
         .groupBy("class", "lat_cell", "lon_cell")
         .agg(F.count(F.lit(1)).alias("n_stops"))
     )
