@@ -104,3 +104,13 @@ def test_json_schema_and_conversion(spark, scratch):
     }
     out = J.json_to_parquet(spark, df, os.path.join(scratch, "p")).collect()
     assert [(r["target"], r["n_rows"], r["n_bad"]) for r in out] == [("a.parquet", 2, 1)]
+
+
+def test_rows_checksum_tells_empty_from_null_and_ignores_order(spark):
+    from triplestack.plans.export import rows_checksum
+
+    a = spark.createDataFrame([("x", ""), ("y", None)], "k string, v string")
+    b = spark.createDataFrame([("y", None), ("x", "")], "k string, v string")
+    c = spark.createDataFrame([("x", None), ("y", "")], "k string, v string")
+    assert rows_checksum(a) == rows_checksum(b)
+    assert rows_checksum(a) != rows_checksum(c)

@@ -14,8 +14,10 @@ from triplestack.sources.tabular import csv_export, csv_read_back
 def export_class_tables_csv(spark: SparkSession, root: str, dst: str, sep: str = ",", header: bool = False) -> DataFrame:
     """Write every stored class table as CSV in its own folder and verify it reads back exactly.
 
-    The check is an ``exceptAll`` both ways between the table and its read-back
-    copy (a distributed comparison, duplicates counted).  Returns
+    The check compares an order-independent checksum of the table and of its
+    read-back copy: the row count and two sums of salted 64-bit row hashes
+    (nulls and empty strings hash differently).  Each side is one scan with a
+    partial aggregation, so verifying costs no shuffle.  Returns
     ``(table_name, n_rows)``.
     """
     out = []
@@ -25,12 +27,23 @@ def export_class_tables_csv(spark: SparkSession, root: str, dst: str, sep: str =
         csv_export(table, path, sep=sep, header=header)
         schema = ", ".join(f"{quote_name(c)} string" for c in table.columns)
         back = csv_read_back(spark, path, schema, sep=sep, header=header)
-        if not (table.exceptAll(back).isEmpty() and back.exceptAll(table).isEmpty()):
+        expected, got = rows_checksum(table), rows_checksum(back)
+        if expected != got:
             raise AssertionError(f"CSV export of {entry['table_name']} does not read back to the same rows")
-        out.append((entry["table_name"], table.count()))
+        out.append((entry["table_name"], expected[0]))
     return spark.createDataFrame(out, "table_name string, n_rows bigint")
 
 
+def rows_checksum(df: DataFrame) -> tuple:
+    """(row count, two sums of salted row hashes): equal for equal bags of rows, in any order."""
+    cols = [F.coalesce(F.col(quote_name(c)).cast("string"), F.lit("\u0000null")) for c in df.columns]
+    nulls = F.array(*[F.col(quote_name(c)).isNull() for c in df.columns]) if df.columns else F.array()
+    h1 = F.xxhash64(F.lit("a"), nulls, *cols).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit("b"), nulls, *cols).cast("decimal(38,0)")
+    row = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(h1), F.lit(0)), F.coalesce(F.sum(h2), F.lit(0))).first()
+    return int(row[0]), int(row[1]), int(row[2])
+
+
 def render_term(value: Column, dataset: str | None) -> Column:
     """A stored cell or id back to an N-Triples term (``dataset:`` prefix dropped).
 
