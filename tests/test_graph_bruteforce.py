@@ -101,3 +101,11 @@ def test_class_table_cells_bind_by_name(spark, graph):
         for p, c in columns:
             value = last.get((subject, p))
             assert cells[c] == ("ds:" + value[0] if value else "")
+
+
+def test_class_results_need_no_copy_removal(spark, graph):
+    lines, rows, _ = graph
+    raw_facts = G.triples_normalize(S.triples_scan(lines, on_malformed="drop", dedupe=False))
+    expected = B.subject_class(B.facts(rows))
+    got = {r["subject"]: (r["class"], list(r["types"]), r["n_props"]) for r in G.subject_class(raw_facts).collect()}
+    assert got == expected

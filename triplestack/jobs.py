@@ -42,14 +42,21 @@ def graph_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "triple_lines")
 
 
-def statements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid statements, copies of a line once, malformed lines left out."""
-    return S.triples_scan(graph_lines(spark, tables_dir), on_malformed="drop").select(*S.STATEMENT_COLUMNS)
+def statements(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+    """Valid statements, malformed lines left out; copies of a line once unless ``dedupe`` is off."""
+    return S.triples_scan(graph_lines(spark, tables_dir), on_malformed="drop", dedupe=dedupe).select(
+        *S.STATEMENT_COLUMNS
+    )
 
 
-def facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned statements, type assertions marked by a null property."""
-    return G.triples_normalize(statements(spark, tables_dir))
+def facts(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+    """Cleaned statements, type assertions marked by a null property.
+
+    Jobs that only keep last values, classes or property sets pass
+    ``dedupe=False``: copies of a line cannot change them, and skipping the
+    copy removal saves a shuffle of all statements.
+    """
+    return G.triples_normalize(statements(spark, tables_dir, dedupe))
 
 
 def last(spark: SparkSession, tables_dir: str, with_types: bool = False) -> DataFrame:
@@ -59,7 +66,7 @@ def last(spark: SparkSession, tables_dir: str, with_types: bool = False) -> Data
 
 def ents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per subject with its chosen class and last property values."""
-    return G.entities(G.last_statements(facts(spark, tables_dir), with_counts=False))
+    return G.entities(G.last_statements(facts(spark, tables_dir, dedupe=False), with_counts=False))
 
 
 # -- parsing -------------------------------------------------------------------
@@ -121,7 +128,7 @@ def subject_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subject_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each subject's chosen (last) class, all its types and its property count."""
-    return G.subject_class(facts(spark, tables_dir))
+    return G.subject_class(facts(spark, tables_dir, dedupe=False))
 
 
 def class_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,14 +255,14 @@ def multi_typed_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subjects with several distinct types: the chosen class and the types set aside."""
     from triplestack.operators import profile as P
 
-    return P.multi_typed_subjects(G.subject_class(facts(spark, tables_dir)))
+    return P.multi_typed_subjects(G.subject_class(facts(spark, tables_dir, dedupe=False)))
 
 
 def class_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of types asserted for the same subject, with subject counts."""
     from triplestack.operators import profile as P
 
-    return P.class_cooccurrence(facts(spark, tables_dir))
+    return P.class_cooccurrence(facts(spark, tables_dir, dedupe=False))
 
 
 def literal_kind_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,7 +319,7 @@ def multi_valued_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where one-value-per-cell drops data: subjects with several distinct values."""
     from triplestack.operators import profile as P
 
-    f = facts(spark, tables_dir)
+    f = facts(spark, tables_dir, dedupe=False)
     return P.multi_valued_properties(f, G.entities(G.last_statements(f, with_counts=False)))
 
 
@@ -374,7 +381,7 @@ def most_specific_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each subject's most specific type beside its last type."""
     from triplestack.operators import ontology as O
 
-    f = facts(spark, tables_dir)
+    f = facts(spark, tables_dir, dedupe=False)
     closure = O.class_hierarchy_closure(ontology_facts(spark, tables_dir))
     return O.most_specific_class(f, closure, G.entities(G.last_statements(f, with_counts=False)))
 
@@ -403,21 +410,21 @@ def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of the undirected link graph."""
     from triplestack.operators import links as K
 
-    return K.link_components(facts(spark, tables_dir))
+    return K.link_components(facts(spark, tables_dir, dedupe=False))
 
 
 def link_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least number of directed hops from the network hub."""
     from triplestack.operators import links as K
 
-    return K.link_hop_distance(facts(spark, tables_dir), HUB)
+    return K.link_hop_distance(facts(spark, tables_dir, dedupe=False), HUB)
 
 
 def resource_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of every subject over the directed link graph."""
     from triplestack.operators import links as K
 
-    return K.resource_rank(facts(spark, tables_dir))
+    return K.resource_rank(facts(spark, tables_dir, dedupe=False))
 
 
 # -- estimates ---------------------------------------------------------------
@@ -434,7 +441,7 @@ def approx_subjects_per_class(spark: SparkSession, tables_dir: str) -> DataFrame
     """Estimated distinct subjects per asserted type."""
     from triplestack.operators import approx as A
 
-    return A.approx_subjects_per_class(facts(spark, tables_dir))
+    return A.approx_subjects_per_class(facts(spark, tables_dir, dedupe=False))
 
 
 def approx_literal_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -785,7 +792,7 @@ def untyped_class_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions for untyped subjects; the model and its held-out accuracy are saved beside them."""
     from triplestack.operators.learn import untyped_class_prediction as predict
 
-    f = facts(spark, tables_dir)
+    f = facts(spark, tables_dir, dedupe=False)
     e = G.entities(G.last_statements(f, with_counts=False))
     work = new_work_dir(spark, "class-model")
     predictions, accuracy = predict(f, e, model_path=f"{work}/model")
@@ -818,7 +825,7 @@ def attribute_property_suggestion(spark: SparkSession, tables_dir: str) -> DataF
     from triplestack.operators.learn import attribute_property_suggestion as suggest
     from triplestack.operators.mapping import distinct_mappings, mapping_pairs
 
-    f = facts(spark, tables_dir)
+    f = facts(spark, tables_dir, dedupe=False)
     e = G.entities(G.last_statements(f, with_counts=False))
     vocab = G.class_properties(e).select("property").distinct().select(
         "property", short_name(DATASET, F.col("property")).alias("property_name")

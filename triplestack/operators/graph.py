@@ -85,8 +85,9 @@ def last_statements(facts: DataFrame, with_types: bool = False, with_counts: boo
     if with_counts:
         aggs.append(F.count(F.lit(1)).alias("n_values"))
     if with_types:
+        # A set of (position, class): copies of a line collapse, repeats on other lines stay.
         typed = F.when(F.col("property").isNull(), F.struct(seq().alias("seq"), F.col("object").alias("o")))
-        aggs.append(F.array_sort(F.collect_list(typed)).alias("_types"))
+        aggs.append(F.array_sort(F.collect_set(typed)).alias("_types"))
     out = facts.groupBy("subject", "property").agg(*aggs)
     if with_types:
         out = out.withColumn("types", F.col("_types.o")).drop("_types")
@@ -147,8 +148,11 @@ def entities(last: DataFrame, on_untyped: str = "keep", keep_seq: bool = False)
 
 
 def subject_class(facts: DataFrame) -> DataFrame:
-    """Each subject's class (its last type, or untyped), all its types and property count."""
-    ent = entities(last_statements(facts, with_types=True))
+    """Each subject's class (its last type, or untyped), all its types and property count.
+
+    Copies of a line change none of these, so ``facts`` need not be deduplicated.
+    """
+    ent = entities(last_statements(facts, with_types=True, with_counts=False))
     return ent.select("subject", "class", "types", "n_props")
 
 
