@@ -126,6 +126,11 @@ def subject_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.subject_groups(facts(spark, tables_dir))
 
 
+def subject_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every statement of each subject with its ordinal in file order (the long form of subject_groups)."""
+    return G.subject_pairs(facts(spark, tables_dir))
+
+
 def subject_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each subject's chosen (last) class, all its types and its property count."""
     return G.subject_class(facts(spark, tables_dir, dedupe=False))

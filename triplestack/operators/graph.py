@@ -13,7 +13,7 @@ Only operators whose output is defined as a per-subject list collect values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,6 +69,26 @@ def subject_groups(facts: DataFrame) -> DataFrame:
     ).select("subject", "n_pairs", F.col("_p.pair").alias("pairs"))
 
 
+def subject_pairs(facts: DataFrame) -> DataFrame:
+    """Every statement of each subject with its 1-based ordinal in file order, one row each.
+
+    The long form of :func:`subject_groups`, bounded per row.  Ordinals come
+    in two levels so that no task holds all of a hub subject's statements:
+    statement counts per (subject, file) are summed over the subject's
+    earlier files (one row per file), and each statement adds its row number
+    within its (subject, file) group, which is bounded by the file's size.
+    ``facts`` should hold each line once.
+    """
+    per_file = facts.groupBy("subject", "source_file").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("subject").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select("subject", "source_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    in_file = Window.partitionBy("subject", "source_file").orderBy("line_no")
+    numbered = facts.select("subject", "source_file", "property", "object", F.row_number().over(in_file).alias("_r"))
+    return numbered.join(offsets, ["subject", "source_file"]).select(
+        "subject", (F.col("_offset") + F.col("_r")).cast("bigint").alias("ordinal"), "property", "object"
+    )
+
+
 def last_statements(facts: DataFrame, with_types: bool = False, with_counts: bool = True) -> DataFrame:
     """Reduce facts to one row per ``(subject, property)``.
 

@@ -20,6 +20,7 @@ FILES = {
     "duplicate_triples": "operators/sql/repeated_statements.sql",
     "type_assertions": "operators/sql/type_statements.sql",
     "property_domains": "operators/sql/property_domain_lists.sql",
+    "subject_pairs": "operators/sql/subject_statement_order.sql",
 }
 
 
