@@ -114,3 +114,23 @@ def test_rows_checksum_tells_empty_from_null_and_ignores_order(spark):
     c = spark.createDataFrame([("x", None), ("y", "")], "k string, v string")
     assert rows_checksum(a) == rows_checksum(b)
     assert rows_checksum(a) != rows_checksum(c)
+
+
+def test_records_are_the_same_whatever_the_block_size(spark):
+    # Made-up file whose quoted fields span block boundaries when blocks are 2 lines long.
+    text = "\n".join(
+        ["a,b", '1,"x', 'y"', '2,"p', "", 'q"', "3,plain", '4,"a ""b""', 'c"', "5,end"]
+    )
+    df = lines_frame(spark, text, "csv/t/f.csv")
+    expected = sorted((r["line_no"], tuple(r["fields"])) for r in TB.csv_records(df, ",").collect())
+    for block in (1, 2, 3):
+        got = sorted((r["line_no"], tuple(r["fields"])) for r in TB.csv_records(df, ",", block_size=block).collect())
+        assert got == expected
+    assert expected == [
+        (1, ("a", "b")),
+        (2, ("1", "x\ny")),
+        (4, ("2", "p\n\nq")),
+        (7, ("3", "plain")),
+        (8, ("4", 'a "b"\nc')),
+        (10, ("5", "end")),
+    ]
