@@ -180,7 +180,9 @@ def vocabulary_short_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def class_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells of the Bus-Stop wide table, computed without storing it."""
     e = ents(spark, tables_dir)
-    members = e.where(F.col("class") == F.lit(BUS_STOP))
+    # The members feed both the column list and the cells; checkpointing them once
+    # to the shared folder avoids building the entities twice.
+    members = e.where(F.col("class") == F.lit(BUS_STOP)).checkpoint()
     cols = (
         with_column_names(G.class_properties(members).select("class", "property"))
         .select("property", "column_name", "position")
