@@ -21,6 +21,10 @@ FILES = {
     "type_assertions": "operators/sql/type_statements.sql",
     "property_domains": "operators/sql/property_domain_lists.sql",
     "subject_pairs": "operators/sql/subject_statement_order.sql",
+    "subject_class": "operators/sql/subject_last_class.sql",
+    "property_last_value": "operators/sql/property_last_values.sql",
+    "class_list": "operators/sql/chosen_class_sizes.sql",
+    "class_properties": "operators/sql/class_schema_properties.sql",
 }
 
 
