@@ -25,6 +25,12 @@ FILES = {
     "property_last_value": "operators/sql/property_last_values.sql",
     "class_list": "operators/sql/chosen_class_sizes.sql",
     "class_properties": "operators/sql/class_schema_properties.sql",
+    "subject_groups": "operators/sql/subject_statement_lists.sql",
+    "subject_statements": "operators/sql/hub_statements.sql",
+    "untyped_subjects": "operators/sql/untyped_subject_labels.sql",
+    "dangling_links": "operators/sql/dangling_link_targets.sql",
+    "language_tag_counts": "operators/sql/language_tag_totals.sql",
+    "top_linked_resources": "operators/sql/most_linked_targets.sql",
 }
 
 
