@@ -31,6 +31,12 @@ FILES = {
     "dangling_links": "operators/sql/dangling_link_targets.sql",
     "language_tag_counts": "operators/sql/language_tag_totals.sql",
     "top_linked_resources": "operators/sql/most_linked_targets.sql",
+    "class_table_names": "operators/sql/class_storage_names.sql",
+    "vocabulary_short_names": "operators/sql/class_vocabulary_short_names.sql",
+    "multi_typed_subjects": "operators/sql/multi_typed_subject_types.sql",
+    "class_cooccurrence": "operators/sql/type_pair_counts.sql",
+    "literal_kind_profile": "operators/sql/value_kind_counts.sql",
+    "multi_valued_properties": "operators/sql/discarded_values.sql",
 }
 
 
