@@ -37,6 +37,12 @@ FILES = {
     "class_cooccurrence": "operators/sql/type_pair_counts.sql",
     "literal_kind_profile": "operators/sql/value_kind_counts.sql",
     "multi_valued_properties": "operators/sql/discarded_values.sql",
+    "class_column_names": "operators/sql/class_column_positions.sql",
+    "property_fill_rates": "operators/sql/class_property_fill.sql",
+    "label_search": "operators/sql/gate_labels.sql",
+    "stop_density_grid": "operators/sql/stop_grid_cells.sql",
+    "class_members": "operators/sql/place_members.sql",
+    "class_hierarchy_closure": "operators/sql/subclass_ancestors.sql",
 }
 
 
