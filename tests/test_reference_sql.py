@@ -26,7 +26,7 @@ def test_query_matches_reference_sql(spark, data_dir, name, sf):
     folder = os.path.join(data_dir, sf)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in ("triple_lines", "ontology_lines"):
+    for table in ("triple_lines", "ontology_lines", "csv_lines"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     expected_rel = con.sql(reference_sql(name))
     expected = sorted(tuple(normalise(v) for v in row) for row in expected_rel.fetchall())

@@ -43,6 +43,12 @@ FILES = {
     "stop_density_grid": "operators/sql/stop_grid_cells.sql",
     "class_members": "operators/sql/place_members.sql",
     "class_hierarchy_closure": "operators/sql/subclass_ancestors.sql",
+    "text_scan": "sources/sql/stop_code_fields.sql",
+    "ontology_coverage": "operators/sql/declared_and_used_properties.sql",
+    "class_table": "operators/sql/bus_stop_cells.sql",
+    "load_graph": "operators/sql/class_catalog.sql",
+    "table_overwrite": "operators/sql/route_label_rows.sql",
+    "stop_city_join": "operators/sql/stop_city_pairs.sql",
 }
 
 
