@@ -49,6 +49,12 @@ FILES = {
     "load_graph": "operators/sql/class_catalog.sql",
     "table_overwrite": "operators/sql/route_label_rows.sql",
     "stop_city_join": "operators/sql/stop_city_pairs.sql",
+    "class_ids": "operators/sql/park_ids.sql",
+    "table_preview": "operators/sql/park_preview.sql",
+    "table_relocate": "operators/sql/relocated_route_labels.sql",
+    "table_append_partial": "operators/sql/route_labels_with_codes.sql",
+    "domain_violations": "operators/sql/domain_mismatches.sql",
+    "column_type_inference": "operators/sql/column_datatypes.sql",
 }
 
 
