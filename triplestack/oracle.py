@@ -54,6 +54,7 @@ FILES = {
     "table_relocate": "operators/sql/relocated_route_labels.sql",
     "table_append_partial": "operators/sql/route_labels_with_codes.sql",
     "domain_violations": "operators/sql/domain_mismatches.sql",
+    "most_specific_class": "operators/sql/most_specific_types.sql",
     "column_type_inference": "operators/sql/column_datatypes.sql",
 }
 
