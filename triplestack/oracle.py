@@ -55,6 +55,9 @@ FILES = {
     "table_append_partial": "operators/sql/route_labels_with_codes.sql",
     "domain_violations": "operators/sql/domain_mismatches.sql",
     "most_specific_class": "operators/sql/most_specific_types.sql",
+    "class_table_stats": "operators/sql/class_table_sizes.sql",
+    "class_table_merge": "plans/sql/all_class_cells.sql",
+    "class_table_changes": "plans/sql/merge_cell_changes.sql",
     "column_type_inference": "operators/sql/column_datatypes.sql",
 }
 
