@@ -58,6 +58,7 @@ FILES = {
     "class_table_stats": "operators/sql/class_table_sizes.sql",
     "class_table_merge": "plans/sql/all_class_cells.sql",
     "class_table_changes": "plans/sql/merge_cell_changes.sql",
+    "load_graph_compat": "plans/sql/legacy_class_cells.sql",
     "column_type_inference": "operators/sql/column_datatypes.sql",
 }
 
