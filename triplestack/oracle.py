@@ -59,6 +59,8 @@ FILES = {
     "class_table_merge": "plans/sql/all_class_cells.sql",
     "class_table_changes": "plans/sql/merge_cell_changes.sql",
     "load_graph_compat": "plans/sql/legacy_class_cells.sql",
+    "triples_normalize": "operators/sql/cleaned_statements.sql",
+    "frequent_objects": "operators/sql/common_property_values.sql",
     "column_type_inference": "operators/sql/column_datatypes.sql",
 }
 
