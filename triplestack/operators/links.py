@@ -10,12 +10,13 @@ and a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplestack.operators import graph as G
-
-MAX_ROUNDS = 10_000
+from triplestack.operators.components import connected_components
 
 
 def nodes(facts: DataFrame) -> DataFrame:
@@ -31,33 +32,12 @@ def directed_edges(facts: DataFrame, node_df: DataFrame | None = None) -> DataFr
 
 
 def link_components(facts: DataFrame) -> DataFrame:
-    """Connected components, ignoring direction; each labelled by its least node (code-point order).
-
-    Minimum-label propagation: every round each node takes the least label
-    among itself and its neighbours.  Messages are reduced by a partial
-    aggregation per destination, so a hub with many neighbours costs one row
-    per partition, not one per edge, after the map side.
-    """
+    """Connected components, ignoring direction; each labelled by its least node (code-point order)."""
     node_df = nodes(facts).checkpoint()
-    edges = directed_edges(facts, node_df).where(F.col("src") != F.col("dst"))
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = node_df.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("offer")
-        )
-        updated = (
-            labels.join(offers, "node", "left")
-            .select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("changed"),
-            )
-            .checkpoint()
-        )
-        labels = updated.select("node", "label")
-        if updated.where(F.col("changed")).isEmpty():
-            break
+    members = connected_components(directed_edges(facts, node_df))
+    labels = node_df.join(members, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("subject"), F.col("label").alias("component"), "size"
@@ -75,7 +55,7 @@ def link_hop_distance(facts: DataFrame, start: str) -> DataFrame:
     edges = directed_edges(facts, node_df).checkpoint()
     reached = node_df.where(F.col("node") == F.lit(start)).select("node", F.lit(0).alias("hops")).checkpoint()
     frontier = reached
-    for hop in range(1, MAX_ROUNDS):
+    for hop in itertools.count(1):
         step = (
             frontier.select(F.col("node").alias("src"))
             .join(edges, "src")
@@ -97,7 +77,7 @@ def resource_rank(facts: DataFrame, damping: float = 0.85, tol: float = 1e-9, ma
 
     Uniform teleport; nodes without out-links spread their rank evenly over
     all nodes.  Power iteration runs until no node's rank changes by more than
-    ``tol`` relative to its value; ranks sum to 1.  Each round is one join and
+    ``tol`` relative to its value, and fails if ``max_rounds`` do not suffice; ranks sum to 1.  Each round is one join and
     one aggregation, and its ranks are checkpointed to the shared folder: a
     round's plan reads the previous ranks twice, so without the cut the plan
     would double in size every round.
@@ -131,5 +111,5 @@ def resource_rank(facts: DataFrame, damping: float = 0.85, tol: float = 1e-9, ma
         ranks = new
         dangling = stats[1] or 0.0
         if stats[0] < tol:
-            break
-    return ranks.select(F.col("node").alias("subject"), "rank")
+            return ranks.select(F.col("node").alias("subject"), "rank")
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds; allow more rounds")
