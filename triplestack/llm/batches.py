@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from collections.abc import Iterable, Iterator
 
 #: Characters that are worked on at once; a longer text makes a list of its own.
 BATCH_CHARS = 2_000_000
 
 
-def text_lists(texts: pd.Series, max_chars: int = BATCH_CHARS) -> Iterator[list[str]]:
+def text_lists(texts: Iterable[str | None], max_chars: int = BATCH_CHARS) -> Iterator[list[str]]:
     """Consecutive lists of whole texts, nulls as empty texts; together they hold every row."""
     batch: list[str] = []
     chars = 0

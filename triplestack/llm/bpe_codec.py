@@ -1,129 +1,95 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding by the ranks of a vocabulary.
 
-Texts are cut into words, each distinct word is encoded by folding ranked merges
-over its bytes, and ids are decoded by putting their byte pieces together.  The
-work stays in Spark expressions: the rank map, the pieces and the dictionary of
-frequent words are literals in them, set as session variables by a query.
+Texts are cut into words; each distinct word is encoded once in a worker, by folding
+ranked merges over its bytes with a rank map.  Decoding puts the ids' byte pieces
+together again.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable
+from array import array
+from collections.abc import Iterator
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql.functions import arrow_udf
 
-from triplestack.llm.literals import in_buckets, literal
+from triplestack.llm.batches import text_lists
+from triplestack.llm.pretokens import WORDS, PieceResults
 
-#: The split pattern of the vocabularies; Java needs white space named as a Unicode property.
-SPLIT_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
-    r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
-)
-#: Frequent words whose ids are looked up; all others are folded where they occur.
-DICTIONARY_WORDS = 200_000
-NO_MERGE = 2**31 - 1
+#: By vocabulary file: ranks by bytes, and what a worker has encoded, kept from task to task.
+_vocabularies: dict[str, tuple[dict[bytes, int], PieceResults]] = {}
 
 
-def read_ranks(path: str) -> list[tuple[bytes, int]]:
-    """(bytes, rank) of every line of a ``.tiktoken`` vocabulary file, read on the driver."""
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The rank of every byte string in a ``.tiktoken`` vocabulary file."""
     with open(path, "rb") as lines:
-        return [(base64.b64decode(piece), int(rank)) for piece, rank in (x.split() for x in lines if x.strip())]
-
-
-def lookup_table(entries: DataFrame, n_buckets: int) -> Column:
-    """``entries`` (key binary, value) as a literal array of small maps, for :func:`look_up`.
-
-    Spark searches a map from its start, so one large map would be slow; the
-    bucket of a key is its CRC-32 modulo the number of buckets.
+        return {base64.b64decode(piece): int(rank) for piece, rank in (x.split() for x in lines if x.strip())}
+
+
+def fold_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of one word: its bytes, with the lowest-ranked neighbours joined until no pair has a rank."""
+    if word in ranks:
+        return [ranks[word]]
+    never = len(ranks)
+    rank = ranks.get
+    pieces = [word[i : i + 1] for i in range(len(word))]
+    pairs = [rank(word[i : i + 2], never) for i in range(len(word) - 1)]
+    while pairs and (lowest := min(pairs)) < never:
+        at = pairs.index(lowest)
+        joined = pieces[at] + pieces.pop(at + 1)
+        pieces[at] = joined
+        del pairs[at]
+        if at:
+            pairs[at - 1] = rank(pieces[at - 1] + joined, never)
+        if at < len(pairs):
+            pairs[at] = rank(joined + pieces[at + 1], never)
+    return [ranks[piece] for piece in pieces]
+
+
+def _vocabulary(path: str) -> tuple[dict[bytes, int], PieceResults]:
+    if path not in _vocabularies:
+        ranks = read_ranks(path)
+
+        def encode(texts: list[str]) -> Iterator[bytes]:
+            for text in texts:
+                words = (word.encode("utf-8", "surrogatepass") for word in WORDS.findall(text))
+                yield array("i", chain.from_iterable(fold_word(word, ranks) for word in words)).tobytes()
+
+        _vocabularies[path] = ranks, PieceResults(encode)
+    return _vocabularies[path]
+
+
+def encode_text(text: Column, ranks_file: str) -> Column:
+    """Token ids of whole texts, as an array of int; none for null and empty texts.
+
+    ``ranks_file`` is a ``.tiktoken`` file that every worker can read.  Strings of
+    special tokens are ordinary text.
     """
-    buckets = entries.groupBy((F.crc32("key") % n_buckets).alias("bucket")).agg(
-        F.collect_list(F.struct("key", "value")).alias("value")
-    )
-    return literal(in_buckets(buckets, n_buckets).select(F.transform("found", F.map_from_entries)))
-
 
-def look_up(table: Column, key: Column, n_buckets: int) -> Column:
-    """The value of ``key`` in a :func:`lookup_table`, or null."""
-    return table[(F.crc32(key) % n_buckets).cast("int")][key]
+    @arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _, results = _vocabulary(ranks_file)
+        for batch in batches:
+            found = [b"".join(own) for texts in text_lists(batch.to_pylist()) for own in results.of(texts)]
+            offsets = np.cumsum([0, *map(len, found)]) // 4
+            yield pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(found), np.int32))
 
+    return encode(text)
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is worked out once."""
-    return F.transform(F.array(value), body)[0]
 
+def decode_ids(ids: Column, ranks_file: str) -> Column:
+    """The bytes that an array of ids stands for; null for null."""
 
-class BpeCodec:
-    """Encodes and decodes with one vocabulary of (bytes, rank) pairs.
-
-    Every single byte must be in the vocabulary, as in all byte-level ones.
-    """
-
-    def __init__(self, spark: SparkSession, ranks: list[tuple[bytes, int]]):
-        self.spark = spark
-        if sorted(rank for _, rank in ranks) != list(range(len(ranks))):
-            raise ValueError("ranks must be 0, 1, 2 and so on without gaps")
-        self.rank_buckets = 1 << len(ranks).bit_length()
-        table = spark.createDataFrame([(bytearray(k), v) for k, v in ranks], "key binary, value int")
-        self.ranks = lookup_table(table, self.rank_buckets)
-        self.pieces = literal(
-            table.agg(
-                F.transform(
-                    F.array_sort(F.collect_list(F.struct("value", F.hex("key").alias("hex")))), lambda x: x["hex"]
-                )
-            )
-        )
-
-    def _rank(self, left: Column, right: Column) -> Column:
-        return F.coalesce(look_up(self.ranks, F.concat(left, right), self.rank_buckets), F.lit(NO_MERGE))
-
-    def fold_word(self, word: Column) -> Column:
-        """Ids of one word: its bytes, with the lowest-ranked neighbours merged until none is left.
-
-        ``word`` is binary.  The state holds the pieces and the rank of each
-        piece joined with the next; a merge works out only the two ranks it changes.
-        """
-        n = F.octet_length(word)
-        pieces = F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(word, i, F.lit(1)))
-        start = _let(
-            pieces,
-            lambda p: F.struct(
-                p.alias("p"),
-                F.transform(
-                    F.slice(p, F.lit(1), F.size(p) - 1), lambda x, i: self._rank(x, F.get(p, i + 1))
-                ).alias("r"),
-            ),
-        )
-
-        def merge(state: Column, _: Column) -> Column:
-            p, r = state["p"], state["r"]
-            return F.when(
-                F.coalesce(F.array_min(r), F.lit(NO_MERGE)) == NO_MERGE, state
-            ).otherwise(
-                _let(
-                    F.array_position(r, F.array_min(r)).cast("int"),
-                    lambda at: _let(
-                        F.concat(F.get(p, at - 1), F.get(p, at)),
-                        lambda joined: F.struct(
-                            F.concat(
-                                F.slice(p, F.lit(1), at - 1), F.array(joined), F.slice(p, at + 2, F.size(p))
-                            ).alias("p"),
-                            F.concat(
-                                F.slice(r, F.lit(1), F.greatest(at - 2, F.lit(0))),
-                                F.when(at > 1, F.array(self._rank(F.get(p, at - 2), joined))).otherwise(
-                                    F.array().cast("array<int>")
-                                ),
-                                F.when(at + 1 < F.size(p), F.array(self._rank(joined, F.get(p, at + 1)))).otherwise(
-                                    F.array().cast("array<int>")
-                                ),
-                                F.slice(r, at + 2, F.size(p)),
-                            ).alias("r"),
-                        ),
-                    ),
-                )
+    @arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = {rank: piece for piece, rank in _vocabulary(ranks_file)[0].items()}.__getitem__
+        for batch in batches:
+            yield pa.array(
+                [None if own is None else b"".join(map(pieces, own)) for own in (x.as_py() for x in batch)], pa.binary()
             )
 
-        folded = F.aggregate(F.sequence(F.lit(1), n), start, merge)
-        ids = F.transform(folded["p"], lambda x: look_up(self.ranks, x, self.rank_buckets))
-        return F.when(n > 0, ids).otherwise(F.array().cast("array<int>"))
+    return decode(ids)

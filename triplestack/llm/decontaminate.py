@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplestack.llm.expressions import in_buckets, let, literal
 from triplestack.session import stored
 
 WINDOW = 5
 SIMILARITY = 0.8
-#: Windows of benchmark questions that are broadcast (about 30 MB); more are joined by a shuffle.
-BROADCAST_WINDOWS = 200_000
-NUMBER, NAME, UNIT = "#", "@", "%"
+#: The largest bitmap of question windows (8 MB); with more windows, more others pass it to the join.
+MAX_BITMAP_WORDS = 1 << 20
+#: Letters that stand for a number, a name or a unit in templates; they occur in few languages.
+NUMBER, NAME, UNIT = "\u01c2", "\u01c0", "\u01c1"
 UNITS = (
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres "
     "mg g kg lb lbs oz gram grams kilogram kilograms pound pounds ounce ounces ton tons "
@@ -24,43 +26,29 @@ UNITS = (
     "day days week weeks month months year years dollar dollars euro euros cent cents percent degrees "
     "mph kmh kb mb gb tb watt watts volt volts"
 ).split()
-_ENDS = ".!?"
 
 
-def _with_words(texts: DataFrame, text: str) -> DataFrame:
-    """``texts`` with ``plain``, the words without punctuation, and ``template``, their canonical forms."""
-    raw = F.array_remove(F.split(text, rf"[^\p{{L}}\p{{N}}{_ENDS}]+"), "")
+def words(text: Column) -> Column:
+    """Runs of letters and digits."""
+    return F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), "")
 
-    def canonical(word: Column, place: Column) -> Column:
-        lower = F.lower(word)
-        starts = (place == 0) | F.substring(F.get("raw", place - 1), -1, 1).isin(*_ENDS)
-        return (
-            F.when(word.substr(1, 1).between("0", "9"), NUMBER)
-            .when((word != lower) & ~starts, NAME)
-            .when(lower.isin(UNITS), UNIT)
-            .otherwise(lower)
-        )
-
-    return (
-        texts.withColumn("raw", raw)
-        .withColumn("plain", F.transform("raw", lambda word: F.translate(word, _ENDS, "")))
-        .withColumn("template", F.transform("plain", canonical))
-        .drop("raw", text)
-    )
 
+def template(text: Column) -> Column:
+    """The words of a text in lower case, with placeholders, one for one.
 
-def _windows(words: DataFrame) -> DataFrame:
-    """One row for each window, with its ``hash``, its ``place`` and its ``values``."""
-    last = F.size("template") - WINDOW
+    A number is a word from its first digit on; a unit is a listed word after a
+    number; a name is a capitalised word that does not begin a sentence.
+    """
+    text = F.regexp_replace(text, r"\p{Lu}(?<=[^.!?\s]\s\p{Lu})[\p{L}\p{N}]*", NAME)
+    text = F.regexp_replace(text, r"[0-9][\p{L}\p{N}]*", NUMBER)
+    text = F.regexp_replace(text, rf"{NUMBER}(\s)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"{NUMBER}$1{UNIT}")
+    return words(F.lower(text))
 
-    def window(place: Column) -> Column:
-        own = F.xxhash64(*(F.get("template", place + n) for n in range(WINDOW)))
-        return F.struct(own.alias("hash"), place.alias("place"), F.slice("plain", place + 1, WINDOW).alias("values"))
 
-    places = F.when(last >= 0, F.sequence(F.lit(0), last))
-    return words.select(
-        *(c for c in words.columns if c not in ("plain", "template")), F.inline(F.transform(places, window))
-    )
+def _window_hashes(template: str) -> Column:
+    """Hashes of all windows of template words, by their place from 0; null for fewer words."""
+    places = F.when(F.size(template) >= WINDOW, F.sequence(F.lit(0), F.size(template) - WINDOW))
+    return F.transform(places, lambda at: F.xxhash64(*(F.get(template, at + n) for n in range(WINDOW))))
 
 
 def question_windows(benchmark: DataFrame, id_col: str = "item_id", text: str = "text") -> DataFrame:
@@ -69,15 +57,46 @@ def question_windows(benchmark: DataFrame, id_col: str = "item_id", text: str =
     ``slots`` tells for each word whether it is a placeholder and its value.
     Windows of placeholders only say nothing about a question and are left out.
     """
-    words = _with_words(benchmark.select(F.col(id_col).alias("item"), F.col(text).alias("text")), "text")
+    questions = benchmark.select(
+        F.col(id_col).alias("item"), template(F.col(text)).alias("template"), words(F.col(text)).alias("plain")
+    )
     slots = F.transform(
         F.arrays_zip("template", "plain"),
         lambda x: F.struct(x["template"].isin(NUMBER, NAME, UNIT).alias("open"), x["plain"].alias("value")),
     )
-    windows = _windows(words.withColumn("plain", slots)).where(F.exists("values", lambda x: ~x["open"]))
-    windows = windows.select("item", "hash", F.col("place").alias("item_place"), F.col("values").alias("slots"))
-    sizes = windows.groupBy("item").agg(F.count("*").alias("n_windows"))
-    return windows.join(sizes, "item")
+    windows = (
+        questions.select("item", slots.alias("slots"), F.posexplode(_window_hashes("template")).alias("item_place", "hash"))
+        .withColumn("slots", F.slice("slots", F.col("item_place") + 1, WINDOW))
+        .where(F.exists("slots", lambda x: ~x["open"]))
+    )
+    return windows.join(windows.groupBy("item").agg(F.count("*").alias("n_windows")), "item")
+
+
+def _bitmap(hashes: DataFrame, n: int) -> tuple[Column, int]:
+    """A literal array of 64-bit words with a bit set for each hash, at most one in 64 if ``n`` allows, and its length."""
+    n_words = min(MAX_BITMAP_WORDS, 1 << n.bit_length())
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("hash").bitwiseAND(F.lit(63)).cast("int"))
+    place = F.shiftrightunsigned("hash", 6).bitwiseAND(F.lit(n_words - 1)).cast("int")
+    return literal(in_buckets(hashes.groupBy(place.alias("bucket")).agg(F.bit_or(bit).alias("value")), n_words)), n_words
+
+
+def _document_windows(rows: DataFrame, bitmap: Column, n_words: int) -> DataFrame:
+    """Windows of the texts whose bit is set: ``hash``, ``place`` and the ``values`` of their words."""
+
+    def place_if_set(value: Column, at: Column) -> Column:
+        word = F.get(bitmap, F.shiftrightunsigned(value, 6).bitwiseAND(F.lit(n_words - 1)).cast("int"))
+        bit = F.call_function("shiftrightunsigned", word, value.bitwiseAND(F.lit(63)).cast("int"))
+        return F.when(bit.bitwiseAND(F.lit(1)) == 1, F.struct(value.alias("hash"), at.alias("place")))
+
+    found = rows.withColumn("template", template(F.col("text"))).withColumn("hashes", _window_hashes("template"))
+    windows = F.array_compact(F.transform("hashes", place_if_set))
+
+    def with_values(plain: Column) -> Column:
+        return F.transform(
+            windows, lambda x: F.struct(x["hash"], x["place"], F.slice(plain, x["place"] + 1, WINDOW).alias("values"))
+        )
+
+    return found.select("doc", "text_hash", F.inline(let(words(F.col("text")), with_values)))
 
 
 def find_leaks(
@@ -98,12 +117,11 @@ def find_leaks(
     null texts match nothing.  Rows with the same id and text are reported once.
     """
     questions = stored(question_windows(benchmark, item_col, item_text), "question-windows")
-    if questions.count() <= BROADCAST_WINDOWS:
-        questions = F.broadcast(questions)
+    bitmap, n_words = _bitmap(questions, questions.count())
     rows = docs.select(
         F.col(id_col).alias("doc"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text")
     )
-    hits = _windows(_with_words(rows, "text")).join(questions, "hash")
+    hits = _document_windows(rows, bitmap, n_words).join(questions, "hash")
     pairs = F.filter(F.arrays_zip("slots", "values"), lambda x: x["slots"]["open"])
     taken = F.transform(pairs, lambda x: F.struct(x["slots"]["value"].alias("asked"), x["values"].alias("taken")))
     key = ["doc", "text_hash", "item", "n_windows"]

@@ -1,13 +1,19 @@
-"""Query results as literals in later expressions."""
+"""Helpers for long Spark expressions: values used several times, and query results as literals."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often and wherever ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def literal(one_value: DataFrame) -> Column:
     """The only value of a DataFrame as a literal, also usable within higher-order functions.
 

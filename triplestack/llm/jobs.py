@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplestack.llm import (
+    bpe_codec,
     decontaminate,
     language_id,
     secret_scan,
@@ -136,3 +137,16 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that contain a benchmark question, with the question and how much of it they hold."""
     leaks = decontaminate.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
     return leaks.drop("text_hash")
+
+
+def document_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    encoded = _table(spark, tables_dir, "documents").select("doc_id", bpe_codec.encode_text(F.col("text"), ranks).alias("ids"))
+    decoded = encoded.withColumn("decoded", bpe_codec.decode_ids(F.col("ids"), ranks))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

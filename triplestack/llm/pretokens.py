@@ -7,6 +7,13 @@ from collections.abc import Callable, Iterable
 from itertools import chain
 from typing import Any
 
+import regex
+
+#: What byte-level BPE vocabularies encode by itself, as their split pattern has it.
+WORDS = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+)
 #: Results that a worker keeps; when there are more it starts anew.
 KEPT_PIECES = 600_000
 _WHITE_RUN = re.compile(r"\s\s")

@@ -13,12 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
 from triplestack.llm.batches import text_lists
-from triplestack.llm.pretokens import PieceResults
+from triplestack.llm.pretokens import WORDS, PieceResults
 
-WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
 #: Pre-tokens that are merged at once.
 BATCH_WORDS = 100_000
 #: By tokenizer file: what a worker has counted, kept from task to task.

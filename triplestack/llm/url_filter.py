@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplestack.llm.literals import in_buckets, literal
+from triplestack.llm.expressions import in_buckets, literal
 
 #: Blocks of 64 bits in the largest filter (8 MB); longer lists only let more false hits through to the join.
 MAX_BLOCKS = 1 << 20
