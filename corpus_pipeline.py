@@ -18,8 +18,9 @@ from triplestack.session import stored
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that no language model explains; ``lang`` becomes the language found."""
     found = language_id.language_of(F.col("text"), language_id.train(docs))
-    judged = docs.withColumn("_found", found).where(F.col("_found.accepted"))
-    return judged.withColumn("lang", F.col("_found.lang_pred")).select(*docs.columns)
+    judged = docs.select(F.struct("*").alias("row"), found.alias("found")).where(F.col("found.accepted"))
+    kept = (F.col("found.lang_pred") if c == "lang" else F.col("row")[c] for c in docs.columns)
+    return judged.select(*(column.alias(c) for column, c in zip(kept, docs.columns, strict=True)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
