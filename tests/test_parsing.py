@@ -89,6 +89,18 @@ def test_copies_of_a_line_count_once(spark):
     assert S.triples_scan(df, on_malformed="drop").count() == 2
 
 
+def test_a_carriage_return_at_the_end_makes_a_line_malformed(spark):
+    lines = lines_frame(spark, "<s> <p> <o> .\r\n\r\n<s> <p> <o> .")
+    assert [r["line_no"] for r in S.triples_scan(lines, on_malformed="drop").collect()] == [3]
+    assert sorted(r["line_no"] for r in S.malformed_lines(lines).collect()) == [1, 2]
+
+
+def test_lines_are_filtered_before_they_are_shuffled(spark):
+    plan = S.malformed_lines(lines_frame(spark, "x"))._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan[plan.index("Exchange hashpartitioning") :]
+    assert "Filter" in shuffled
+
+
 def test_normalize_cleans_iris_and_datatypes_not_quoted_text(spark):
     facts = G.triples_normalize(S.triples_scan(lines_frame(spark, F1)))
     got = {(r["line_no"]): (r["subject"], r["property"], r["object"]) for r in facts.collect()}

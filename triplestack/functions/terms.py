@@ -34,9 +34,9 @@ STATEMENT_PATTERN = (
     r"^[ \t]*(" + IRI_PATTERN + "|" + BLANK_PATTERN + r")"
     r"[ \t]*(" + IRI_PATTERN + r")"
     r"[ \t]*(" + IRI_PATTERN + "|" + BLANK_PATTERN + "|" + LITERAL_PATTERN + r")"
-    r"[ \t]*\.[ \t]*(?:#.*)?$"
+    r"[ \t]*\.[ \t]*(?:#.*)?\z"
 )
-BLANK_LINE_PATTERN = r"^[ \t]*$"
+BLANK_LINE_PATTERN = r"^[ \t]*\z"
 COMMENT_LINE_PATTERN = r"^[ \t]*#"
 
 

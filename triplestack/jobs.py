@@ -84,7 +84,7 @@ def triples_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def type_assertions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every class membership statement, repeats on separate lines kept."""
-    return G.type_assertions(facts(spark, tables_dir))
+    return distinct_lines(G.type_assertions(facts(spark, tables_dir, dedupe=False)))
 
 
 def triple_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,11 +111,8 @@ def subject_property_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subject_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every statement about the network hub, in file order."""
-    return (
-        facts(spark, tables_dir)
-        .where(F.col("subject") == F.lit(HUB))
-        .select("source_file", "line_no", "property", "object")
-    )
+    about_hub = facts(spark, tables_dir, dedupe=False).where(F.col("subject") == F.lit(HUB))
+    return distinct_lines(about_hub.select("source_file", "line_no", "property", "object"))
 
 
 # -- subjects and classes ----------------------------------------------------
@@ -312,7 +309,7 @@ def label_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label statements containing the word gate in any case, with the subject's class."""
     from triplestack.operators import profile as P
 
-    return P.label_search(statements(spark, tables_dir), ents(spark, tables_dir), "gate")
+    return distinct_lines(P.label_search(statements(spark, tables_dir, dedupe=False), ents(spark, tables_dir), "gate"))
 
 
 def property_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -745,7 +742,7 @@ def _route_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _tram_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = ents(spark, tables_dir).where(F.col("class") == F.lit(TRAM_STOP))
     code = T.cleaned_text(F.col("props").getItem("geo.example.org/ont/stopCode"))
-    return e.where(code.rlike("^S-[0-9]+$")).select(F.substring(code, 3, 1 << 20).try_cast("int").alias("id"))
+    return e.where(code.rlike("^S-[0-9]+$")).select(F.substring(code, F.lit(3), F.length(code)).try_cast("int").alias("id"))
 
 
 def _route_table(spark: SparkSession) -> tuple[str, str]:

@@ -57,7 +57,7 @@ def train_class_model(labelled: DataFrame) -> PipelineModel:
     estimator = Pipeline(
         stages=[
             StringIndexer(inputCol="class", outputCol="label", handleInvalid="skip"),
-            CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=1.0),
+            CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=1.0, vocabSize=2**31 - 1),
             NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
         ]
     )

@@ -53,7 +53,7 @@ def render_term(value: Column, dataset: str | None) -> Column:
     """
     raw = value
     if dataset is not None:
-        raw = F.when(value.startswith(dataset + ":"), F.substring(value, len(dataset) + 2, 1 << 30)).otherwise(value)
+        raw = F.when(value.startswith(dataset + ":"), F.substring(value, F.lit(len(dataset) + 2), F.length(value))).otherwise(value)
     typed = F.regexp_replace(
         F.regexp_replace(raw, r'\^\^(https://[^"]*)$', "^^<$1>"), r'\^\^([^"<][^"]*)$', "^^<http://$1>"
     )

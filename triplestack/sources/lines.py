@@ -40,8 +40,9 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Keep one row per ``(source_file, line_no)``.
 
-    Planned as a hash aggregate with a map-side partial step, so a run of
-    copies collapses before the shuffle even when one key is very hot.
+    Planned as an aggregate with a map-side partial step, so a run of copies
+    collapses before the shuffle.  Copies are exact: filter and project first,
+    so that only the rows in question are shuffled.
     """
     return lines.dropDuplicates(LINE_KEY)
 

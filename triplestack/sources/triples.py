@@ -82,9 +82,9 @@ def triples_scan(lines: DataFrame, on_malformed: str = "error", dedupe: bool = T
     Returns ``(source_file, line_no, subject, property, object)`` plus any
     other columns of ``lines`` except ``line``.
     """
-    base = distinct_lines(lines) if dedupe else lines
-    extra = [c for c in base.columns if c not in ("source_file", "line_no", "line")]
-    return _keep_statements(classify_lines(base), on_malformed).select(*STATEMENT_COLUMNS, *extra)
+    extra = [c for c in lines.columns if c not in ("source_file", "line_no", "line")]
+    parsed = _keep_statements(classify_lines(lines), on_malformed).select(*STATEMENT_COLUMNS, *extra)
+    return distinct_lines(parsed) if dedupe else parsed
 
 
 def triples_scan_compat(lines: DataFrame, delimiter: str = " ", dedupe: bool = True) -> DataFrame:
@@ -96,14 +96,13 @@ def triples_scan_compat(lines: DataFrame, delimiter: str = " ", dedupe: bool = T
     empty tokens do not count, so a line with fewer than three tokens is
     malformed and left out.
     """
-    base = distinct_lines(lines) if dedupe else lines
     line = F.col("line")
-    kept = base.where(~line.rlike(T.BLANK_LINE_PATTERN) & ~line.rlike(T.COMMENT_LINE_PATTERN))
+    kept = lines.where(~line.rlike(T.BLANK_LINE_PATTERN) & ~line.rlike(T.COMMENT_LINE_PATTERN))
     escaped = "".join("\\" + ch if not ch.isalnum() else ch for ch in delimiter)
     trimmed = F.regexp_replace(line, "(?:" + escaped + ")+$", "")
     tokens = F.split(trimmed, escaped)
-    extra = [c for c in base.columns if c not in ("source_file", "line_no", "line")]
-    return (
+    extra = [c for c in lines.columns if c not in ("source_file", "line_no", "line")]
+    parsed = (
         kept.withColumn("_t", tokens)
         .where(F.size("_t") >= 3)
         .select(
@@ -115,6 +114,7 @@ def triples_scan_compat(lines: DataFrame, delimiter: str = " ", dedupe: bool = T
             *extra,
         )
     )
+    return distinct_lines(parsed) if dedupe else parsed
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -122,8 +122,8 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
     Keeps the raw ``line`` and every other column of ``lines``.
     """
-    classified = classify_lines(distinct_lines(lines))
-    return classified.where(F.col("kind") == "malformed").drop("kind", "subject", "property", "object")
+    malformed = classify_lines(lines).where(F.col("kind") == "malformed")
+    return distinct_lines(malformed.drop("kind", "subject", "property", "object"))
 
 
 def triple_listing(statements: DataFrame, label: str = "Stop", columns: list[str] | None = None) -> DataFrame:
