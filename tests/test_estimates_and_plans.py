@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from triplestack.operators import approx as A
 from triplestack.operators import graph as G
 from triplestack.plans import load as L
+from triplestack.plans.versions import find_version
 from triplestack.sources import triples as S
 
 
@@ -103,7 +104,7 @@ def test_class_table_write_reads_one_stage_partition(spark, scratch, data_dir):
     lines = spark.read.parquet(os.path.join(data_dir, "sf0.001", "triple_lines.parquet"))
     root = os.path.join(scratch, "g")
     L.load_graph(spark, lines, root)
-    ents = L.read_entities(spark, L.state_path(root, 1))
+    ents = L.read_entities(spark, find_version(spark, root)["state"])
     members = ents.where(F.col("class_key") == L.class_key_of("geo.example.org/ont/Park"))
     plan = plan_text(members)
     assert "PartitionFilters: [isnotnull(class_key" in plan

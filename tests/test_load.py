@@ -88,13 +88,14 @@ def test_merge_equals_full_load_and_is_idempotent(spark, scratch, odd_dir):
     L.load_graph(spark, lines, full)
     merged = os.path.join(scratch, "merged")
     L.load_graph(spark, late, merged)
-    result = merge_graph(spark, early, merged)
+    result = merge_graph(spark, early, merged, run="early")
     cells = lambda root: sorted(tuple(r) for r in L.catalog_cells(spark, root).select("class", "id", "column", "value").collect())
     assert cells(merged) == cells(full)
+    assert merge_graph(spark, early, merged, run="early")["version"] == result["version"]
     again = merge_graph(spark, early, merged)
     assert cells(merged) == cells(full)
-    assert class_table_changes(spark, again).count() == 0
-    assert class_table_changes(spark, result).count() > 0
+    assert class_table_changes(spark, merged, again["version"]).count() == 0
+    assert class_table_changes(spark, merged, result["version"]).count() > 0
 
 
 def test_untyped_subjects_can_be_dropped_or_refused(spark, scratch):

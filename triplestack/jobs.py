@@ -10,6 +10,7 @@ session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from triplestack.functions import terms as T
 from triplestack.functions.names import short_name, with_column_names, with_table_names
 from triplestack.operators import graph as G
 from triplestack.plans import load as L
-from triplestack.session import new_work_dir
+from triplestack.plans.versions import list_versions
+from triplestack.session import new_work_dir, stored
 from triplestack.sources import triples as S
 from triplestack.sources.lines import distinct_lines, read_line_table
 
@@ -93,10 +95,9 @@ def triple_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines that are neither blank, a comment, nor a valid statement, with their landing time."""
-    return S.malformed_lines(graph_lines(spark, tables_dir)).select(
-        "source_file", "line_no", "line", "arrived_at"
-    )
+    """Store and return lines that are neither blank, a comment, nor a valid statement, with their landing time."""
+    found = S.malformed_lines(graph_lines(spark, tables_dir))
+    return stored(found.select("source_file", "line_no", "line", "arrived_at"), "quarantine")
 
 
 def file_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,7 +216,7 @@ def class_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open the stored Park table through the catalog and list its ids with SQL."""
     from triplestack.operators.query import sql_query
 
-    root = loaded_root(spark, tables_dir)
+    root = loaded_root(spark, tables_dir, classes=[PARK])
     parks = L.open_class_table(spark, root, PARK)
     return sql_query(spark, {"park": parks}, "SELECT id FROM park")
 
@@ -224,7 +225,7 @@ def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 10 Park rows by id, with their label cell."""
     from triplestack.operators.query import table_preview as preview
 
-    root = loaded_root(spark, tables_dir)
+    root = loaded_root(spark, tables_dir, classes=[PARK])
     parks = L.open_class_table(spark, root, PARK)
     label = F.col("`" + T.LABEL + "`") if T.LABEL in parks.columns else F.lit("")
     return preview(parks.select("id", label.alias("label")), 10, order_by=["id"])
@@ -556,18 +557,17 @@ def _mapping_context(spark: SparkSession, tables_dir: str):
     from triplestack.operators import mapping as M
     from triplestack.plans.unify import entity_attributes
 
-    root = loaded_root(spark, tables_dir)
-    catalog = L.read_catalog(spark, root)
+    catalog = L.planned_catalog(spark, ents(spark, tables_dir))
     specs = mapping_specs(spark, tables_dir)
     lines = csv_lines(spark, tables_dir)
     attributes = entity_attributes(lines, CSV_FOLDERS)
     problems = M.mapping_problems(specs, catalog, attributes, DATASET)
-    return root, catalog, specs, lines, problems
+    return catalog, specs, lines, problems
 
 
 def mapping_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every problem of every saved mapping."""
-    return _mapping_context(spark, tables_dir)[4]
+    return _mapping_context(spark, tables_dir)[3]
 
 
 def unified_header(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -575,7 +575,7 @@ def unified_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     from triplestack.operators import mapping as M
     from triplestack.plans.unify import entity_rows, separator_for
 
-    root, catalog, specs, lines, problems = _mapping_context(spark, tables_dir)
+    catalog, specs, lines, problems = _mapping_context(spark, tables_dir)
     entries = {r["class"]: r for r in catalog.collect()}
     rows = []
     for m in M.valid_mappings(specs, catalog, problems, DATASET):
@@ -590,11 +590,11 @@ def unified_header(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _mapping(spark: SparkSession, tables_dir: str, mapping_id: int):
     from triplestack.operators import mapping as M
 
-    root, catalog, specs, lines, problems = _mapping_context(spark, tables_dir)
+    catalog, specs, lines, problems = _mapping_context(spark, tables_dir)
     valid = {m.mapping_id: m for m in M.valid_mappings(specs, catalog, problems, DATASET)}
     if mapping_id not in valid:
         raise ValueError(f"mapping {mapping_id} has problems; see mapping_validation")
-    return root, lines, valid[mapping_id]
+    return lines, valid[mapping_id]
 
 
 def entity_same_as(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -602,7 +602,7 @@ def entity_same_as(spark: SparkSession, tables_dir: str) -> DataFrame:
     from triplestack.operators import mapping as M
     from triplestack.plans.unify import entity_rows
 
-    _, lines, m = _mapping(spark, tables_dir, 1)
+    lines, m = _mapping(spark, tables_dir, 1)
     rows, attributes = entity_rows(lines, m.csv_path, ",")
     return M.entity_same_as(rows, m, attributes)
 
@@ -612,7 +612,7 @@ def entity_subclass_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     from triplestack.operators import mapping as M
     from triplestack.plans.unify import entity_rows
 
-    _, lines, m = _mapping(spark, tables_dir, 2)
+    lines, m = _mapping(spark, tables_dir, 2)
     rows, attributes = entity_rows(lines, m.csv_path, ",")
     return M.entity_subclass_of(rows, m, attributes)
 
@@ -629,7 +629,8 @@ def unified_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _unified_cells(spark: SparkSession, tables_dir: str, mapping_id: int) -> DataFrame:
     from triplestack.plans.unify import build_unified
 
-    root, lines, m = _mapping(spark, tables_dir, mapping_id)
+    lines, m = _mapping(spark, tables_dir, mapping_id)
+    root = loaded_root(spark, tables_dir, classes=[m.cls])
     unified, columns = build_unified(spark, root, lines, m, CSV_FOLDERS, DATASET)
     path = f"{root}/unified/{mapping_id}"
     unified.write.mode("overwrite").parquet(path)
@@ -674,7 +675,7 @@ def stop_city_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bus-Stop rows joined to City rows through locatedIn, with SQL over the stored tables."""
     from triplestack.operators.query import sql_query
 
-    root = loaded_root(spark, tables_dir)
+    root = loaded_root(spark, tables_dir, classes=[BUS_STOP, CITY])
     stops = L.open_class_table(spark, root, BUS_STOP)
     cities = L.open_class_table(spark, root, CITY)
     label = "`" + T.LABEL + "`"
@@ -707,29 +708,74 @@ def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 CUTOFF = datetime.datetime(2026, 3, 16, tzinfo=datetime.timezone.utc)
 
 
-def _merged(spark: SparkSession, tables_dir: str):
+def _merged(spark: SparkSession, tables_dir: str) -> str:
     from triplestack.plans.merge import merge_graph
 
     lines = graph_lines(spark, tables_dir)
     early = F.col("arrived_at") < F.lit(CUTOFF)
     root = new_work_dir(spark, "merge")
     L.load_graph(spark, lines.where(early), root, dataset=DATASET)
-    result = merge_graph(spark, lines.where(~early), root, dataset=DATASET)
-    return root, result
+    merge_graph(spark, lines.where(~early), root, dataset=DATASET)
+    return root
 
 
 def class_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load files landed before 16 March 2026, merge the rest, return every cell."""
-    root, _ = _merged(spark, tables_dir)
-    return L.catalog_cells(spark, root).select("class", "id", "column", "value")
+    return L.catalog_cells(spark, _merged(spark, tables_dir)).select("class", "id", "column", "value")
 
 
 def class_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells the merge of later files inserts, updates or removes."""
     from triplestack.plans.merge import class_table_changes as changes
 
-    _, result = _merged(spark, tables_dir)
-    return changes(spark, result, DATASET)
+    return changes(spark, _merged(spark, tables_dir), dataset=DATASET)
+
+
+def _daily_merges(spark: SparkSession, tables_dir: str) -> tuple[str, list[DataFrame]]:
+    """Load the files of the first day and merge those of each later one; the root and each day's lines."""
+    from triplestack.plans.merge import merge_graph
+
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int"))  # in UTC
+    lines = graph_lines(spark, tables_dir)
+    days = sorted(r["day"] for r in lines.select(day.alias("day")).distinct().collect())
+    root = new_work_dir(spark, "daily")
+    batches = [lines.where(day == F.lit(d)) for d in days]
+    for d, batch in zip(days, batches, strict=True):
+        merge_graph(spark, batch, root, dataset=DATASET, run=d.isoformat())
+    return root, batches
+
+
+def class_table_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog of every version that daily merges leave of the class tables."""
+    root, _ = _daily_merges(spark, tables_dir)
+    found = list_versions(spark, root).select(
+        "version", F.col("run").cast("date").alias("arrived_on"), "operation", F.inline("tables")
+    )
+    return found.select("version", "arrived_on", "operation", "class", "table_name", "n_subjects", "properties")
+
+
+def merge_batch_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each day's merge touched and how many rows it rewrote."""
+    from triplestack.plans.merge import batch_cost
+
+    root, batches = _daily_merges(spark, tables_dir)
+    if not batches:
+        raise ValueError("there are no landed files")
+    found = list_versions(spark, root).select(F.col("version").alias("batch"), F.col("run").cast("date").alias("arrived_on"))
+    costs = [batch_cost(spark, root, n, batch).withColumn("batch", F.lit(n)) for n, batch in enumerate(batches, 1)]
+    return found.join(reduce(DataFrame.unionByName, costs), "batch")
+
+
+def class_table_retract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all files, withdraw the one with the most malformed lines, return every cell."""
+    from triplestack.plans.merge import retract_file
+
+    lines = graph_lines(spark, tables_dir)
+    root = loaded_root(spark, tables_dir)
+    worst = file_load_report(spark, tables_dir).orderBy(F.desc("n_malformed"), "source_file").first()
+    if worst is not None:
+        retract_file(spark, lines, root, worst["source_file"], dataset=DATASET)
+    return L.catalog_cells(spark, root).select("class", "id", "column", "value")
 
 
 def _route_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,21 +2,20 @@
 
 Layout under ``root``::
 
-    root/quarantine/      malformed lines, with file and line number
-    root/entities/vNNNN/  one row per subject, partitioned by class key
-                          (class, last type's position, last value and
-                          position of every property): the loader's state,
-                          one version per load or merge
-    root/tables/<name>/   one wide table per class
-    root/catalog/         class, table_name, n_subjects, properties, columns,
-                          column_properties, path -- written last
+    root/versions/                 one row per complete version: its class list,
+                                   schemas and table paths -- written last
+    root/runs/<run>/quarantine/    malformed lines, with file and line number
+    root/runs/<run>/state/         one row per subject, partitioned by class key
+                                   (class, last type's position, last value and
+                                   position of every property)
+    root/runs/<run>/tables/<name>/ one wide table per class
 
 Jobs, in order: quarantine scan; the entity build (scan, two partial
 aggregations, write); one small job for the class list and schemas (only
 names and counts reach the driver); then one projection-and-write per class,
-submitted from a thread pool; then the catalog.  Every stage is a written
-table in the shared folder, so a rerun with ``mode="resume"`` continues after
-the last complete stage and lineage never spans the whole load.
+submitted from a thread pool; then the version's row.  Every stage is a
+written table in the shared folder, so a named run that was stopped continues
+after its last complete stage and lineage never spans the whole load.
 """
 
 from __future__ import annotations
@@ -25,30 +24,22 @@ import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as TY
 
 from triplestack.functions.names import with_column_names, with_table_names
 from triplestack.operators import graph as G
-from triplestack.session import is_complete, path_exists
-from triplestack.sources.triples import malformed_lines, triples_scan, triples_scan_compat
-
-CATALOG_SCHEMA = TY.StructType(
-    [
-        TY.StructField("class", TY.StringType(), False),
-        TY.StructField("table_name", TY.StringType(), False),
-        TY.StructField("n_subjects", TY.LongType(), False),
-        TY.StructField("properties", TY.ArrayType(TY.StringType(), False), False),
-        TY.StructField("columns", TY.ArrayType(TY.StringType(), False), False),
-        TY.StructField("column_properties", TY.ArrayType(TY.StringType(), False), False),
-        TY.StructField("path", TY.StringType(), False),
-        TY.StructField("state", TY.StringType(), False),
-    ]
+from triplestack.plans.versions import (
+    TABLE_TYPE,
+    find_version,
+    holds_run,
+    publish,
+    read_catalog,
+    run_folder,
+    stage,
 )
-
-MAX_COLUMNS = 20_000
-
+from triplestack.sources.triples import malformed_lines, triples_scan, triples_scan_compat
 
 @dataclass(frozen=True)
 class ClassSchema:
@@ -70,10 +61,6 @@ def class_key_of(cls: str) -> str:
     return hashlib.sha256(cls.encode("utf-8")).hexdigest()[:16]
 
 
-def _write_mode(mode: str) -> str:
-    return "errorifexists" if mode == "error" else "overwrite"
-
-
 def build_facts(lines: DataFrame, compat: bool = False, on_malformed: str = "drop", delimiter: str = " ") -> DataFrame:
     """Cleaned statements of a line table, as the loader reads them.
 
@@ -100,9 +87,9 @@ def stage_entities(last: DataFrame, on_untyped: str = "keep") -> DataFrame:
     return G.entities(last, on_untyped=on_untyped, keep_seq=True).withColumn("class_key", class_key(F.col("class")))
 
 
-def write_entities(ents: DataFrame, path: str, mode: str) -> None:
+def write_entities(ents: DataFrame, path: str) -> None:
     """Stage entities, partitioned by class key so each class table reads only its own files."""
-    ents.write.mode(_write_mode(mode)).partitionBy("class_key").parquet(path)
+    ents.write.partitionBy("class_key").parquet(path)
 
 
 SEQ_TYPE = "struct<source_file:string,line_no:bigint>"
@@ -122,26 +109,26 @@ def class_schemas(ents: DataFrame, classes: list[str] | None = None) -> list[Cla
 
     Each subject contributes one null-property row (its class count) plus one
     row per property it has.  Only these names and counts reach the driver:
-    the result grows with the schema, not with the data.
+    the result grows with the schema, not with the data.  ``classes`` restricts
+    the result; names are those of a full load, where all classes can clash.
     """
+    none = F.lit(None).cast("string")
+    keys = F.map_keys("props")
     if classes is not None:
-        ents = ents.where(F.col("class_key").isin([class_key_of(c) for c in classes]))
+        keys = F.when(F.col("class").isin(classes), keys).otherwise(F.array().cast("array<string>"))
     counted = (
-        ents.select(
-            "class",
-            F.explode(F.concat(F.array(F.lit(None).cast("string")), F.map_keys("props"))).alias("property"),
-        )
+        ents.select("class", F.explode(F.concat(F.array(none), keys)).alias("property"))
         .groupBy("class", "property")
         .agg(F.count(F.lit(1)).alias("n"))
+        .cache()
     )
-    if classes is not None:
-        counted = counted.where(F.col("class").isin(classes))
-    counted = counted.cache()
     try:
         names = with_table_names(
             counted.where(F.col("property").isNull()).select("class", F.col("n").alias("n_subjects"))
         )
         cols = with_column_names(counted.where(F.col("property").isNotNull()).select("class", "property"))
+        if classes is not None:
+            names = names.where(F.col("class").isin(classes))
         name_rows = names.collect()
         col_rows = cols.select("class", "property", "column_name", "position").collect()
     finally:
@@ -152,8 +139,6 @@ def class_schemas(ents: DataFrame, classes: list[str] | None = None) -> list[Cla
     out = []
     for r in sorted(name_rows, key=lambda r: r["class"]):
         props = sorted(by_class.get(r["class"], []), key=lambda c: c["position"])
-        if len(props) > MAX_COLUMNS:
-            raise ValueError(f"class {r['class']} has {len(props)} properties, above {MAX_COLUMNS}")
         out.append(
             ClassSchema(
                 cls=r["class"],
@@ -166,61 +151,44 @@ def class_schemas(ents: DataFrame, classes: list[str] | None = None) -> list[Cla
 
 
 def write_class_table(
-    ents: DataFrame, schema: ClassSchema, path: str, dataset: str | None, missing: str | None, mode: str
+    ents: DataFrame, schema: ClassSchema, path: str, dataset: str | None, missing: str | None
 ) -> None:
     """Project one class out of the stage (partition-pruned) and write its table."""
     members = ents.where(
         (F.col("class_key") == F.lit(class_key_of(schema.cls))) & (F.col("class") == F.lit(schema.cls))
     )
-    G.class_table(members, list(schema.columns), dataset=dataset, missing=missing).write.mode(
-        _write_mode(mode)
-    ).parquet(path)
-
-
-def write_catalog(spark: SparkSession, schemas: list[ClassSchema], root: str, state: str) -> DataFrame:
-    """Write the catalog (after every table is complete) and return it."""
-    rows = [
-        (
-            s.cls,
-            s.table_name,
-            s.n_subjects,
-            sorted(p for p, _ in s.columns),
-            ["id"] + [c for _, c in s.columns],
-            [p for p, _ in s.columns],
-            f"{root}/tables/{s.table_name}",
-            state,
-        )
-        for s in schemas
-    ]
-    spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{root}/catalog")
-    return read_catalog(spark, root)
+    G.class_table(members, list(schema.columns), dataset=dataset, missing=missing).write.parquet(path)
+
+
+def catalog_entry(schema: ClassSchema, path: str | None) -> tuple:
+    """A class table's row in the catalog."""
+    properties = [p for p, _ in schema.columns]
+    columns = ["id"] + [c for _, c in schema.columns]
+    return schema.cls, schema.table_name, schema.n_subjects, sorted(properties), columns, properties, path
 
 
-def read_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The catalog of a loaded root."""
-    return spark.read.parquet(f"{root}/catalog")
+def planned_catalog(spark: SparkSession, ents: DataFrame) -> DataFrame:
+    """The catalog that a load of these entities would give, without paths, from one aggregation."""
+    return spark.createDataFrame([catalog_entry(s, None) for s in class_schemas(ents)], TABLE_TYPE)
 
 
 def write_tables(
     spark: SparkSession,
     ents: DataFrame,
     schemas: list[ClassSchema],
-    root: str,
+    folder: str,
     dataset: str | None,
     missing: str | None,
-    mode: str,
     max_parallel: int = 8,
-) -> None:
-    """Write the class tables, several Spark jobs at a time."""
+) -> list[tuple]:
+    """Write the class tables under ``folder``, several Spark jobs at a time; return their catalog rows."""
 
-    def one(s: ClassSchema) -> None:
-        path = f"{root}/tables/{s.table_name}"
-        if mode == "resume" and is_complete(spark, path):
-            return
-        write_class_table(ents, s, path, dataset, missing, "overwrite" if mode == "resume" else mode)
+    def one(s: ClassSchema) -> tuple:
+        path = stage(spark, f"{folder}/{s.table_name}", lambda p: write_class_table(ents, s, p, dataset, missing))
+        return catalog_entry(s, path)
 
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
-        list(pool.map(one, schemas))
+        return list(pool.map(one, schemas))
 
 
 def load_graph(
@@ -236,43 +204,49 @@ def load_graph(
     classes: list[str] | None = None,
     max_parallel: int = 8,
     on_untyped: str = "keep",
+    run: str | None = None,
 ) -> DataFrame:
     """Load a graph's line table into stored class tables; return the catalog.
 
-    ``mode``: ``"error"`` refuses an existing ``root``; ``"overwrite"``
-    replaces it; ``"resume"`` reuses stages a stopped run completed.
-    ``on_malformed="error"`` fails the load on a malformed line instead of
-    quarantining it.  ``compat`` applies the legacy term rules.  ``classes``
-    restricts which tables are written.  Subjects without a type form the
-    ``untyped`` table; ``on_untyped="drop"`` leaves them out and ``"error"``
-    fails the load.  ``dataset=None`` stores cells without a prefix and
-    ``missing=None`` stores absent properties as nulls.
+    ``mode``: ``"error"`` refuses a ``root`` that has tables; ``"overwrite"``
+    replaces them by a new version.  ``run`` names this input: a repeated call
+    with the same name continues a load that was stopped, and changes nothing
+    once it is complete.  ``on_malformed="error"`` fails the load on a malformed
+    line instead of quarantining it.  ``compat`` applies the legacy term rules.
+    ``classes`` restricts which tables are written.  Subjects without a type
+    form the ``untyped`` table; ``on_untyped="drop"`` leaves them out and
+    ``"error"`` fails the load.  ``dataset=None`` stores cells without a prefix
+    and ``missing=None`` stores absent properties as nulls.
     """
-    if mode not in ("error", "overwrite", "resume"):
-        raise ValueError("mode must be 'error', 'overwrite' or 'resume'")
-    if mode == "error" and path_exists(spark, root):
-        raise FileExistsError(f"{root} exists; pass mode='overwrite' to replace it")
-    stage_mode = "overwrite" if mode != "error" else "error"
-
-    quarantine = f"{root}/quarantine"
-    if not compat and on_malformed == "drop" and not (mode == "resume" and is_complete(spark, quarantine)):
-        malformed_lines(lines).write.mode(_write_mode(stage_mode)).parquet(quarantine)
-
-    stage = state_path(root, 1)
-    if not (mode == "resume" and is_complete(spark, stage)):
+    if mode not in ("error", "overwrite"):
+        raise ValueError("mode must be 'error' or 'overwrite'")
+    before = find_version(spark, root)
+    if holds_run(spark, root, run):
+        return read_catalog(spark, root)
+    if mode == "error" and before is not None:
+        raise FileExistsError(f"{root} has tables; pass mode='overwrite' to replace them")
+    folder = run_folder(root, before, run)
+    quarantine = None
+    if not compat and on_malformed == "drop":
+        quarantine = write_quarantine(spark, lines, folder)
+
+    def build(path: str) -> None:
         facts = build_facts(lines, compat=compat, on_malformed=on_malformed, delimiter=delimiter)
-        write_entities(entity_state(facts, on_untyped), stage, stage_mode)
-    ents = read_entities(spark, stage)
-    schemas = class_schemas(ents, classes)
-    write_tables(spark, ents, schemas, root, dataset, missing, mode, max_parallel)
-    return write_catalog(spark, schemas, root, stage)
+        write_entities(entity_state(facts, on_untyped), path)
+
+    state = stage(spark, f"{folder}/state", build)
+    ents = read_entities(spark, state)
+    tables = write_tables(spark, ents, class_schemas(ents, classes), f"{folder}/tables", dataset, missing, max_parallel)
+    publish(spark, root, before, "load", state, tables, run, quarantine)
+    return read_catalog(spark, root)
 
 
-def state_path(root: str, version: int) -> str:
-    return f"{root}/entities/v{version:04d}"
+def write_quarantine(spark: SparkSession, lines: DataFrame, folder: str) -> str:
+    """Store the malformed lines of a run and return their path."""
+    return stage(spark, f"{folder}/quarantine", lambda path: malformed_lines(lines).write.parquet(path))
 
 
-def schemas_from_catalog(rows) -> list[ClassSchema]:
+def schemas_from_catalog(rows: list[Row]) -> list[ClassSchema]:
     """Rebuild :class:`ClassSchema` objects from collected catalog rows."""
     return [
         ClassSchema(
@@ -291,7 +265,8 @@ def vocabulary_frame(spark: SparkSession, schemas: list[ClassSchema]) -> DataFra
     return spark.createDataFrame(rows, "class string, property string, column string")
 
 
-BROADCAST_ROWS = 1_000_000
+#: The most characters of names that are broadcast.
+BROADCAST_CHARS = 10_000_000
 
 
 def state_cells(
@@ -301,12 +276,12 @@ def state_cells(
 
     Each subject is joined with its class's column list.  The list has one row
     per class column (a schema-sized table whose size is known on the driver),
-    so it is broadcast when below ``BROADCAST_ROWS`` rows and shuffled
+    so it is broadcast up to ``BROADCAST_CHARS`` characters and shuffled
     otherwise.
     """
-    n_cols = sum(len(s.columns) for s in schemas)
+    n_chars = sum(len(s.cls) + len(p) + len(c) for s in schemas for p, c in s.columns)
     vocab = vocabulary_frame(spark, schemas)
-    vocab = F.broadcast(vocab) if n_cols <= BROADCAST_ROWS else vocab
+    vocab = F.broadcast(vocab) if n_chars <= BROADCAST_CHARS else vocab
     value = F.try_element_at(F.col("props"), F.col("property"))
     nested = isinstance(ents.schema["props"].dataType.valueType, TY.StructType)
     if nested:
