@@ -74,7 +74,7 @@ def encode_text(text: Column, ranks_file: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         _, results = _vocabulary(ranks_file)
         for batch in batches:
-            found = [b"".join(own) for texts in text_lists(batch.to_pylist()) for own in results.of(texts)]
+            found = [b"".join(own) for texts in text_lists(x.as_py() for x in batch) for own in results.of(texts)]
             offsets = np.cumsum([0, *map(len, found)]) // 4
             yield pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(found), np.int32))
 

@@ -15,7 +15,7 @@ WORDS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Results that a worker keeps; when there are more it starts anew.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 200_000
 _WHITE_RUN = re.compile(r"\s\s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
