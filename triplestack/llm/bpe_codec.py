@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding by the ranks of a vocabulary.
 
-Texts are cut into words; each distinct word is encoded once in a worker, by folding
-ranked merges over its bytes with a rank map.  Decoding puts the ids' byte pieces
-together again.
+Texts are cut into words; a worker encodes each distinct word by folding ranked merges
+over its bytes with a rank map.  Decoding looks the ids up in a literal array of byte
+pieces and joins these, within Spark's own functions.
 """
 
 from __future__ import annotations
@@ -10,18 +10,20 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from triplestack.llm.batches import text_lists
-from triplestack.llm.pretokens import WORDS, PieceResults
+from triplestack.llm.expressions import literal
+from triplestack.llm.pretokens import KEPT_WORDS, PieceResults, words
 
-#: By vocabulary file: ranks by bytes, and what a worker has encoded, kept from task to task.
-_vocabularies: dict[str, tuple[dict[bytes, int], PieceResults]] = {}
+#: By vocabulary file: what a worker has encoded, kept from task to task.
+_encoders: dict[str, PieceResults] = {}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -50,17 +52,16 @@ def fold_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece] for piece in pieces]
 
 
-def _vocabulary(path: str) -> tuple[dict[bytes, int], PieceResults]:
-    if path not in _vocabularies:
+def _encoder(path: str) -> PieceResults:
+    if path not in _encoders:
         ranks = read_ranks(path)
 
-        def encode(texts: list[str]) -> Iterator[bytes]:
-            for text in texts:
-                words = (word.encode("utf-8", "surrogatepass") for word in WORDS.findall(text))
-                yield array("i", chain.from_iterable(fold_word(word, ranks) for word in words)).tobytes()
+        @lru_cache(KEPT_WORDS)
+        def encode_word(word: str) -> bytes:
+            return array("i", fold_word(word.encode("utf-8", "surrogatepass"), ranks)).tobytes()
 
-        _vocabularies[path] = ranks, PieceResults(encode)
-    return _vocabularies[path]
+        _encoders[path] = PieceResults(lambda pieces: (b"".join(map(encode_word, words(x))) for x in pieces))
+    return _encoders[path]
 
 
 def encode_text(text: Column, ranks_file: str) -> Column:
@@ -72,7 +73,7 @@ def encode_text(text: Column, ranks_file: str) -> Column:
 
     @arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _, results = _vocabulary(ranks_file)
+        results = _encoder(ranks_file)
         for batch in batches:
             found = [b"".join(own) for texts in text_lists(x.as_py() for x in batch) for own in results.of(texts)]
             offsets = np.cumsum([0, *map(len, found)]) // 4
@@ -82,14 +83,14 @@ def encode_text(text: Column, ranks_file: str) -> Column:
 
 
 def decode_ids(ids: Column, ranks_file: str) -> Column:
-    """The bytes that an array of ids stands for; null for null."""
+    """The bytes that an array of ids stands for; null for null.
 
-    @arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = {rank: piece for piece, rank in _vocabulary(ranks_file)[0].items()}.__getitem__
-        for batch in batches:
-            yield pa.array(
-                [None if own is None else b"".join(map(pieces, own)) for own in (x.as_py() for x in batch)], pa.binary()
-            )
-
-    return decode(ids)
+    An id that the vocabulary lacks, or a null one, is an error.
+    """
+    ranks = read_ranks(ranks_file)
+    pieces: list[str | None] = [None] * (max(ranks.values()) + 1)
+    for piece, rank in ranks.items():
+        pieces[rank] = piece.decode("latin-1")  # a character for each byte
+    known = literal(SparkSession.active().createDataFrame([(pieces,)], "pieces array<string>"))
+    unknown = F.raise_error(F.lit("token id outside the vocabulary"))
+    return F.encode(F.array_join(F.transform(ids, lambda x: F.coalesce(F.get(known, x), unknown)), ""), "ISO-8859-1")

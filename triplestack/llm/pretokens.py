@@ -14,8 +14,10 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Results that a worker keeps; when there are more it starts anew.
+#: Results that a worker keeps; when there are more, only those of the texts at hand stay.
 KEPT_PIECES = 200_000
+#: Words whose tokens a worker keeps, the last used ones.
+KEPT_WORDS = 100_000
 _WHITE_RUN = re.compile(r"\s\s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -29,6 +31,22 @@ def cut(text: str) -> list[str]:
     return _LONE_SPACE.split(text) if _WHITE_RUN.search(text) else text.split(" ")
 
 
+def byte_characters() -> list[str]:
+    """The character that stands for each byte in byte-level vocabularies.
+
+    Visible Latin-1 characters stand for themselves; the other bytes take the
+    characters from U+0100 on, in order.
+    """
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return [chr(b if b in shown else 0x100 + hidden.index(b)) for b in range(256)]
+
+
+def words(piece: str) -> list[str]:
+    """The words of a text, as :data:`WORDS` has them."""
+    return [piece] if piece.removeprefix(" ").isalpha() else WORDS.findall(piece)
+
+
 class PieceResults:
     """Results of a function of pieces, worked out once for each distinct piece."""
 
@@ -40,11 +58,10 @@ class PieceResults:
         """For each text the results of its pieces, in order."""
         pieces = [cut(text) for text in texts]
         firsts = list(self._compute([own[0] for own in pieces]))
-        new = set(chain.from_iterable(own[1:] for own in pieces)).difference(self._later)
-        if len(self._later) + len(new) > self._kept:
-            self._later = {}
-            new = set(chain.from_iterable(own[1:] for own in pieces))
-        ordered = list(new)
+        needed = set(chain.from_iterable(own[1:] for own in pieces))
+        ordered = list(needed.difference(self._later))
+        if len(self._later) + len(ordered) > self._kept:
+            self._later = {piece: self._later[piece] for piece in needed.intersection(self._later)}
         self._later.update(zip(ordered, self._compute([" " + piece for piece in ordered]), strict=True))
         result = self._later.__getitem__
         return [[first, *map(result, own[1:])] for first, own in zip(firsts, pieces, strict=True)]

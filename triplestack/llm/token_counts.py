@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
 from triplestack.llm.batches import text_lists
-from triplestack.llm.pretokens import WORDS, PieceResults
+from triplestack.llm.pretokens import WORDS, PieceResults, byte_characters
 
 #: Pre-tokens that are merged at once.
 BATCH_WORDS = 100_000
@@ -21,23 +21,12 @@ BATCH_WORDS = 100_000
 _counters: dict[str, PieceResults] = {}
 
 
-def _byte_characters() -> list[str]:
-    """The character that stands for each byte in byte-level vocabularies.
-
-    Visible Latin-1 characters stand for themselves; the other bytes take the
-    characters from U+0100 on, in order.
-    """
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in shown]
-    return [chr(b if b in shown else 0x100 + hidden.index(b)) for b in range(256)]
-
-
 class TokenCounter:
     """Counts tokens as a byte-level BPE ``tokenizer.json`` describes them."""
 
     def __init__(self, description: dict):
         vocabulary = description["model"]["vocab"]
-        self.byte_ids = np.array([vocabulary[c] for c in _byte_characters()], np.int64)
+        self.byte_ids = np.array([vocabulary[c] for c in byte_characters()], np.int64)
         self.size = len(vocabulary)
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in description["model"]["merges"]]
         keys = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in merges], np.int64)

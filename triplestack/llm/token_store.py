@@ -9,7 +9,8 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplestack.llm.batches import text_lists
-from triplestack.llm.pretokens import PieceResults
+from triplestack.llm.pretokens import KEPT_WORDS, PieceResults, byte_characters, words
 
 END_ID = 0
 STRIPE_BYTES = 16 << 20
@@ -33,9 +34,21 @@ def _encoder(tokenizer_file: str) -> PieceResults:
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
 
-        def encode(pieces: list[str]) -> Iterator[bytes]:
-            for found in tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
-                yield array("I", found.ids).tobytes()
+        tokenize = tokenizer.model.tokenize
+        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        characters = dict(enumerate(byte_characters()))
+
+        @lru_cache(KEPT_WORDS)
+        def encode_word(word: str) -> bytes:
+            shown = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(characters)
+            return array("I", [token.id for token in tokenize(shown)]).tobytes()
+
+        def encode(pieces: Iterable[str]) -> Iterator[bytes]:
+            for piece in pieces:
+                if any(token in piece for token in special):
+                    yield array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+                else:
+                    yield b"".join(map(encode_word, words(piece)))
 
         _encoders[tokenizer_file] = PieceResults(encode)
     return _encoders[tokenizer_file]
