@@ -65,8 +65,8 @@ def write_token_ids(
     """Write the token ids of every document, each followed by ``end_id``, as ORC files at ``path``.
 
     The rows are in ascending order of ``id_col``, nulls first, from ``part`` to
-    ``part`` and ``place`` to ``place``; ``ids`` holds the tokens.  A null text is
-    empty.  ``tokenizer_file`` is a byte-level BPE ``.json`` that every worker can read.
+    ``part`` and ``place`` to ``place``; ``ids`` holds the ``n_tokens`` tokens.  A null
+    text is empty.  ``tokenizer_file`` is a byte-level BPE ``.json`` that every worker can read.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,6 +84,7 @@ def write_token_ids(
                         "id": rows.column("id"),
                         "part": rows.column("part"),
                         "place": np.arange(place, place + len(texts), dtype=np.int64),
+                        "n_tokens": np.diff(offsets).astype(np.int64),
                         "ids": pa.ListArray.from_arrays(offsets, flat),
                     }
                 )
@@ -93,7 +94,7 @@ def write_token_ids(
     kind = rows.schema["id"].dataType.simpleString()
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id").withColumn("part", F.spark_partition_id())
     (
-        ordered.mapInArrow(encode, f"id {kind}, part int, place long, ids array<int>")
+        ordered.mapInArrow(encode, f"id {kind}, part int, place long, n_tokens long, ids array<int>")
         .withColumnRenamed("id", id_col)
         .write.option("orc.bloom.filter.columns", id_col)
         .option("orc.stripe.size", STRIPE_BYTES)
@@ -122,18 +123,16 @@ def token_extents(stored: DataFrame, id_col: str = "doc_id") -> DataFrame:
             values = ids.values.to_numpy(zero_copy_only=False).astype("<i4", copy=False)
             bounds = ids.offsets.to_numpy()
             sums = [zlib.crc32(values[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
-            columns = {name: batch.column(name) for name in ("id", "part", "place")}
-            yield pa.record_batch(
-                columns | {"n_tokens": np.diff(bounds).astype(np.int64), "ids_crc32": np.array(sums, np.int64)}
-            )
+            columns = {name: batch.column(name) for name in ("id", "part", "place", "n_tokens")}
+            yield pa.record_batch(columns | {"ids_crc32": np.array(sums, np.int64)})
 
-    rows = stored.select(F.col(id_col).alias("id"), "part", "place", "ids")
+    rows = stored.select(F.col(id_col).alias("id"), "part", "place", "n_tokens", "ids")
     kind = rows.schema["id"].dataType.simpleString()
     sizes = rows.mapInArrow(measure, f"id {kind}, part int, place long, n_tokens long, ids_crc32 long")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (
         stored.groupBy("part")
-        .agg(F.sum(F.size("ids")).alias("total"))
+        .agg(F.sum("n_tokens").alias("total"))
         .select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
     )
     within = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
