@@ -134,3 +134,31 @@ def test_records_are_the_same_whatever_the_block_size(spark):
         (8, ("4", 'a "b"\nc')),
         (10, ("5", "end")),
     ]
+
+
+def test_quotes_within_plain_fields_do_not_merge_rows(spark):
+    # Made-up file: inch marks in plain fields before, between and after quoted line breaks.
+    text = "\n".join(
+        ["size,note", '5" pipe,a', '6,"x', '7" y', 'z",b', '8" rod,"p', 'q"', '9,"r"', '"",4" nail', "10,end"]
+    )
+    expected = [
+        (1, ("size", "note")),
+        (2, ('5" pipe', "a")),
+        (3, ("6", "x\n7 y")),  # the first single quote closes the field
+        (5, ('z"', "b")),
+        (6, ('8" rod', "p\nq")),
+        (8, ("9", "r")),
+        (9, ("", '4" nail')),
+        (10, ("10", "end")),
+    ]
+    df = lines_frame(spark, text, "csv/t/f.csv")
+    for block in (1, 3, 100):
+        got = sorted((r["line_no"], tuple(r["fields"])) for r in TB.csv_records(df, ",", block_size=block).collect())
+        assert got == expected
+
+
+def test_a_file_with_only_a_header_gives_an_empty_dataset(spark, scratch):
+    out = TB.csv_to_parquet(spark, lines_frame(spark, "lat;lon", "txt/none.txt"), "txt/", scratch, ";").collect()
+    assert [tuple(r) for r in out] == [("txt/none.txt", "none-parquet", 0)]
+    back = spark.read.parquet(os.path.join(scratch, "none-parquet"))
+    assert (back.columns, back.count()) == (["lat", "lon"], 0)

@@ -82,8 +82,10 @@ def running_total(df: DataFrame, value: str, out: str, block_size: int = 100_000
     )
 
 
-def running_max(df: DataFrame, value: str, out: str, block_size: int = 100_000) -> DataFrame:
-    """Add ``out``: the greatest non-null ``value`` over lines up to and including this one.
+def running_max(
+    df: DataFrame, value: str, out: str, block_size: int = 100_000, with_own: bool = True
+) -> DataFrame:
+    """Add ``out``: the greatest non-null ``value`` over the earlier lines and, ``with_own``, this one.
 
     Two-level like :func:`running_total`.
     """
@@ -96,7 +98,7 @@ def running_max(df: DataFrame, value: str, out: str, block_size: int = 100_000)
         "source_file", "_block", F.max("_bm").over(by_file).alias("_prev")
     )
     in_block = Window.partitionBy("source_file", "_block").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, 0
+        Window.unboundedPreceding, 0 if with_own else -1
     )
     return (
         blocked.withColumn("_local", F.max(value).over(in_block))

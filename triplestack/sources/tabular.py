@@ -1,9 +1,9 @@
 """Delimited text (CSV and headerless text) from line tables.
 
 A CSV record may span lines when a quoted field holds a line break.  Records
-are found without giving any task a whole file: a line starts a record when
-the number of ``"`` characters on the file's earlier lines is even, computed
-as a two-level running total (:func:`triplestack.sources.lines.running_total`).
+are found without giving any task a whole file: a line starts a record when no
+quoted field is open before it, which :func:`_open_before` works out from two-level
+running values (see :func:`triplestack.sources.lines.running_total`).
 Fields are then split by one regular expression that follows CSV quoting:
 a field starting with ``"`` runs to its closing quote, and ``""`` inside
 stands for one quote.
@@ -40,6 +40,33 @@ def split_fields(text: Column, sep: str) -> Column:
     return F.transform(raw, unquote)
 
 
+def _leaves_open(text: Column, sep: str) -> Column:
+    """1 if a quoted field is still open at the end of a text that starts with a field, else 0.
+
+    Only a field that starts with a quote is quoted; quotes within others are plain characters.
+    """
+    s, quoted = re.escape(sep), r'"(?:[^"]++|"")*+'
+    return text.rlike(rf'^(?:(?:{quoted}"[^{s}]*+|[^{s}"][^{s}]*+|){s})*+{quoted}\z').cast("int")
+
+
+def _open_before(lines: DataFrame, sep: str, block_size: int) -> DataFrame:
+    """Add ``_open``: 1 if a quoted field is open where the line starts, else 0.
+
+    By its own text a line keeps that state, flips it, or sets it whatever it was.
+    So the state is what the last setting line left, flipped once for each flip since.
+    """
+    states = lines.withColumns(
+        {"_after_closed": _leaves_open(F.col("line"), sep), "_after_open": _leaves_open(F.concat(F.lit('"'), "line"), sep)}
+    ).withColumn("_flip", F.col("_after_closed") * (1 - F.col("_after_open")))
+    flips = running_total(states, "_flip", "_flips", block_size)
+    left = F.pmod(F.col("_after_closed") + F.col("_flips"), F.lit(2))
+    setting = flips.withColumn(
+        "_set", F.when(F.col("_after_closed") == F.col("_after_open"), F.col("line_no") * 2 + left)
+    )
+    last = running_max(setting, "_set", "_last_set", block_size, with_own=False)
+    return last.withColumn("_open", F.pmod(F.coalesce("_last_set", F.lit(0)) + F.col("_flips"), F.lit(2)))
+
+
 def csv_records(lines: DataFrame, sep: str = ",", block_size: int = 100_000) -> DataFrame:
     """Assemble CSV records from a line table.
 
@@ -53,11 +80,7 @@ def csv_records(lines: DataFrame, sep: str = ",", block_size: int = 100_000) ->
         "line_no",
         F.when(F.col("line_no") == 1, F.regexp_replace("line", "^" + BOM, "")).otherwise(F.col("line")).alias("line"),
     )
-    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    with_parity = running_total(base.withColumn("_q", quotes % 2), "_q", "_before", block_size)
-    starts = with_parity.withColumn(
-        "_start", F.when(F.col("_before") % 2 == 0, F.col("line_no"))
-    )
+    starts = _open_before(base, sep, block_size).withColumn("_start", F.when(F.col("_open") == 0, F.col("line_no")))
     grouped = running_max(starts, "_start", "start", block_size)
     records = grouped.groupBy("source_file", F.col("start").alias("line_no")).agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines")
@@ -70,10 +93,10 @@ def csv_records(lines: DataFrame, sep: str = ",", block_size: int = 100_000) ->
     )
 
 
-def with_headers(records: DataFrame) -> DataFrame:
-    """Split records into data rows with their file's ``header`` array (line 1)."""
+def with_headers(records: DataFrame, keep_header: bool = False) -> DataFrame:
+    """Data rows with their file's ``header`` array (line 1), which may be kept as a row too."""
     headers = records.where(F.col("line_no") == 1).select("source_file", F.col("fields").alias("header"))
-    return records.where(F.col("line_no") > 1).join(headers, "source_file")
+    return (records if keep_header else records.where(F.col("line_no") > 1)).join(headers, "source_file")
 
 
 def field_named(name: str) -> Column:
@@ -151,16 +174,16 @@ def csv_to_parquet(
     ``x.txt`` becomes ``dst/x-parquet`` with the file's own header as its
     string schema.  Records are assembled once and staged in ``dst/_records``;
     each file is then one partition-pruned read and write.  Returns
-    ``(source_file, target, n_rows)``.
+    ``(source_file, target, n_rows)``; a file with only a header gives an empty dataset.
     """
-    rows = with_headers(csv_records(in_folder(lines, folder), sep)).withColumn(
+    rows = with_headers(csv_records(in_folder(lines, folder), sep), keep_header=True).withColumn(
         "file_key", F.substring(F.sha2(F.col("source_file"), 256), 1, 16)
     )
     stage = f"{dst}/_records"
     rows.write.mode("overwrite").partitionBy("file_key").parquet(stage)
     staged = spark.read.parquet(stage)
     files = staged.groupBy("source_file", "file_key").agg(
-        F.first("header").alias("header"), F.count(F.lit(1)).alias("n_rows")
+        F.first("header").alias("header"), F.count_if(F.col("line_no") > 1).alias("n_rows")
     ).collect()
     out = []
     for f in sorted(files, key=lambda r: r["source_file"]):
@@ -168,7 +191,7 @@ def csv_to_parquet(
         target = (name[: -len(suffix)] if name.endswith(suffix) else name) + "-parquet"
         header = [h for h in f["header"]]
         cols = [field_named(h).alias(h) for h in dict.fromkeys(header)]
-        staged.where(F.col("file_key") == f["file_key"]).select(*cols).write.mode("overwrite").parquet(
+        staged.where((F.col("file_key") == f["file_key"]) & (F.col("line_no") > 1)).select(*cols).write.mode("overwrite").parquet(
             f"{dst}/{target}"
         )
         out.append((f["source_file"], target, int(f["n_rows"])))
