@@ -63,3 +63,13 @@ def test_suggestions_prefer_history_then_values(spark):
     graph_values = spark.createDataFrame([("ex/label", "north gate"), ("ex/label", "Old Yard")], "property string, value string")
     got = {r["attribute"]: r["property"] for r in LR.attribute_property_suggestion(attributes, values, history, vocab, graph_values).collect()}
     assert got == {"lat": "ex/lat", "place": "ex/label"}
+
+
+def test_subject_pairs_number_a_hub_in_blocks(spark):
+    from triplestack.operators.graph import subject_pairs
+
+    rows = [("hub", f, n, "p", f"{f}{n}") for f in ("a", "b") for n in range(1, 8)] + [("s", "a", 9, None, "t")]
+    facts = spark.createDataFrame(rows, "subject string, source_file string, line_no long, property string, object string")
+    expected = [("hub", i, "p", row[4]) for i, row in enumerate(rows[:-1], 1)] + [("s", 1, None, "t")]
+    for block_size in (1, 3, 100):
+        assert sorted(tuple(r) for r in subject_pairs(facts, block_size).collect()) == expected

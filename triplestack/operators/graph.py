@@ -69,22 +69,24 @@ def subject_groups(facts: DataFrame) -> DataFrame:
     ).select("subject", "n_pairs", F.col("_p.pair").alias("pairs"))
 
 
-def subject_pairs(facts: DataFrame) -> DataFrame:
+def subject_pairs(facts: DataFrame, block_size: int = 100_000) -> DataFrame:
     """Every statement of each subject with its 1-based ordinal in file order, one row each.
 
     The long form of :func:`subject_groups`, bounded per row.  Ordinals come
     in two levels so that no task holds all of a hub subject's statements:
-    statement counts per (subject, file) are summed over the subject's
-    earlier files (one row per file), and each statement adds its row number
-    within its (subject, file) group, which is bounded by the file's size.
+    statement counts per subject and block of ``block_size`` line numbers are
+    summed over the subject's earlier blocks (one row per block), and each
+    statement adds its row number within its block.
     ``facts`` should hold each line once.
     """
-    per_file = facts.groupBy("subject", "source_file").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("subject").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("subject", "source_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    in_file = Window.partitionBy("subject", "source_file").orderBy("line_no")
-    numbered = facts.select("subject", "source_file", "property", "object", F.row_number().over(in_file).alias("_r"))
-    return numbered.join(offsets, ["subject", "source_file"]).select(
+    key = ["subject", "source_file", "_block"]
+    blocked = facts.withColumn("_block", F.floor(F.col("line_no") / F.lit(block_size)))
+    per_block = blocked.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("subject").orderBy("source_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(*key, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    in_block = Window.partitionBy(key).orderBy("line_no")
+    numbered = blocked.select(*key, "property", "object", F.row_number().over(in_block).alias("_r"))
+    return numbered.join(offsets, key).select(
         "subject", (F.col("_offset") + F.col("_r")).cast("bigint").alias("ordinal"), "property", "object"
     )
 
