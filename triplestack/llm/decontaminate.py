@@ -51,25 +51,24 @@ def _window_hashes(template: str) -> Column:
     return F.transform(places, lambda at: F.xxhash64(*(F.get(template, at + n) for n in range(WINDOW))))
 
 
-def question_windows(benchmark: DataFrame, id_col: str = "item_id", text: str = "text") -> DataFrame:
-    """(item, n_windows, hash, item_place, slots): template windows of benchmark questions.
+def question_windows(benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """(question, n_windows, hash, item_place, slots): template windows of the distinct benchmark questions.
 
-    ``slots`` tells for each word whether it is a placeholder and its value.
+    ``question`` is a hash of the question's text, so repeated rows count once.  ``slots`` tells for each word whether it is a placeholder and its value.
     Windows of placeholders only say nothing about a question and are left out.
     """
-    questions = benchmark.select(
-        F.col(id_col).alias("item"), template(F.col(text)).alias("template"), words(F.col(text)).alias("plain")
-    )
+    distinct = benchmark.select(F.xxhash64(text).alias("question"), F.col(text).alias("text")).dropDuplicates(["question"])
+    questions = distinct.select("question", template(F.col("text")).alias("template"), words(F.col("text")).alias("plain"))
     slots = F.transform(
         F.arrays_zip("template", "plain"),
         lambda x: F.struct(x["template"].isin(NUMBER, NAME, UNIT).alias("open"), x["plain"].alias("value")),
     )
     windows = (
-        questions.select("item", slots.alias("slots"), F.posexplode(_window_hashes("template")).alias("item_place", "hash"))
+        questions.select("question", slots.alias("slots"), F.posexplode(_window_hashes("template")).alias("item_place", "hash"))
         .withColumn("slots", F.slice("slots", F.col("item_place") + 1, WINDOW))
         .where(F.exists("slots", lambda x: ~x["open"]))
     )
-    return windows.join(windows.groupBy("item").agg(F.count("*").alias("n_windows")), "item")
+    return windows.join(windows.groupBy("question").agg(F.count("*").alias("n_windows")), "question")
 
 
 def _bitmap(hashes: DataFrame, n: int) -> tuple[Column, int]:
@@ -114,9 +113,10 @@ def find_leaks(
     the document has, at least ``similarity``.  Windows count where, along one
     alignment of question and document, each value of a placeholder always takes the
     same value.  Questions of fewer than five words, or of placeholders only, and
-    null texts match nothing.  Rows with the same id and text are reported once.
+    null texts match nothing.  Rows with the same id and text are reported once, and so
+    are benchmark rows with the same item: with the text that the document has most of.
     """
-    questions = stored(question_windows(benchmark, item_col, item_text), "question-windows")
+    questions = stored(question_windows(benchmark, item_text), "question-windows")
     bitmap, n_words = _bitmap(questions, questions.count())
     rows = docs.select(
         F.col(id_col).alias("doc"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text")
@@ -124,17 +124,17 @@ def find_leaks(
     hits = _document_windows(rows, bitmap, n_words).join(questions, "hash")
     pairs = F.filter(F.arrays_zip("slots", "values"), lambda x: x["slots"]["open"])
     taken = F.transform(pairs, lambda x: F.struct(x["slots"]["value"].alias("asked"), x["values"].alias("taken")))
-    key = ["doc", "text_hash", "item", "n_windows"]
+    key = ["doc", "text_hash", "question", "n_windows"]
     aligned = (
         hits.groupBy(*key, (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(taken))).alias("taken"))
         .where(F.size("taken") == F.size(F.array_distinct("taken.asked")))
     )
     found = aligned.groupBy(*key).agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n"))
-    coverage = F.col("n") / F.col("n_windows")
-    return found.where(coverage >= similarity).select(
-        F.col("doc").alias(id_col), "text_hash", F.col("item").alias(item_col), coverage.alias("coverage")
-    )
+    leaks = found.withColumn("coverage", F.col("n") / F.col("n_windows")).where(F.col("coverage") >= similarity)
+    items = benchmark.select(F.xxhash64(item_text).alias("question"), F.col(item_col).alias("item")).distinct()
+    named = leaks.join(items, "question").groupBy("doc", "text_hash", "item").agg(F.max("coverage").alias("coverage"))
+    return named.select(F.col("doc").alias(id_col), "text_hash", F.col("item").alias(item_col), "coverage")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
