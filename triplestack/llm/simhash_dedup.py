@@ -95,6 +95,18 @@ def near_pairs(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return probes.join(table, ["segment", "value"]).where(near & once).select("src", "dst")
 
 
+def _grouped(rows: DataFrame, max_bits: int) -> DataFrame:
+    """``rows`` (id, fp, ...) with their ``component``, the least fingerprint linked to theirs, and ``component_id``."""
+    groups = stored(rows.groupBy("fp").agg(F.min("id").alias("least")), "simhash-groups")
+    linked = connected_components(near_pairs(groups, max_bits)).withColumnRenamed("node", "fp")
+    reached = linked.join(groups, "fp").groupBy("component").agg(F.min("least").alias("reached"))
+    merged = linked.join(reached, "component").select("fp", "component", "reached")
+    classes = groups.join(merged, "fp", "left").select(
+        "fp", F.coalesce("component", "fp").alias("component"), F.coalesce("reached", "least").alias("component_id")
+    )
+    return rows.join(classes, "fp")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -110,22 +122,28 @@ def near_duplicates(
     where a group has no other.  Only fingerprints, never texts, are shuffled.
     """
     rows = stored(docs.select(F.col(id_col).alias("id"), fingerprint_of(F.col(text), shingle_words).alias("fp")), "simhash")
-    groups = stored(rows.groupBy("fp").agg(F.min("id").alias("least")), "simhash-groups")
-    linked = connected_components(near_pairs(groups, max_bits)).withColumnRenamed("node", "fp")
-    reached = linked.join(groups, "fp").groupBy("component").agg(F.min("least").alias("reached"))
-    merged = linked.join(reached, "component").select("fp", "reached")
-    classes = groups.join(merged, "fp", "left").select("fp", F.coalesce("reached", "least").alias("component_id"))
-    return rows.join(classes, "fp").select(
-        F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id"
-    )
+    return _grouped(rows, max_bits).select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def keep_one_of_each(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest id.
 
-    Of rows that share this id one stays.
+    Ids may be null, which counts as the largest, or repeat: rows are told apart by
+    id and text.  Of rows that share both, one stays.
     """
-    groups = near_duplicates(docs, id_col, **options)
-    first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_first")).distinct()
-    kept = docs.join(first, F.col(id_col).eqNullSafe(F.col("_first")), "left_semi")
-    return kept.dropDuplicates([id_col])
+    text_hash = F.xxhash64(F.col(text))
+    rows = docs.select(
+        F.col(id_col).alias("id"), fingerprint_of(F.col(text), shingle_words).alias("fp"), text_hash.alias("text_hash")
+    )
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "fp", "text_hash")
+    first = _grouped(stored(rows, "simhash"), max_bits).groupBy("component").agg(F.min(order).alias("first"))
+    first = first.select(F.col("first.id").alias("_first"), F.col("first.text_hash").alias("_first_text"))
+    hashed = docs.withColumn("_text", text_hash)
+    same = F.col(id_col).eqNullSafe(F.col("_first")) & (F.col("_text") == F.col("_first_text"))
+    return hashed.join(first, same, "left_semi").dropDuplicates([id_col, "_text"]).drop("_text")
