@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplestack.session import stored
@@ -24,7 +24,7 @@ PARTS = {
 }
 #: What has to be near a part for it to be reported.
 COMPLEMENTS = {"identifier": ["secret"], "secret": ["identifier", "endpoint"], "endpoint": ["secret"]}
-#: Characters between the starts of parts that may belong together.
+#: Characters between parts that may belong together, from the end of one to the start of the next.
 SCOPE = 400
 SPAN = "array<struct<start:int,kind:string,end:int>>"
 
@@ -71,20 +71,22 @@ def part_spans(text: Column) -> Column:
 
 
 def link_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """The rows of ``parts`` (text_id, start, kind, end) with a complement within ``scope`` characters.
+    """The rows of ``parts`` (text_id, start, kind, end) with a complement at most ``scope`` characters away.
 
-    An interval join: positions are cut into cells as wide as the scope, and each part
-    meets only the first and last part of each kind in its own cell and the two beside it.
+    Parts may have any length and overlap.  One pass over each text's parts in order: of
+    all parts that start up to ``scope`` characters after a part's end, the one of a kind
+    that ends last tells whether any of that kind is near.
     """
-    cells = parts.groupBy("text_id", (F.floor(F.col("start") / scope)).alias("cell"), F.col("kind").alias("other")).agg(
-        F.min("start").alias("first"), F.max("start").alias("last")
-    )
-    needs = F.create_map(*(x for k, v in COMPLEMENTS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))))
-    own = F.floor(F.col("start") / scope)
-    asking = parts.distinct().withColumn("cell", F.explode(F.array(own - 1, own, own + 1)))
-    asking = asking.withColumn("other", F.explode(needs[F.col("kind")]))
-    near = (F.abs(F.col("first") - F.col("start")) <= scope) | (F.abs(F.col("last") - F.col("start")) <= scope)
-    return asking.join(cells, ["text_id", "cell", "other"]).where(near).select("text_id", "start", "kind", "end").distinct()
+    parts = parts.distinct()
+    starts = parts.withColumns({"at": F.col("start").cast("long"), "asks": F.lit(False)})
+    asking = parts.withColumns({"at": F.col("end").cast("long") + scope, "asks": F.lit(True)})
+    before = Window.partitionBy("text_id").orderBy("at", "asks").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = {f"last_{kind}": F.max(F.when(~F.col("asks") & (F.col("kind") == kind), F.col("end"))).over(before) for kind in PARTS}
+    near = F.lit(False)
+    for kind, others in COMPLEMENTS.items():
+        for other in others:
+            near |= (F.col("kind") == kind) & (F.col(f"last_{other}") >= F.col("start") - scope)
+    return starts.unionByName(asking).withColumns(last).where(F.col("asks") & near).select("text_id", "start", "kind", "end")
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
