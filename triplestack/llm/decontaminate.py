@@ -1,7 +1,8 @@
 """Benchmark questions in documents, also with other numbers, names and units.
 
 Texts are turned into templates: numbers, names and units become placeholders.
-Windows of template words are hash-joined, and the values that the placeholders of
+Every text is read in two ways, see :func:`readings`.  Windows of template words are
+hash-joined, and the values that the placeholders of
 one question take in a document have to be consistent with each other.
 """
 
@@ -17,8 +18,8 @@ WINDOW = 5
 SIMILARITY = 0.8
 #: The largest bitmap of question windows (8 MB); with more windows, more others pass it to the join.
 MAX_BITMAP_WORDS = 1 << 20
-#: Letters that stand for a number, a name or a unit in templates; they occur in few languages.
-NUMBER, NAME, UNIT = "\u01c2", "\u01c0", "\u01c1"
+#: Letters that stand for a number, a name, a unit or the next digits of a number in templates; they occur in few languages.
+NUMBER, NAME, UNIT, DIGITS = "\u01c2", "\u01c0", "\u01c1", "\u01c3"
 UNITS = (
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres "
     "mg g kg lb lbs oz gram grams kilogram kilograms pound pounds ounce ounces ton tons "
@@ -37,38 +38,90 @@ def template(text: Column) -> Column:
     """The words of a text in lower case, with placeholders, one for one.
 
     A number is a word from its first digit on; a unit is a listed word after a
-    number; a name is a capitalised word that does not begin a sentence.
+    number; a name is a capitalised word that does not begin a sentence.  Digits
+    after a separator within a number have a placeholder of their own.
     """
     text = F.regexp_replace(text, r"\p{Lu}(?<=[^.!?\s]\s\p{Lu})[\p{L}\p{N}]*", NAME)
     text = F.regexp_replace(text, r"[0-9][\p{L}\p{N}]*", NUMBER)
-    text = F.regexp_replace(text, rf"{NUMBER}(\s)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"{NUMBER}$1{UNIT}")
+    text = F.regexp_replace(text, rf"{NUMBER}(?<={NUMBER}[.,'\u2019]{NUMBER})", DIGITS)
+    text = F.regexp_replace(text, rf"([{NUMBER}{DIGITS}]\s)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1{UNIT}")
     return words(F.lower(text))
 
 
-def _window_hashes(template: str) -> Column:
-    """Hashes of all windows of template words, by their place from 0; null for fewer words."""
-    places = F.when(F.size(template) >= WINDOW, F.sequence(F.lit(0), F.size(template) - WINDOW))
-    return F.transform(places, lambda at: F.xxhash64(*(F.get(template, at + n) for n in range(WINDOW))))
+def readings(template: Column, plain: Column) -> Column:
+    """The two ways to read a text: template ``words``, and the ``places`` in ``plain`` where each begins, with the end.
+
+    The first is the template word for word.  In the second every capitalised word is
+    a name, also where it begins a sentence, and a run of them is one word, as is a
+    number with its separators; so values may differ in their number of words.
+    """
+
+    def as_name(word: Column, at: Column) -> Column:
+        value = F.get(plain, at)
+        capital = (value != word) & ~word.isin(NUMBER, DIGITS, UNIT) & (F.lower(value) != value)
+        return F.when(capital, F.lit(NAME)).otherwise(word)
+
+    def joined(named: Column) -> Column:
+        def begins(at: Column) -> Column:
+            word = F.get(template, at)
+            return ~F.coalesce((word == DIGITS) | ((word == NAME) & (F.get(named, at - 1) == NAME)), F.lit(False))
+
+        def reading(places: Column) -> Column:
+            own = F.transform(F.slice(places, 1, F.size(places) - 1), lambda at: F.get(named, at))
+            return F.struct(own.alias("words"), places.alias("places"))
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(template)), begins), reading)
+
+    word_for_word = F.struct(template.alias("words"), F.sequence(F.lit(0), F.size(template)).alias("places"))
+    return F.array(word_for_word, let(F.transform(template, as_name), joined))
+
+
+def _window_hashes(words: Column, reading: Column) -> Column:
+    """Hashes of all windows of template words, by their place from 0; none for fewer words."""
+    places = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW))
+    hashes = F.transform(places, lambda at: F.xxhash64(*(F.get(words, at + n) for n in range(WINDOW)), reading))
+    return F.coalesce(hashes, F.array().cast("array<long>"))
+
+
+def _values(plain: Column, places: Column, at: Column) -> Column:
+    """What the words of the window at a place stand for."""
+
+    def value(n: Column) -> Column:
+        return F.array_join(F.slice(plain, F.get(places, n) + 1, F.get(places, n + 1) - F.get(places, n)), " ")
+
+    return F.transform(F.sequence(at, at + WINDOW - 1), value)
 
 
 def question_windows(benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """(question, n_windows, hash, item_place, slots): template windows of the distinct benchmark questions.
+    """(question, reading, n_windows, hash, item_place, slots): template windows of the distinct benchmark questions.
 
-    ``question`` is a hash of the question's text, so repeated rows count once.  ``slots`` tells for each word whether it is a placeholder and its value.
-    Windows of placeholders only say nothing about a question and are left out.
+    ``question`` is a hash of the question's text, so repeated rows count once.  ``slots``
+    tells for each word whether it is a placeholder and its value.  Windows of placeholders
+    only say nothing about a question and are left out, and so is a second reading with
+    fewer different other words than a window has.
     """
     distinct = benchmark.select(F.xxhash64(text).alias("question"), F.col(text).alias("text")).dropDuplicates(["question"])
     questions = distinct.select("question", template(F.col("text")).alias("template"), words(F.col("text")).alias("plain"))
+    read = questions.select("question", "plain", F.posexplode(readings(F.col("template"), F.col("plain"))).alias("reading", "read"))
+
+    def is_open(word: Column) -> Column:
+        return word.isin(NUMBER, NAME, UNIT, DIGITS)
+
+    fixed = F.size(F.array_distinct(F.filter("read.words", lambda word: ~is_open(word))))
+    hashes = _window_hashes(F.col("read.words"), F.col("reading"))
+    placed = read.where((F.col("reading") == 0) | (fixed >= WINDOW)).select("*", F.posexplode(hashes).alias("item_place", "hash"))
     slots = F.transform(
-        F.arrays_zip("template", "plain"),
-        lambda x: F.struct(x["template"].isin(NUMBER, NAME, UNIT).alias("open"), x["plain"].alias("value")),
+        F.arrays_zip(
+            F.slice("read.words", F.col("item_place") + 1, WINDOW).alias("word"),
+            _values(F.col("plain"), F.col("read.places"), F.col("item_place")).alias("value"),
+        ),
+        lambda x: F.struct(is_open(x["word"]).alias("open"), x["value"].alias("value")),
     )
-    windows = (
-        questions.select("question", slots.alias("slots"), F.posexplode(_window_hashes("template")).alias("item_place", "hash"))
-        .withColumn("slots", F.slice("slots", F.col("item_place") + 1, WINDOW))
-        .where(F.exists("slots", lambda x: ~x["open"]))
+    windows = placed.select("question", "reading", "item_place", "hash", slots.alias("slots")).where(
+        F.exists("slots", lambda x: ~x["open"])
     )
-    return windows.join(windows.groupBy("question").agg(F.count("*").alias("n_windows")), "question")
+    key = ["question", "reading"]
+    return windows.join(windows.groupBy(*key).agg(F.count("*").alias("n_windows")), key)
 
 
 def _bitmap(hashes: DataFrame, n: int) -> tuple[Column, int]:
@@ -87,15 +140,18 @@ def _document_windows(rows: DataFrame, bitmap: Column, n_words: int) -> DataFram
         bit = F.call_function("shiftrightunsigned", word, value.bitwiseAND(F.lit(63)).cast("int"))
         return F.when(bit.bitwiseAND(F.lit(1)) == 1, F.struct(value.alias("hash"), at.alias("place")))
 
-    found = rows.withColumn("template", template(F.col("text"))).withColumn("hashes", _window_hashes("template"))
-    windows = F.array_compact(F.transform("hashes", place_if_set))
+    def windows(both: Column) -> Column:
+        def of_reading(read: Column, reading: Column) -> Column:
+            found = F.array_compact(F.transform(_window_hashes(read["words"], reading), place_if_set))
+            return F.transform(
+                found,
+                lambda x: F.struct(x["hash"], x["place"], _values(both["plain"], read["places"], x["place"]).alias("values")),
+            )
 
-    def with_values(plain: Column) -> Column:
-        return F.transform(
-            windows, lambda x: F.struct(x["hash"], x["place"], F.slice(plain, x["place"] + 1, WINDOW).alias("values"))
-        )
+        return F.flatten(F.transform(readings(both["template"], both["plain"]), of_reading))
 
-    return found.select("doc", "text_hash", F.inline(let(words(F.col("text")), with_values)))
+    both = F.struct(template(F.col("text")).alias("template"), words(F.col("text")).alias("plain"))
+    return rows.select("doc", "text_hash", F.inline(let(both, windows)))
 
 
 def find_leaks(
@@ -110,7 +166,7 @@ def find_leaks(
     """(id_col, text_hash, item_col, coverage) for each document that contains a benchmark question.
 
     ``coverage`` is the share of the question's template windows of five words that
-    the document has, at least ``similarity``.  Windows count where, along one
+    the document has in the better of two :func:`readings`, at least ``similarity``.  Windows count where, along one
     alignment of question and document, each value of a placeholder always takes the
     same value.  Questions of fewer than five words, or of placeholders only, and
     null texts match nothing.  Rows with the same id and text are reported once, and so
@@ -124,7 +180,7 @@ def find_leaks(
     hits = _document_windows(rows, bitmap, n_words).join(questions, "hash")
     pairs = F.filter(F.arrays_zip("slots", "values"), lambda x: x["slots"]["open"])
     taken = F.transform(pairs, lambda x: F.struct(x["slots"]["value"].alias("asked"), x["values"].alias("taken")))
-    key = ["doc", "text_hash", "question", "n_windows"]
+    key = ["doc", "text_hash", "question", "reading", "n_windows"]
     aligned = (
         hits.groupBy(*key, (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(taken))).alias("taken"))
