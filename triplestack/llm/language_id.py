@@ -142,6 +142,8 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> pd.DataFrame:
         """``lang_pred``, ``score`` and ``accepted`` of each text."""
+        if not self.languages:
+            return pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "score": 0.0, "accepted": False})
         entropies, n = self.cross_entropies(texts)
         best = entropies.argmin(axis=0)
         lowest = entropies.min(axis=0)
@@ -165,6 +167,12 @@ def _count_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame({"lang": lang, "key": keys.view(np.int64), "n": counts})
 
 
+def _count(texts: DataFrame) -> pd.DataFrame:
+    """How often each language has each n-gram."""
+    counts = texts.mapInPandas(_count_batches, "lang string, key long, n long")
+    return counts.groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
+
+
 def _fit(grams: np.ndarray, counts: np.ndarray) -> list[_Level]:
     """Levels from single characters up; lower ones count the kinds of n-gram above that end in theirs."""
     levels = [_Level.of(grams, counts)]
@@ -187,28 +195,27 @@ def train(
     Spark; only the sample's distinct n-grams reach the driver.  A fifth of the
     sample is kept aside to find the highest cross-entropy that texts of a known
     language have: the rejection level lies halfway from there to that of
-    characters drawn at random.  Raises ``ValueError`` if no labelled text has letters.
+    characters drawn at random.  A language that this would leave without texts is
+    learned from all of its sample and has no part in that level.  If no labelled text
+    has letters, the model has no languages and accepts nothing.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     shares = {k: min(1.0, documents_per_language / n) for k, n in sizes.items()}
     sample = rows.sampleBy("lang", shares, seed) if shares else rows
     aside = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0
-    counts = (
-        sample.where(~aside)
-        .mapInPandas(_count_batches, "lang string, key long, n long")
-        .groupBy("lang", "key")
-        .agg(F.sum("n").alias("n"))
-        .toPandas()
-    )
+    counts = _count(sample.where(~aside))
+    unlearned = sorted(sizes.keys() - set(counts["lang"]))
+    if unlearned:
+        counts = pd.concat((counts, _count(sample.where(F.col("lang").isin(unlearned)))), ignore_index=True)
     if not len(counts):
-        raise ValueError("no labelled text has letters")
+        return LanguageModel([], [], 1)
     counts["key"] = counts["key"].to_numpy(np.int64).view(np.uint64)
     counts = counts.sort_values(["lang", "key"])
     groups = [(k, g["key"].to_numpy(), g["n"].to_numpy()) for k, g in counts.groupby("lang")]
     characters = len(np.unique(counts["key"].to_numpy() & np.uint64(0xFFFF))) + 1
     model = LanguageModel([k for k, _, _ in groups], [_fit(g, n) for _, g, n in groups], characters)
-    model.rejection = _calibrate(sample.where(aside), model)
+    model.rejection = _calibrate(sample.where(aside & ~F.col("lang").isin(unlearned)), model)
     return model
 
 
