@@ -57,3 +57,22 @@ def test_f4_unified_table(spark, scratch):
         ("csv:Stop/North Gate", "csv:North Gate", "csv:50.73", "csv:7.10"),
         ("ds:ex.org/n3", 'ds:"<b>http://x"', "", ""),
     ]
+
+
+def test_attributes_of_later_files_are_kept(spark):
+    # Made-up stop files; the first has no rows and the second has a column more.
+    files = {"a.csv": "place,lat", "b.csv": "lat,zone,place\n50.7,Z1,North Gate", "c.csv": "place\nMarket"}
+    parts = [lines_frame(spark, text, f"csv/stops/{name}") for name, text in files.items()]
+    rows, attributes = entity_rows(parts[0].unionByName(parts[1]).unionByName(parts[2]), "csv/stops/", ",")
+    assert attributes == ["place", "lat", "zone"]
+    assert sorted(tuple(r) for r in rows.select(*attributes).collect()) == [("Market", None, None), ("North Gate", "50.7", "Z1")]
+
+
+def test_every_entity_folder_gives_values(spark, scratch):
+    from triplestack import jobs
+
+    # Made-up entity files in two folders.
+    lines = lines_frame(spark, "berth\n12", "csv/ferries/a.csv").unionByName(lines_frame(spark, STOPS, "csv/stops/a.csv"))
+    lines.write.parquet(f"{scratch}/csv_lines.parquet")
+    found = {(r["entity"], r["attribute"]) for r in jobs._entity_values(spark, scratch).collect()}
+    assert found == {("csv/ferries/", "berth"), *(("csv/stops/", a) for a in ("lat", "lon", "place"))}

@@ -854,9 +854,11 @@ def _entity_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     from triplestack.plans.unify import entity_rows, separator_for
 
     lines = csv_lines(spark, tables_dir)
+    folder_of = F.regexp_extract("source_file", "^(.*/)", 1)
+    folders = csv_entity_attributes(spark, tables_dir).select(folder_of.alias("folder")).distinct().collect()
     parts = []
-    for folder in ("csv/stops/", "csv/venues/", "txt/"):
-        rows, attributes = entity_rows(lines, folder, separator_for(folder, CSV_FOLDERS))
+    for folder in sorted(r["folder"] for r in folders):
+        rows, attributes = entity_rows(lines.where(folder_of == folder), folder, separator_for(folder, CSV_FOLDERS))
         if attributes:
             parts.append(
                 rows.select(
