@@ -69,3 +69,13 @@ def test_late_file_stream_and_quarantine(spark, scratch):
     assert late == {"g/f1.nt": True, "g/f2.nt": False, "g/f3.nt": False}
     GS.start_malformed_quarantine(GS.landed_lines(spark, landing), q_out, os.path.join(scratch, "c2"), available_now=True).awaitTermination()
     assert [(r["source_file"], r["line_no"]) for r in spark.read.parquet(q_out).collect()] == [("g/f2.nt", 3)]
+
+
+def test_quarantine_keeps_old_lines_and_copies_once_whenever_they_land(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "q", "ckpt"))
+    # Made-up broken lines: a new file, a backfill of a much older one, and a late copy of the first.
+    bad = ["<http://ex.org/s1> <http://ex.org/b>"]
+    for spec in [("g/new.nt", bad, 999, 1000), ("g/old.nt", bad, 1, 2), ("g/new.nt", bad, 999, 3000)]:
+        land(spark, landing, spec)
+        GS.start_malformed_quarantine(GS.landed_lines(spark, landing), out, ckpt, available_now=True).awaitTermination()
+    assert sorted(r["source_file"] for r in spark.read.parquet(out).collect()) == ["g/new.nt", "g/old.nt"]
