@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +19,9 @@ from triplestack.llm import (
     token_store,
     topk_search,
     url_filter,
+    vector_codes,
 )
-from triplestack.session import new_work_dir
+from triplestack.session import new_work_dir, stored
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,13 +72,29 @@ def document_token_counts(spark: SparkSession, tables_dir: str, limit: int = 512
     )
 
 
+def _finite_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return _table(spark, tables_dir, "embeddings").where(finite)
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str, scale: int = 4096) -> DataFrame:
+    """A short code for every embedding, its error, and the error summed over embeddings of one label."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    vectors = _finite_vectors(spark, tables_dir).select("vec_id", "label", whole.alias("vector"))
+    codes, codebooks = vector_codes.compress_vectors(vectors, kept=("label",))
+    codes = stored(codes, "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
 def embedding_neighbours(spark: SparkSession, tables_dir: str, k: int = 20, every: int = 20) -> DataFrame:
     """The nearest other embeddings of every ``every``-th one, by inner product of their 64ths."""
-    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    vectors = _table(spark, tables_dir, "embeddings").where(finite)
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
     return topk_search.top_k(
-        vectors.select("vec_id", whole.alias("vector")), F.col("vec_id") % every == 0, k
+        _finite_vectors(spark, tables_dir).select("vec_id", whole.alias("vector")), F.col("vec_id") % every == 0, k
     )
 
 
