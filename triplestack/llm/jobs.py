@@ -15,6 +15,7 @@ from triplestack.llm import (
     secret_scan,
     sharding,
     simhash_dedup,
+    token_alignment,
     token_counts,
     token_store,
     topk_search,
@@ -168,3 +169,13 @@ def document_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual the matches are in all documents."""
+    files = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    found = token_alignment.align_tokens(_table(spark, tables_dir, "documents"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    kept = found.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), digest, "linked_a", "linked_b")
+    aligned = stored(kept, "token-alignment")
+    return token_alignment.rate_links(aligned, token_alignment.pair_counts(aligned))
