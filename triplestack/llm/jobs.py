@@ -12,6 +12,7 @@ from triplestack.llm import (
     bpe_codec,
     decontaminate,
     language_id,
+    minhash_dedup,
     secret_scan,
     sharding,
     simhash_dedup,
@@ -179,3 +180,9 @@ def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = found.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), digest, "linked_a", "linked_b")
     aligned = stored(kept, "token-alignment")
     return token_alignment.rate_links(aligned, token_alignment.pair_counts(aligned))
+
+
+def document_set_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of documents with similar sets of word pairs that every document belongs to, and which one is kept."""
+    found = minhash_dedup.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=2)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
