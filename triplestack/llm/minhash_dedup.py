@@ -5,9 +5,9 @@ signature; texts that share a band of it are candidates.  Texts with equal sets
 handled as one.
 
 A group of thousands of near copies fills whole bands, so its pairs are never listed.
-Instead every text is compared with one leader of its bands, and with other leaders
-while that joins groups.  Only pairs that still lie in different groups remain, and
-all of these are compared.  Candidates are verified by their signatures, then by
+Instead texts are compared with leaders of their bands, in turns that join them to
+groups.  When the pairs that still lie in different groups have become few, or turns
+hardly join any more, all of these are compared.  Candidates are verified by their signatures, then by
 their full sets.
 """
 
@@ -35,8 +35,12 @@ BANDS = 32
 BAND_MINIMA = 5
 #: Shingles that are hashed at once.
 PIECE = 1024
-#: Leaders are tried again while they join at least one in so many of the texts that tried.
-WORTHWHILE = 10
+#: Leaders that a text is compared with in a turn.
+LEADERS = 3
+#: All pairs between groups are compared once they are at most so many for each text in a band.
+FEW_PAIRS = 10
+#: A turn that finds less than one link in so many texts in bands is the last one.
+RARE = 1000
 
 _random = np.random.default_rng(42)
 _FACTORS = _random.integers(1, 2**63, BANDS * BAND_MINIMA, np.uint64) | np.uint64(1)
@@ -136,23 +140,30 @@ def _links(rows: DataFrame, nodes: DataFrame, n_words: int, percent: int) -> Dat
     """Links (a, b) between nodes that join all whose texts are similar, directly or by way of others."""
     texts = rows.select(F.col("row").alias("node"), "text")
     entries = nodes.select("node", F.explode("bands").alias("band"))
-    full = entries.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("greatest")).where("least < greatest")
-    entries = stored(entries.join(full, "band").select("node", "band"), "minhash-bands")
+    full = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    found = entries.join(full, "band").groupBy("node").agg(F.sum("n").alias("company"), F.collect_list("band").alias("bands"))
+    entries = stored(found.select("node", "company", F.explode("bands").alias("band")), "minhash-bands")
     links = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     for turn in count():
         groups = star_components(links)
-        grouped = entries.join(groups, "node", "left").select("node", "band", F.coalesce("component", "node").alias("component"))
-        mixed = grouped.groupBy("band").agg(
-            F.min("component").alias("least"),
-            F.max("component").alias("greatest"),
-            F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).alias("leader"),
+        grouped = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        # The text that shares most bands is likely the one that a group's copies were made from.
+        rank = F.xxhash64("node", "band", F.lit(turn)) if turn else -F.col("company")
+        parts = grouped.groupBy("band", "component").agg(F.count("*").alias("n"), F.min(F.struct(rank, "node")).alias("first"))
+        mixed = parts.groupBy("band").agg(
+            F.min(F.struct("first", "component")).alias("leader"),
+            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"),
         )
-        open_ = stored(grouped.join(mixed.where("least < greatest").select("band", "leader"), "band"), "minhash-open")
-        other = F.col("leader.component") != F.col("component")
-        tried = stored(open_.where(other).groupBy(F.col("node").alias("a")).agg(F.min("leader.node").alias("b")), "minhash-tried")
+        mixed = stored(mixed.where("pairs > 0"), "minhash-mixed")
+        open_ = stored(grouped.join(mixed.select("band", "leader"), "band"), "minhash-open")
+        if (mixed.agg(F.sum("pairs")).first()[0] or 0) <= FEW_PAIRS * open_.count():
+            break
+        other = F.when(F.col("leader.component") != F.col("component"), F.col("leader.first.node"))
+        some = F.slice(F.array_sort(F.collect_set(other)), 1, LEADERS)
+        tried = open_.groupBy(F.col("node").alias("a")).agg(some.alias("b")).select("a", F.explode("b").alias("b"))
         new = stored(_confirmed(tried, nodes, texts, n_words, percent), "minhash-links")
         links = links.unionByName(new)
-        if new.count() * WORTHWHILE <= tried.count():
+        if new.count() * RARE < open_.count():
             break
     left, right = (open_.select("band", F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in ("a", "b"))
     rest = left.join(right, "band").where("group_a < group_b").select("a", "b").distinct()
