@@ -27,7 +27,9 @@ from triplestack.llm.batches import text_lists
 from triplestack.llm.pretokens import WORDS, byte_characters
 
 #: Characters whose tokens are aligned at once; a longer text makes a list of its own.
-LIST_CHARS = 1_000_000
+LIST_CHARS = 300_000
+#: Aligned texts whose links are looked up at once.
+LIST_TEXTS = 500
 #: Gives the ids of each text, as a list array.
 Encoder = Callable[[list[str]], pa.ListArray]
 
@@ -205,6 +207,10 @@ def align_tokens(
     return rows.mapInArrow(align, schema).withColumnRenamed("id", id_col)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, LIST_TEXTS) for batch in batches for at in range(0, len(batch), LIST_TEXTS))
+
+
 def _pairs(batch: pa.RecordBatch) -> np.ndarray:
     """The two ids of each link as one number."""
     a, b = (batch.column(name).flatten().to_numpy().astype(np.int64) for name in ("linked_a", "linked_b"))
@@ -219,7 +225,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             pairs, n = np.unique(_pairs(batch), return_counts=True)
             yield pa.record_batch({"a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "n": n})
 
@@ -239,7 +245,7 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     kept = [field for field in aligned.schema if field.name not in ("linked_a", "linked_b")]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             at = np.searchsorted(pairs, _pairs(batch))
             ends = np.cumsum([0, *pc.list_value_length(batch.column("linked_a")).to_numpy()])
             sums = {name: np.cumsum([0, *x[at]], dtype=np.int64)[ends] for name, x in (("n_best", best), ("count_sum", n))}
