@@ -16,6 +16,8 @@ WORDS = regex.compile(
 )
 #: Results that a worker keeps; when there are more, only those of the texts at hand stay.
 KEPT_PIECES = 200_000
+#: Encodings of pieces that a worker keeps before it starts anew.
+KEPT_ENCODINGS = 600_000
 #: Words whose tokens a worker keeps, the last used ones.
 KEPT_WORDS = 100_000
 _WHITE_RUN = re.compile(r"\s\s")
@@ -65,3 +67,22 @@ class PieceResults:
         self._later.update(zip(ordered, self._compute([" " + piece for piece in ordered]), strict=True))
         result = self._later.__getitem__
         return [[first, *map(result, own[1:])] for first, own in zip(firsts, pieces, strict=True)]
+
+
+class EncodedPieces(dict):
+    """Encodings of pieces that follow a space, each made when it first occurs."""
+
+    def __init__(self, encode: Callable[[str], bytes], kept: int = KEPT_ENCODINGS):
+        super().__init__()
+        self._encode, self._kept = encode, kept
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self[piece] = self._encode(f" {piece}")
+        return found
+
+    def encode(self, text: str) -> bytes:
+        """The encoding of a whole text."""
+        first, *later = cut(text)
+        if len(self) > self._kept:
+            self.clear()
+        return b"".join([self._encode(first), *map(self.__getitem__, later)])

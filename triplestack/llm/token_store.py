@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,16 +18,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplestack.llm.batches import text_lists
-from triplestack.llm.pretokens import KEPT_WORDS, PieceResults, byte_characters, words
+from triplestack.llm.pretokens import KEPT_WORDS, EncodedPieces, byte_characters, words
 
 END_ID = 0
 STRIPE_BYTES = 16 << 20
 ROW_GROUP = 10_000
 #: By tokenizer file: what a worker has encoded, kept from task to task.
-_encoders: dict[str, PieceResults] = {}
+_encoders: dict[str, Callable[[str], bytes]] = {}
 
 
-def _encoder(tokenizer_file: str) -> PieceResults:
+def _encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     if tokenizer_file not in _encoders:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         from tokenizers import Tokenizer
@@ -43,20 +43,20 @@ def _encoder(tokenizer_file: str) -> PieceResults:
             shown = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(characters)
             return array("I", [token.id for token in tokenize(shown)]).tobytes()
 
-        def encode(pieces: Iterable[str]) -> Iterator[bytes]:
-            for piece in pieces:
-                if any(token in piece for token in special):
-                    yield array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-                else:
-                    yield b"".join(map(encode_word, words(piece)))
+        pieces = EncodedPieces(lambda piece: b"".join(map(encode_word, words(piece))))
 
-        _encoders[tokenizer_file] = PieceResults(encode)
+        def encode(text: str) -> bytes:
+            if any(token in text for token in special):
+                return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            return pieces.encode(text)
+
+        _encoders[tokenizer_file] = encode
     return _encoders[tokenizer_file]
 
 
-def encode_texts(texts: list[str], tokenizer_file: str) -> list[np.ndarray]:
-    """Token ids of whole texts by the tokenizers library, without added special tokens."""
-    return [np.frombuffer(b"".join(found), np.uint32) for found in _encoder(tokenizer_file).of(texts)]
+def encode_texts(texts: list[str], tokenizer_file: str) -> list[bytes]:
+    """Token ids of whole texts by the tokenizers library, without added special tokens, as 32-bit integers."""
+    return list(map(_encoder(tokenizer_file), texts))
 
 
 def write_token_ids(
@@ -75,9 +75,9 @@ def write_token_ids(
             at = 0
             for texts in text_lists(batch.column("text").to_pandas()):
                 found = encode_texts(texts, tokenizer_file)
-                end = np.array([end_id], np.uint32)
-                flat = np.concatenate([part for ids in found for part in (ids, end)]).view(np.int32)
-                offsets = np.cumsum([0, *(len(ids) + 1 for ids in found)], dtype=np.int32)
+                end = array("I", [end_id]).tobytes()
+                flat = np.frombuffer(end.join([*found, b""]), np.int32)
+                offsets = np.cumsum([0, *(len(ids) // 4 + 1 for ids in found)], dtype=np.int32)
                 rows = batch.slice(at, len(texts))
                 yield pa.record_batch(
                     {
