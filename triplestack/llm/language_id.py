@@ -250,7 +250,8 @@ def language_of(text: Column, model: LanguageModel) -> Column:
             found = [shared.value.predict(batch) for batch in text_lists(texts)]
             yield pd.concat(found, ignore_index=True) if found else shared.value.predict([])
 
-    return identify(text)
+    # As if not deterministic: else Spark runs it again for a filter on one of its fields.
+    return identify.asNondeterministic()(text)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
