@@ -11,6 +11,7 @@ import base64
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from triplestack.llm.batches import text_lists
 from triplestack.llm.expressions import literal
 from triplestack.llm.pretokens import KEPT_WORDS, PieceResults, words
 
+#: Bytes from which on a word's pairs are kept in a queue.
+LONG_WORD = 500
 #: By vocabulary file: what a worker has encoded, kept from task to task.
 _encoders: dict[str, PieceResults] = {}
 
@@ -36,6 +39,8 @@ def fold_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one word: its bytes, with the lowest-ranked neighbours joined until no pair has a rank."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) > LONG_WORD:
+        return fold_long_word(word, ranks)
     never = len(ranks)
     rank = ranks.get
     pieces = [word[i : i + 1] for i in range(len(word))]
@@ -52,6 +57,32 @@ def fold_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece] for piece in pieces]
 
 
+def fold_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """:func:`fold_word` with a queue of the pairs, whose time grows little more than the word's length."""
+    n = len(word)
+    # By the first byte of a piece: where the next one starts (0 once it is part of another) and the one before.
+    after, before = list(range(1, n + 1)), list(range(-1, n))
+    queue: list[tuple[int, int, int]] = []
+
+    def offer(at: int) -> None:
+        if at >= 0 and after[at] < n:
+            end = after[after[at]]
+            if (rank := ranks.get(word[at:end])) is not None:
+                heappush(queue, (rank, at, end))
+
+    for at in range(n):
+        offer(at)
+    while queue:
+        _, at, end = heappop(queue)
+        middle = after[at]
+        if at < middle < end and after[middle] == end:  # else one of the two has been joined to another
+            after[at], after[middle], before[end] = end, 0, at
+            offer(at)
+            offer(before[at])
+    starts = [at for at in range(n) if after[at]]
+    return [ranks[word[at : after[at]]] for at in starts]
+
+
 def _encoder(path: str) -> PieceResults:
     if path not in _encoders:
         ranks = read_ranks(path)
