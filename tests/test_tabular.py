@@ -93,7 +93,7 @@ def test_json_schema_and_conversion(spark, scratch):
         ]
     )
     df = lines_frame(spark, text, "json/a.json")
-    report = {r["field"]: r["type"] for r in J.json_schema_report(spark, df, os.path.join(scratch, "s")).collect()}
+    report = {r["field"]: r["type"] for r in J.json_schema_report(df).collect()}
     assert report == {
         "b": "boolean",
         "id": "decimal(20,0)",
@@ -162,3 +162,78 @@ def test_a_file_with_only_a_header_gives_an_empty_dataset(spark, scratch):
     assert [tuple(r) for r in out] == [("txt/none.txt", "none-parquet", 0)]
     back = spark.read.parquet(os.path.join(scratch, "none-parquet"))
     assert (back.columns, back.count()) == (["lat", "lon"], 0)
+
+
+def test_files_with_any_keys_are_converted_each_by_its_own_type(spark, scratch):
+    # Made-up records: keys that differ in case, keys that need quotes, whole fractions, wide integers and mixtures.
+    texts = {
+        "json/keys.json": '{"A":1,"a":"x","e":{}}\n{"a b":[{"c:d":2.0}],"n":null,"n":1,"m":[]}',
+        "json/numbers.json": '{"f":2.0,"w":123456789012345678901234567890,"i":1,"s":"2.5"}\n{"i":1e3,"s":4,"w":7}',
+        "json/blank.json": "  \n",
+        "json/bad.json": '{"a":1}, {"a":2}\n{"a":1}{"a":2}\n[{"a":1}]\n{"a":.5}',
+        "json/none.json": "{}",
+        "other/keys.json": '{"f":3.0,"w":99999999999999999999,"i":1.5,"s":true}\n{"s":"b"}',
+    }
+    df = None
+    for name, text in texts.items():
+        own = lines_frame(spark, text, name)
+        df = own if df is None else df.unionByName(own)
+    report = {(r["source_file"], r["field"]): r["type"] for r in J.json_schema_report(df).collect()}
+    numbers = {"f": "double", "w": "decimal(20,0)", "i": "double", "s": "string"}
+    assert report == {
+        ("json/keys.json", "A"): "bigint",
+        ("json/keys.json", "a"): "string",
+        ("json/keys.json", "e"): "struct<>",
+        ("json/keys.json", "a b"): "array<struct<`c:d`:double>>",
+        ("json/keys.json", "n"): "bigint",
+        ("json/keys.json", "m"): "array<string>",
+        **{("json/numbers.json", k): v for k, v in numbers.items()},
+        **{("other/keys.json", k): v for k, v in numbers.items()},
+    }
+    out = {r["source_file"]: (r["target"], r["n_rows"], r["n_bad"]) for r in J.json_to_parquet(spark, df, scratch).collect()}
+    assert {k: v[1:] for k, v in out.items()} == {
+        "json/keys.json": (2, 0), "json/numbers.json": (2, 0), "json/blank.json": (0, 0),
+        "json/bad.json": (0, 4), "json/none.json": (1, 0), "other/keys.json": (2, 0),
+    }
+    own = spark.newSession()
+    own.conf.set("spark.sql.caseSensitive", "true")
+    back = own.read.parquet(os.path.join(scratch, out["json/keys.json"][0]))
+    assert sorted(back.columns) == ["A", "a", "a b", "e", "m", "n"]
+    assert {(r["A"], r["a"], r["e"], r["n"]) for r in back.collect()} == {(1, "x", "{}", None), (None, None, None, 1)}
+    assert own.read.parquet(os.path.join(scratch, out["other/keys.json"][0])).where("f = 3 AND s = 'true'").count() == 1
+
+
+def test_files_with_one_header_share_a_job_and_case_counts(spark, scratch):
+    texts = {f"txt/f{n}.txt": f"Place;place;Place\n{n};b;c" for n in range(12)} | {"txt/g.txt": "lat\n5"}
+    df = None
+    for name, text in texts.items():
+        own = lines_frame(spark, text, name)
+        df = own if df is None else df.unionByName(own)
+    out = TB.csv_to_parquet(spark, df, "txt/", scratch).collect()
+    assert len(out) == 13
+    own = spark.newSession()
+    own.conf.set("spark.sql.caseSensitive", "true")
+    for n in (0, 11):
+        back = own.read.parquet(os.path.join(scratch, f"f{n}-parquet"))
+        assert (back.columns, [tuple(r) for r in back.collect()]) == (["Place", "place"], [(str(n), "b")])
+
+
+def test_text_files_are_numbered_alike_in_any_number_of_blocks(spark, scratch):
+    from triplestack.sources.lines import read_text_files
+
+    lines = ["é日😀" * 40, "", "  x\r", "\t", "", "ü" * 3000, "end", ""]
+    files = {"a.nt": lines * 30, "b.nt": ["only"], "c.nt": lines[:4]}
+    for name, own in files.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as out:
+            out.write("\n".join(own) + "\n")
+    want = {(name, n, line) for name, own in files.items() for n, line in enumerate(own, 1)}
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        for size in ("64m", "5001b", "997b"):
+            spark.conf.set(setting, size)
+            found = read_text_files(spark, scratch).collect()
+            assert len(found) == len(want)
+            assert {(r["source_file"].rsplit("/", 1)[-1], r["line_no"], r["line"]) for r in found} == want
+    finally:
+        spark.conf.set(setting, before)

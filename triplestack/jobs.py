@@ -535,7 +535,7 @@ def json_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each JSON-lines file's top-level fields and their covering types."""
     from triplestack.sources.jsonl import json_schema_report as report
 
-    return report(spark, table(spark, tables_dir, "json_lines"), new_work_dir(spark, "json-schemas"))
+    return report(table(spark, tables_dir, "json_lines"))
 
 
 def json_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,6 +45,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder within its file system; the target must not exist."""
+    fs, hpath = _fs(spark, source)
+    if not fs.rename(hpath, _fs(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

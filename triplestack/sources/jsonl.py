@@ -1,132 +1,159 @@
 """JSON-lines files: strict record validation, per-file schemas and conversion to Parquet.
 
-Spark's JSON readers are lenient (they accept trailing text after an object,
-``NaN`` and single quotes), so record validity is decided by a small
-Arrow-batched pandas UDF running Python's strict ``json`` parser.  Schema
-inference and conversion use Spark's own JSON reader, one file at a time, on
-the valid lines staged as text.
+Records are parsed by Spark, and the types of all files come from one aggregation that
+merges the types of their records.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as TY
 
+from triplestack.sources.datasets import target_names, write_datasets
 from triplestack.sources.lines import distinct_lines
 
+BLANK = r"^[ \t\r\n]*\z"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-def json_object_check():
-    """A pandas UDF: True when a line is exactly one JSON object (RFC 8259), white space around it allowed.
 
-    Built by a factory so the function ships to the Python workers by value
-    and needs nothing but the standard library there.
-    """
-    import json as _json
+@contextmanager
+def _repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """Accept objects that repeat a key, of which the last counts, in columns made within the block."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
-    def reject(token: str):
-        raise ValueError(f"non-standard JSON constant {token}")
 
-    def check(text: str) -> bool:
-        try:
-            return isinstance(_json.loads(text, parse_constant=reject), dict)
-        except (ValueError, RecursionError):
-            return False
+def _fractions_as_doubles(line: Column) -> Column:
+    """JSON text with an exponent after every fraction, so that 2.0 is not taken for a whole number."""
+    parts = F.regexp_extract_all(line, F.lit(_STRING + '|[^"]++|"'), F.lit(0))
+    marked = F.transform(
+        parts, lambda x: F.when(x.startswith('"'), x).otherwise(F.regexp_replace(x, r"(\.[0-9]++)(?![eE])", "$1e0"))
+    )
+    return F.array_join(marked, "")
+
 
-    def check_all(lines: pd.Series) -> pd.Series:
-        return lines.map(check)
+def _parsed(text: Column) -> Column:
+    """The value of JSON text that is one object with only white space around it, else null.
 
-    return F.pandas_udf(check_all, "boolean")
+    Spark's parser ignores what follows a value.  So the text is put in an array before
+    a mark that depends on it: only if one value fills the text, the mark comes second.
+    """
+    mark = F.xxhash64(text)
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    value = F.try_variant_get(array, "$[0]", "variant")
+    is_object = F.schema_of_variant(value).startswith("OBJECT<")
+    return F.when((F.try_variant_get(array, "$[1]", "long") == mark) & is_object, value)
 
 
 def classify_json_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines without blank ones, with ``ok``: whether the line is one JSON object."""
-    kept = distinct_lines(lines).where(~F.col("line").rlike(r"^[ \t\r\n]*$"))
-    return kept.withColumn("ok", json_object_check()(F.col("line")))
+    """Distinct lines with ``kind``: ``record`` (one JSON object by RFC 8259), ``blank`` or ``bad``."""
+    with _repeated_keys(lines.sparkSession):
+        is_record = _parsed(F.col("line")).isNotNull()
+        kind = F.when(F.col("line").rlike(BLANK), "blank").when(is_record, "record").otherwise("bad")
+        return distinct_lines(lines).withColumn("kind", kind)
 
 
 def json_bad_records(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not one well-formed JSON object, with their length."""
     return (
         classify_json_lines(lines)
-        .where(~F.col("ok"))
+        .where(F.col("kind") == "bad")
         .select("source_file", "line_no", F.length("line").cast("int").alias("length"))
     )
 
 
-def normalise_type(dt: TY.DataType) -> TY.DataType:
-    """Integers wider than 64 bits as ``decimal(20,0)``, recursively."""
-    if isinstance(dt, TY.DecimalType) and dt.scale == 0 and dt.precision <= 20:
-        return TY.DecimalType(20, 0)
-    if isinstance(dt, TY.StructType):
-        return TY.StructType([TY.StructField(f.name, normalise_type(f.dataType), True) for f in dt.fields])
-    if isinstance(dt, TY.ArrayType):
-        return TY.ArrayType(normalise_type(dt.elementType), True)
-    if isinstance(dt, TY.NullType):
-        return TY.StringType()
-    return dt
+def _stored_type(kind: TY.DataType) -> TY.DataType:
+    """The type for values of a merged type: mixtures and nulls are strings, wide integers ``decimal(20,0)``."""
+    if isinstance(kind, TY.StructType):
+        return TY.StructType([TY.StructField(f.name, _stored_type(f.dataType)) for f in kind.fields])
+    if isinstance(kind, TY.ArrayType):
+        return TY.ArrayType(_stored_type(kind.elementType))
+    if isinstance(kind, TY.DecimalType):
+        return TY.DoubleType() if kind.scale else TY.DecimalType(20, 0)
+    return TY.StringType() if isinstance(kind, TY.NullType | TY.VariantType) else kind
 
 
-def stage_valid_lines(lines: DataFrame, stage: str) -> list:
-    """Write each file's valid records as text under ``stage/file_key=...``.
+def _read_type(text: str) -> TY.StructType:
+    """The type that Spark describes as ``OBJECT<...>``."""
+    return _stored_type(TY.DataType.fromDDL(re.sub(r"(`(?:[^`]|``)*`)|OBJECT<", lambda m: m[1] or "STRUCT<", text)))
 
-    Returns one row per file: ``source_file, file_key, n_rows, n_bad`` (one
-    small row per file reaches the driver).
-    """
-    classified = classify_json_lines(lines).withColumn(
-        "file_key", F.substring(F.sha2(F.col("source_file"), 256), 1, 16)
-    ).cache()
-    try:
-        classified.where(F.col("ok")).select("file_key", F.col("line").alias("value")).write.mode(
-            "overwrite"
-        ).partitionBy("file_key").text(stage)
+
+def _written_type(kind: TY.DataType) -> str:
+    """A type in DDL, names quoted where they must be."""
+    if isinstance(kind, TY.StructType):
+        names = (f.name if re.fullmatch(r"\w+", f.name, re.ASCII) else "`" + f.name.replace("`", "``") + "`" for f in kind.fields)
+        return "struct<" + ",".join(f"{n}:{_written_type(f.dataType)}" for n, f in zip(names, kind.fields, strict=True)) + ">"
+    return f"array<{_written_type(kind.elementType)}>" if isinstance(kind, TY.ArrayType) else kind.simpleString()
+
+
+def _file_types(lines: DataFrame) -> DataFrame:
+    """(source_file, n_rows, n_bad, type): each file's records, bad lines and the merged type of its records."""
+    with _repeated_keys(lines.sparkSession):
+        value = _parsed(_fractions_as_doubles(F.col("line")))
         return (
-            classified.groupBy("source_file", "file_key")
+            classify_json_lines(lines)
+            .groupBy("source_file")
             .agg(
-                F.count(F.when(F.col("ok"), F.lit(1))).alias("n_rows"),
-                F.count(F.when(~F.col("ok"), F.lit(1))).alias("n_bad"),
+                F.count_if(F.col("kind") == "record").alias("n_rows"),
+                F.count_if(F.col("kind") == "bad").alias("n_bad"),
+                F.schema_of_variant_agg(F.when(F.col("kind") == "record", value)).alias("type"),
             )
-            .collect()
         )
-    finally:
-        classified.unpersist()
-
 
-def file_schema(spark: SparkSession, stage: str, file_key: str) -> TY.StructType:
-    """Schema Spark infers from one staged file alone, with wide integers normalised."""
-    inferred = spark.read.option("samplingRatio", 1.0).json(f"{stage}/file_key={file_key}").schema
-    return normalise_type(inferred)
 
+def json_schema_report(lines: DataFrame) -> DataFrame:
+    """Each file's top-level fields and the type that covers all their values, in DDL.
 
-def json_schema_report(spark: SparkSession, lines: DataFrame, stage: str) -> DataFrame:
-    """Each file's top-level fields and the Spark type covering all their values."""
-    files = stage_valid_lines(lines, stage)
-    rows = []
-    for f in files:
-        if f["n_rows"] == 0:
-            continue
-        for field in file_schema(spark, stage, f["file_key"]).fields:
-            rows.append((f["source_file"], field.name, field.dataType.simpleString()))
-    return spark.createDataFrame(rows, "source_file string, field string, type string")
+    One small row for each distinct type reaches the driver.
+    """
+    spark = lines.sparkSession
+    types = _file_types(lines).where("n_rows > 0").select("source_file", "type").checkpoint()
+    rows = [
+        (r["type"], field.name, _written_type(field.dataType))
+        for r in types.select("type").distinct().collect()
+        for field in _read_type(r["type"]).fields
+    ]
+    fields = spark.createDataFrame(rows, "merged string, field string, type string")
+    return types.withColumnRenamed("type", "merged").join(fields, "merged").select("source_file", "field", "type")
 
 
 def json_to_parquet(spark: SparkSession, lines: DataFrame, dst: str) -> DataFrame:
     """Convert each JSON-lines file alone: ``x.json`` becomes ``dst/x.parquet``.
 
-    Bad lines are counted and left out; missing keys become nulls.  Returns
-    ``(source_file, target, n_rows, n_bad)``.
+    Bad lines are counted and left out, blank ones skipped; missing keys become nulls.
+    Parquet cannot hold a struct without fields, so a key whose values are all ``{}`` is
+    stored as text.  A file without any key gets a row in the result but no dataset.
+    Files of one type are written by one job.  Returns ``(source_file, target, n_rows,
+    n_bad)``; one row for each file reaches the driver.
     """
-    stage = f"{dst}/_valid_lines"
-    files = stage_valid_lines(lines, stage)
-    out = []
-    for f in sorted(files, key=lambda r: r["source_file"]):
-        name = f["source_file"].rsplit("/", 1)[-1]
-        target = (name[:-5] if name.endswith(".json") else name) + ".parquet"
-        if f["n_rows"] > 0:
-            schema = file_schema(spark, stage, f["file_key"])
-            spark.read.schema(schema).json(f"{stage}/file_key={f['file_key']}").write.mode("overwrite").parquet(
-                f"{dst}/{target}"
-            )
-        out.append((f["source_file"], target, int(f["n_rows"]), int(f["n_bad"])))
-    return spark.createDataFrame(out, "source_file string, target string, n_rows bigint, n_bad bigint")
+    found = sorted(_file_types(lines).collect(), key=lambda r: r["source_file"])
+    targets = target_names([r["source_file"] for r in found], ".json", ".parquet")
+    kinds = {text: n for n, text in enumerate(sorted({r["type"] for r in found if r["n_rows"]}))}
+    columns = []
+    for text in kinds:
+        schema = _without_empty(_read_type(text))
+        value = F.from_json("line", schema)
+        columns.append([value.getField(f.name).alias(f.name) for f in schema.fields] if isinstance(schema, TY.StructType) else [])
+    files = [(r["source_file"], target, kinds[r["type"]]) for r, target in zip(found, targets, strict=True) if r["n_rows"]]
+    records = classify_json_lines(lines).where(F.col("kind") == "record").select("source_file", "line_no", "line")
+    write_datasets(records, files, columns, dst)
+    rows = [(r["source_file"], target, r["n_rows"], r["n_bad"]) for r, target in zip(found, targets, strict=True)]
+    return spark.createDataFrame(rows, "source_file string, target string, n_rows bigint, n_bad bigint")
+
+
+def _without_empty(kind: TY.DataType) -> TY.DataType:
+    """A type with strings in place of structs that have no fields."""
+    if isinstance(kind, TY.StructType):
+        fields = [TY.StructField(f.name, _without_empty(f.dataType)) for f in kind.fields]
+        return TY.StructType(fields) if fields else TY.StringType()
+    return TY.ArrayType(_without_empty(kind.elementType)) if isinstance(kind, TY.ArrayType) else kind

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from triplestack.session import stored
+
 LINE_KEY = ["source_file", "line_no"]
 
 
@@ -18,22 +20,37 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+#: Blocks of files whose offsets are broadcast; each takes about 200 bytes.
+BROADCAST_BLOCKS = 100_000
+
+
+def read_text_files(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read text files into a line table ``(source_file, line_no, line)``.
 
-    Each file is read whole and split at ``\\n`` (a trailing ``\\r`` is
-    removed), so line numbers are exact.  A single file must fit in one task;
-    land large dumps as many files.
+    Spark reads large files in blocks, many at once (``spark.sql.files.maxPartitionBytes``),
+    and gives a line to the block where it starts.  A first pass counts the lines of
+    every block; their running totals within a file make the line numbers exact,
+    whatever the blocks.  Only ``\\n`` ends a line: carriage returns and blanks stay.  A
+    byte-order mark at the start of a file is left out.  Columns that partitioned
+    folders give are kept; ``options`` are those of Spark's text reader.
     """
-    whole = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value")
+    text = spark.read.options(lineSep="\n", **options).text(path)
+    block = ["source_file", "_start"]
+    placed = text.withColumns(
+        {
+            "source_file": F.col("_metadata.file_path"),
+            "_start": F.col("_metadata.file_block_start"),
+            "_row": F.monotonically_increasing_id(),  # consecutive within a block
+        }
     )
-    return whole.select(
-        "source_file", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line")
-    ).select(
-        "source_file",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
+    counts = stored(placed.groupBy(block).agg(F.min("_row").alias("_first"), F.count("*").alias("_n")), "file-blocks")
+    before = Window.partitionBy("source_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*block, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    if counts.count() <= BROADCAST_BLOCKS:
+        offsets = F.broadcast(offsets)
+    others = [c for c in text.columns if c != "value"]
+    return placed.join(offsets, block).select(
+        "source_file", (F.col("_row") + F.col("_shift")).alias("line_no"), F.col("value").alias("line"), *others
     )
 
 

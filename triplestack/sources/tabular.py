@@ -16,6 +16,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplestack.session import stored
+from triplestack.sources.datasets import target_names, write_datasets
 from triplestack.sources.lines import distinct_lines, in_folder, running_max, running_total
 
 BOM = "﻿"
@@ -171,30 +173,23 @@ def csv_to_parquet(
 ) -> DataFrame:
     """Convert each headed file under ``folder`` into its own Parquet dataset.
 
-    ``x.txt`` becomes ``dst/x-parquet`` with the file's own header as its
-    string schema.  Records are assembled once and staged in ``dst/_records``;
-    each file is then one partition-pruned read and write.  Returns
-    ``(source_file, target, n_rows)``; a file with only a header gives an empty dataset.
+    ``x.txt`` becomes ``dst/x-parquet`` with the file's own header as its string
+    columns; of columns with one name the first counts.  Files with the same header are
+    written by one job.  Returns ``(source_file, target, n_rows)``; a file with only a
+    header gives an empty dataset.  One row for each file reaches the driver.
     """
-    rows = with_headers(csv_records(in_folder(lines, folder), sep), keep_header=True).withColumn(
-        "file_key", F.substring(F.sha2(F.col("source_file"), 256), 1, 16)
+    rows = stored(with_headers(csv_records(in_folder(lines, folder), sep), keep_header=True), "csv-records")
+    files = rows.groupBy("source_file").agg(F.first("header").alias("header"), F.count_if(F.col("line_no") > 1).alias("n_rows"))
+    found = sorted(files.collect(), key=lambda r: r["source_file"])
+    targets = target_names([r["source_file"] for r in found], suffix, "-parquet")
+    headers = {header: n for n, header in enumerate(sorted({tuple(r["header"]) for r in found}))}
+    write_datasets(
+        rows.where(F.col("line_no") > 1),
+        [(r["source_file"], target, headers[tuple(r["header"])]) for r, target in zip(found, targets, strict=True)],
+        [[field_named(name).alias(name) for name in dict.fromkeys(header)] for header in headers],
+        dst,
     )
-    stage = f"{dst}/_records"
-    rows.write.mode("overwrite").partitionBy("file_key").parquet(stage)
-    staged = spark.read.parquet(stage)
-    files = staged.groupBy("source_file", "file_key").agg(
-        F.first("header").alias("header"), F.count_if(F.col("line_no") > 1).alias("n_rows")
-    ).collect()
-    out = []
-    for f in sorted(files, key=lambda r: r["source_file"]):
-        name = f["source_file"].rsplit("/", 1)[-1]
-        target = (name[: -len(suffix)] if name.endswith(suffix) else name) + "-parquet"
-        header = [h for h in f["header"]]
-        cols = [field_named(h).alias(h) for h in dict.fromkeys(header)]
-        staged.where((F.col("file_key") == f["file_key"]) & (F.col("line_no") > 1)).select(*cols).write.mode("overwrite").parquet(
-            f"{dst}/{target}"
-        )
-        out.append((f["source_file"], target, int(f["n_rows"])))
+    out = [(r["source_file"], target, r["n_rows"]) for r, target in zip(found, targets, strict=True)]
     return spark.createDataFrame(out, "source_file string, target string, n_rows bigint")
 
 
