@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,17 +48,17 @@ def with_table_names(classes: DataFrame, class_col: str = "class") -> DataFrame:
     )
 
 
-def with_column_names(vocabulary: DataFrame) -> DataFrame:
+def with_column_names(vocabulary: DataFrame, reserved: Sequence[str] = ("id",)) -> DataFrame:
     """Add ``column_name`` and ``position`` to (class, property) rows.
 
     The column is the cleaned property.  It gets ``_`` plus :func:`hash8` of the
-    property when it equals ``id`` ignoring case, or equals another property of
+    property when it equals one of ``reserved`` ignoring case, or equals another property of
     the same class ignoring case (then all of them do).  ``id`` is position 1;
     property columns follow in ascending code-point order of the name.
     """
     same_lower = Window.partitionBy("class", F.lower(F.col("property")))
     in_class = Window.partitionBy("class").orderBy("column_name")
-    needs_suffix = (F.lower(F.col("property")) == F.lit("id")) | (
+    needs_suffix = F.lower(F.col("property")).isin([name.lower() for name in reserved]) | (
         F.count(F.lit(1)).over(same_lower) > 1
     )
     return vocabulary.withColumn(

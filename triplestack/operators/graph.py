@@ -116,17 +116,6 @@ def last_statements(facts: DataFrame, with_types: bool = False, with_counts: boo
     return out
 
 
-def merge_last_statements(states: DataFrame) -> DataFrame:
-    """Combine several :func:`last_statements` results (``seq`` decides, never arrival).
-
-    Idempotent: merging the same statements again changes nothing.
-    """
-    return states.groupBy("subject", "property").agg(
-        F.max_by(F.col("object"), F.col("seq")).alias("object"),
-        F.max(F.col("seq")).alias("seq"),
-    )
-
-
 def entities(last: DataFrame, on_untyped: str = "keep", keep_seq: bool = False) -> DataFrame:
     """One row per subject: ``subject, class, class_seq, props, n_props``.
 
@@ -155,18 +144,19 @@ def entities(last: DataFrame, on_untyped: str = "keep", keep_seq: bool = False)
     )
     if has_types:
         out = out.withColumn("types", F.coalesce(F.col("_types"), F.array().cast("array<string>")))
+    return with_untyped_rule(out, F.col("_class").isNotNull(), on_untyped).drop("_class", "_types")
+
+
+def with_untyped_rule(ents: DataFrame, typed: Column, on_untyped: str) -> DataFrame:
+    """Keep, leave out (``"drop"``) or refuse (``"error"``) the subjects that are not ``typed``."""
+    if on_untyped == "keep":
+        return ents
     if on_untyped == "drop":
-        out = out.where(F.col("_class").isNotNull())
-    elif on_untyped == "error":
-        out = out.where(
-            F.when(
-                F.col("_class").isNull(),
-                F.raise_error(F.concat(F.lit("subject without a type: "), F.col("subject"))).cast("boolean"),
-            ).otherwise(F.lit(True))
-        )
-    elif on_untyped != "keep":
+        return ents.where(typed)
+    if on_untyped != "error":
         raise ValueError("on_untyped must be 'keep', 'drop' or 'error'")
-    return out.drop("_class", "_types")
+    failure = F.raise_error(F.concat(F.lit("subject without a type: "), F.col("subject")))
+    return ents.where(F.when(~typed, failure.cast("boolean")).otherwise(F.lit(True)))
 
 
 def subject_class(facts: DataFrame) -> DataFrame:
@@ -227,22 +217,26 @@ def class_table(
     columns: list[tuple[str, str]],
     dataset: str | None = "ds",
     missing: str | None = "",
+    other_types: str | None = None,
 ) -> DataFrame:
     """Pivot a class's subjects into the wide table: ``id`` then one column per property.
 
     ``columns`` lists ``(property, column_name)`` in table order.  Cells bind
     by name: each is the property's last value with the dataset prefix, or
     ``missing`` when the subject lacks it.  A single projection; no shuffle.
-    ``props`` may map to plain objects or to ``struct(object, seq)``.
+    ``props`` may map to plain objects or to ``struct(object, seq)``.  ``other_types``
+    names a last column with the subject's types besides its class, sorted.
     """
     nested = isinstance(ents.schema["props"].dataType.valueType, StructType)
     cells = [F.col("props").getItem(p) for p, _ in columns]
     if nested:
         cells = [c.getField("object") for c in cells]
+    others = F.array_sort(F.filter(F.map_keys("types"), lambda x: x != F.col("class"))) if other_types else None
     fill = (lambda c: c) if missing is None else (lambda c: F.coalesce(c, F.lit(missing)))
     return ents.select(
         provenance(F.col("subject"), dataset).alias("id"),
         *[fill(provenance(c, dataset)).alias(name) for c, (_, name) in zip(cells, columns)],
+        *([F.transform(others, lambda x: provenance(x, dataset)).alias(other_types)] if other_types else []),
     )
 
 

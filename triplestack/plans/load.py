@@ -2,13 +2,13 @@
 
 Layout under ``root``::
 
-    root/versions/                 one row per complete version: its class list,
+    root/catalog/                  one row per complete version: its class list,
                                    schemas and table paths -- written last
+    root/tables/<run>/<name>/      one wide table per class
     root/runs/<run>/quarantine/    malformed lines, with file and line number
     root/runs/<run>/state/         one row per subject, partitioned by class key
-                                   (class, last type's position, last value and
-                                   position of every property)
-    root/runs/<run>/tables/<name>/ one wide table per class
+                                   (class, last position of every type, last value
+                                   and position of every property)
 
 Jobs, in order: quarantine scan; the entity build (scan, two partial
 aggregations, write); one small job for the class list and schemas (only
@@ -24,11 +24,12 @@ import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as TY
 
-from triplestack.functions.names import with_column_names, with_table_names
+from triplestack.functions import terms as T
+from triplestack.functions.names import quote_name, with_column_names, with_table_names
 from triplestack.operators import graph as G
 from triplestack.plans.versions import (
     TABLE_TYPE,
@@ -38,6 +39,7 @@ from triplestack.plans.versions import (
     read_catalog,
     run_folder,
     stage,
+    table_folder,
 )
 from triplestack.sources.triples import malformed_lines, triples_scan, triples_scan_compat
 
@@ -77,14 +79,51 @@ def build_facts(lines: DataFrame, compat: bool = False, on_malformed: str = "dro
 G_COLUMNS = ["source_file", "line_no", "subject", "property", "object"]
 
 
-def entity_state(facts: DataFrame, on_untyped: str = "keep") -> DataFrame:
-    """Entities with positions kept, ready to stage: see :func:`G.entities`."""
-    return stage_entities(G.last_statements(facts, with_counts=False), on_untyped)
+def last_statements(facts: DataFrame, position: Column | None = None) -> DataFrame:
+    """The last statement of each (subject, property) and of each (subject, ``type``).
+
+    ``type`` is null for data statements.  ``position`` is the statements' order, by
+    default their file and line.  Repeats change nothing.
+    """
+    seq = G.seq() if position is None else position
+    kind = F.when(F.col("property").isNull(), F.col("object")).alias("type")
+    return facts.groupBy("subject", "property", kind).agg(F.max_by("object", seq).alias("object"), F.max(seq).alias("seq"))
+
+
+def entity_state(facts: DataFrame, on_untyped: str = "keep", ancestors: DataFrame | None = None) -> DataFrame:
+    """One row per subject, ready to stage: see :func:`stage_entities`."""
+    return stage_entities(last_statements(facts), on_untyped, ancestors)
+
+
+def stage_entities(last: DataFrame, on_untyped: str = "keep", ancestors: DataFrame | None = None) -> DataFrame:
+    """One row per subject from its :func:`last_statements`, with its class and class key.
+
+    The class is the type stated last.  With ``ancestors`` (class, ancestor), types that
+    are ancestors of another of the subject's types don't count; the table must be of
+    the size of an ontology.
+    """
+    covered = F.array().cast("array<string>")
+    if ancestors is not None:
+        above = ancestors.groupBy(F.col("class").alias("_type")).agg(F.collect_set("ancestor").alias("_above"))
+        # Data statements have no type; a key that no class has spreads them over all tasks.
+        spread = F.coalesce("type", F.concat(F.lit("\n"), "subject"))
+        last = last.join(above, spread == F.col("_type"), "left")
+        covered = F.flatten(F.collect_list("_above"))
+    kinds = F.collect_list(F.when(F.col("type").isNotNull(), F.struct("type", "seq")))
+    values = F.collect_list(F.when(F.col("property").isNotNull(), F.struct("property", F.struct("object", "seq"))))
+    ents = last.groupBy("subject").agg(
+        F.map_from_entries(kinds).alias("types"), F.map_from_entries(values).alias("props"),
+        F.count("property").alias("n_props"), covered.alias("_covered"),
+    )
+    counting = F.filter(F.map_entries("types"), lambda e: ~F.array_contains("_covered", e["key"]))
+    latest = F.array_max(F.transform(counting, lambda e: F.struct(e["value"], e["key"])))["key"]
+    classed = ents.withColumn("class", F.coalesce(latest, F.lit(T.UNTYPED))).drop("_covered")
+    return with_class_key(G.with_untyped_rule(classed, F.size("types") > 0, on_untyped))
 
 
-def stage_entities(last: DataFrame, on_untyped: str = "keep") -> DataFrame:
-    """Entities (positions kept) of per-(subject, property) last statements, with their class key."""
-    return G.entities(last, on_untyped=on_untyped, keep_seq=True).withColumn("class_key", class_key(F.col("class")))
+def with_class_key(ents: DataFrame) -> DataFrame:
+    """Add the class's partition key; subjects that are no more, whose class is null, have the key ``none``."""
+    return ents.withColumn("class_key", F.coalesce(class_key(F.col("class")), F.lit("none")))
 
 
 def write_entities(ents: DataFrame, path: str) -> None:
@@ -94,70 +133,64 @@ def write_entities(ents: DataFrame, path: str) -> None:
 
 SEQ_TYPE = "struct<source_file:string,line_no:bigint>"
 STATE_SCHEMA = (
-    f"subject string, class_seq {SEQ_TYPE}, props map<string,struct<object:string,seq:{SEQ_TYPE}>>, "
+    f"subject string, types map<string,{SEQ_TYPE}>, props map<string,struct<object:string,seq:{SEQ_TYPE}>>, "
     "n_props bigint, class string, class_key string"
 )
 
 
-def read_entities(spark: SparkSession, path: str) -> DataFrame:
-    """Open a staged entity state (an empty stage reads as no rows)."""
-    return spark.read.schema(STATE_SCHEMA).parquet(path)
+def read_entities(spark: SparkSession, layers: list[str]) -> DataFrame:
+    """Open a staged entity state: each subject's row in the last of the layers that has one.
+
+    The subjects of layers that follow a large one are few, so that Spark broadcasts them.
+    """
+    found, later = None, None
+    for path in reversed(layers):
+        layer = spark.read.schema(STATE_SCHEMA).parquet(path)
+        current = layer if later is None else layer.join(later, "subject", "left_anti")
+        found = current if found is None else found.unionByName(current)
+        later = layer.select("subject") if later is None else later.unionByName(layer.select("subject"))
+    return found.where(F.col("class").isNotNull())
+
+
+def class_names(ents: DataFrame) -> list[Row]:
+    """(class, n_subjects, table_name) of every class; reads no properties."""
+    return with_table_names(ents.groupBy("class").agg(F.count("*").alias("n_subjects"))).collect()
 
 
-def class_schemas(ents: DataFrame, classes: list[str] | None = None) -> list[ClassSchema]:
-    """Class list, table names and column lists, from one aggregation over the stage.
+def class_schemas(
+    ents: DataFrame, classes: list[str] | None = None, names: list[Row] | None = None, reserved: tuple[str, ...] = ("id",)
+) -> list[ClassSchema]:
+    """Table names and column lists of all classes or of ``classes``, whose files alone are read for it.
 
-    Each subject contributes one null-property row (its class count) plus one
-    row per property it has.  Only these names and counts reach the driver:
-    the result grows with the schema, not with the data.  ``classes`` restricts
-    the result; names are those of a full load, where all classes can clash.
+    Only names and counts reach the driver: the result grows with the schema, not
+    with the data.  ``names`` is a result of :func:`class_names`, where all classes can clash.
     """
-    none = F.lit(None).cast("string")
-    keys = F.map_keys("props")
+    names = class_names(ents) if names is None else names
     if classes is not None:
-        keys = F.when(F.col("class").isin(classes), keys).otherwise(F.array().cast("array<string>"))
-    counted = (
-        ents.select("class", F.explode(F.concat(F.array(none), keys)).alias("property"))
-        .groupBy("class", "property")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .cache()
-    )
-    try:
-        names = with_table_names(
-            counted.where(F.col("property").isNull()).select("class", F.col("n").alias("n_subjects"))
-        )
-        cols = with_column_names(counted.where(F.col("property").isNotNull()).select("class", "property"))
-        if classes is not None:
-            names = names.where(F.col("class").isin(classes))
-        name_rows = names.collect()
-        col_rows = cols.select("class", "property", "column_name", "position").collect()
-    finally:
-        counted.unpersist()
-    by_class: dict[str, list] = {}
-    for r in col_rows:
-        by_class.setdefault(r["class"], []).append(r)
-    out = []
-    for r in sorted(name_rows, key=lambda r: r["class"]):
-        props = sorted(by_class.get(r["class"], []), key=lambda c: c["position"])
-        out.append(
-            ClassSchema(
-                cls=r["class"],
-                table_name=r["table_name"],
-                n_subjects=int(r["n_subjects"]),
-                columns=tuple((c["property"], c["column_name"]) for c in props),
-            )
-        )
-    return out
+        names = [r for r in names if r["class"] in set(classes)]
+        ents = ents.where(F.col("class_key").isin([class_key_of(r["class"]) for r in names]))
+    used = ents.select("class", F.explode(F.map_keys("props")).alias("property")).distinct()
+    columns: dict[str, list] = {}
+    for r in with_column_names(used, reserved).orderBy("class", "position").collect():
+        columns.setdefault(r["class"], []).append((r["property"], r["column_name"]))
+    return [
+        ClassSchema(r["class"], r["table_name"], r["n_subjects"], tuple(columns.get(r["class"], [])))
+        for r in sorted(names, key=lambda r: r["class"])
+    ]
 
 
 def write_class_table(
-    ents: DataFrame, schema: ClassSchema, path: str, dataset: str | None, missing: str | None
+    ents: DataFrame, schema: ClassSchema, path: str, dataset: str | None, missing: str | None, other_types: str | None = None
 ) -> None:
-    """Project one class out of the stage (partition-pruned) and write its table."""
+    """Project one class out of the stage (partition-pruned) and write its table.
+
+    ``other_types`` names a column for the subjects' other types, as an array.
+    """
     members = ents.where(
         (F.col("class_key") == F.lit(class_key_of(schema.cls))) & (F.col("class") == F.lit(schema.cls))
     )
-    G.class_table(members, list(schema.columns), dataset=dataset, missing=missing).write.parquet(path)
+    table = G.class_table(members, list(schema.columns), dataset=dataset, missing=missing, other_types=other_types)
+    table.write.parquet(path)
 
 
 def catalog_entry(schema: ClassSchema, path: str | None) -> tuple:
@@ -180,11 +213,12 @@ def write_tables(
     dataset: str | None,
     missing: str | None,
     max_parallel: int = 8,
+    other_types: str | None = None,
 ) -> list[tuple]:
     """Write the class tables under ``folder``, several Spark jobs at a time; return their catalog rows."""
 
     def one(s: ClassSchema) -> tuple:
-        path = stage(spark, f"{folder}/{s.table_name}", lambda p: write_class_table(ents, s, p, dataset, missing))
+        path = stage(spark, f"{folder}/{s.table_name}", lambda p: write_class_table(ents, s, p, dataset, missing, other_types))
         return catalog_entry(s, path)
 
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
@@ -205,6 +239,8 @@ def load_graph(
     max_parallel: int = 8,
     on_untyped: str = "keep",
     run: str | None = None,
+    ancestors: DataFrame | None = None,
+    other_types: str | None = None,
 ) -> DataFrame:
     """Load a graph's line table into stored class tables; return the catalog.
 
@@ -216,7 +252,9 @@ def load_graph(
     ``classes`` restricts which tables are written.  Subjects without a type
     form the ``untyped`` table; ``on_untyped="drop"`` leaves them out and
     ``"error"`` fails the load.  ``dataset=None`` stores cells without a prefix
-    and ``missing=None`` stores absent properties as nulls.
+    and ``missing=None`` stores absent properties as nulls.  ``ancestors`` chooses classes
+    by a hierarchy (see :func:`stage_entities`), and ``other_types`` names a column that
+    keeps the types set aside.  Merges into the tables must be given the same two.
     """
     if mode not in ("error", "overwrite"):
         raise ValueError("mode must be 'error' or 'overwrite'")
@@ -232,15 +270,21 @@ def load_graph(
 
     def build(path: str) -> None:
         facts = build_facts(lines, compat=compat, on_malformed=on_malformed, delimiter=delimiter)
-        write_entities(entity_state(facts, on_untyped), path)
+        write_entities(entity_state(facts, on_untyped, ancestors), path)
 
-    state = stage(spark, f"{folder}/state", build)
+    state = [stage(spark, f"{folder}/state", build)]
     ents = read_entities(spark, state)
-    tables = write_tables(spark, ents, class_schemas(ents, classes), f"{folder}/tables", dataset, missing, max_parallel)
+    schemas = class_schemas(ents, classes, reserved=reserved_names(other_types))
+    tables = write_tables(spark, ents, schemas, table_folder(folder), dataset, missing, max_parallel, other_types)
     publish(spark, root, before, "load", state, tables, run, quarantine)
     return read_catalog(spark, root)
 
 
+def reserved_names(other_types: str | None) -> tuple[str, ...]:
+    """Column names of class tables that no property may take."""
+    return ("id", other_types) if other_types else ("id",)
+
+
 def write_quarantine(spark: SparkSession, lines: DataFrame, folder: str) -> str:
     """Store the malformed lines of a run and return their path."""
     return stage(spark, f"{folder}/quarantine", lambda path: malformed_lines(lines).write.parquet(path))
@@ -289,6 +333,7 @@ def state_cells(
     return ents.join(vocab, "class").select(
         "class",
         G.provenance(F.col("subject"), dataset).alias("id"),
+        "property",
         "column",
         F.coalesce(G.provenance(value, dataset), F.lit(missing)).alias("value"),
     )
@@ -314,7 +359,7 @@ def catalog_cells(spark: SparkSession, root: str) -> DataFrame:
         mapping = dict(zip(cols, entry["column_properties"]))
         props = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(mapping[c]))])
         parts.append(
-            G.table_cells(table).select(
+            G.table_cells(table.select("id", *map(quote_name, cols))).select(
                 F.lit(entry["class"]).alias("class"),
                 "id",
                 F.try_element_at(props, F.col("column")).alias("property"),

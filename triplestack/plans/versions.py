@@ -1,8 +1,8 @@
 """Versions of stored class tables.
 
-Every load and merge writes into a folder of its own under ``root/runs`` and leaves
+Every load and merge writes into folders of its own and leaves
 the files of earlier versions alone.  Its last step appends one row to
-``root/versions``, in one file; only then do readers see its tables.  So a stop at any
+``root/catalog``, in one file; only then do readers see its tables.  So a stop at any
 point leaves the last complete version readable, and each version stays available.
 One writer at a time may work on a root.
 """
@@ -22,14 +22,15 @@ TABLE_TYPE = (
     "column_properties:array<string>,path:string>"
 )
 #: ``parent`` is the version that this one changed, null for a load; ``run`` names the batch.
+#: ``state`` lists the layers of the entity state, of which later ones replace rows of earlier ones.
 VERSION_SCHEMA = (
-    f"version int, parent int, operation string, run string, state string, quarantine string, tables array<{TABLE_TYPE}>"
+    f"version int, parent int, operation string, run string, state array<string>, quarantine string, tables array<{TABLE_TYPE}>"
 )
 
 
 def list_versions(spark: SparkSession, root: str) -> DataFrame:
     """Every complete version of the tables under ``root``, one row each."""
-    path = f"{root}/versions"
+    path = f"{root}/catalog"
     if not path_exists(spark, path):
         return spark.createDataFrame([], VERSION_SCHEMA)
     return spark.read.schema(VERSION_SCHEMA).parquet(path)
@@ -65,10 +66,16 @@ def holds_run(spark: SparkSession, root: str, run: str | None) -> bool:
 
 
 def run_folder(root: str, before: Row | None, run: str | None) -> str:
-    """Where the run that follows version ``before`` writes: the same folder for the same name."""
+    """Where the run that follows version ``before`` keeps its state: the same folder for the same name."""
     return f"{root}/runs/v{_next(before):04d}-{run or uuid.uuid4().hex[:12]}"
 
 
+def table_folder(run: str) -> str:
+    """Where the run with folder ``run`` writes class tables."""
+    root, name = run.rsplit("/runs/", 1)
+    return f"{root}/tables/{name}"
+
+
 def _next(before: Row | None) -> int:
     return before["version"] + 1 if before else 1
 
@@ -88,7 +95,7 @@ def publish(
     root: str,
     before: Row | None,
     operation: str,
-    state: str,
+    state: list[str],
     tables: list[tuple],
     run: str | None = None,
     quarantine: str | None = None,
@@ -96,7 +103,7 @@ def publish(
 ) -> Row:
     """Make a finished run the newest version, after version ``before``, and return its row."""
     row = (_next(before), parent, operation, run, state, quarantine, tables)
-    spark.createDataFrame([row], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/versions")
+    spark.createDataFrame([row], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/catalog")
     return find_version(spark, root, row[0])
 
 
