@@ -38,20 +38,6 @@ def test_late_files(spark):
     assert later == {"a": True, "b": True, "c": True, "d": False}
 
 
-def test_linking_tolerates_spelling_and_padding(spark):
-    # Made-up stops: one near the CSV row with a misspelt name, one far with the same name.
-    rows = spark.createDataFrame(
-        [("s.csv", 2, "  North Gaet ", "50.7301", "7.1002"), ("s.csv", 3, "Nowhere", None, None)],
-        "source_file string, line_no bigint, name string, lat string, lon string",
-    )
-    places = spark.createDataFrame(
-        [("stop/1", "North Gate", "50.7300", "7.1000"), ("stop/2", "North Gate", "53.0", "9.0")],
-        "subject string, label string, lat string, lon string",
-    )
-    got = {r["line_no"]: r["subject"] for r in LR.csv_graph_entity_linking(rows, places).collect()}
-    assert got == {2: "stop/1"}
-
-
 def test_suggestions_prefer_history_then_values(spark):
     attributes = spark.createDataFrame([("e", "place"), ("e", "lat")], "entity string, attribute string")
     values = spark.createDataFrame(

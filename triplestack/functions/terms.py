@@ -118,3 +118,18 @@ def cleaned_text(cleaned: Column) -> Column:
 def xsd_local_name(datatype: Column) -> Column:
     """Local name of an XML Schema datatype (``int`` for ``...XMLSchema#int``)."""
     return F.when(datatype.startswith(XSD), F.substring_index(datatype, "#", -1))
+
+
+def unescape(text: Column) -> Column:
+    """Literal text with its backslash escapes decoded (``\\n``, ``\\"``, ``\\u00e9``, ``\\U0001f600``)."""
+    parts = F.regexp_extract_all(text, F.lit(r"\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\.|[^\\]++|\\"), F.lit(0))
+
+    def decoded(part: Column) -> Column:
+        code = F.decode(F.unhex(F.lpad(F.substring(part, 3, 8), 8, "0")), "UTF-32")
+        return (
+            F.when(part.rlike(r"^\\[uU][0-9A-Fa-f]{4}"), code)
+            .when(part.startswith("\\"), F.translate(F.substring(part, 2, 1), "tbnrf", "\t\b\n\r\f"))
+            .otherwise(part)
+        )
+
+    return F.array_join(F.transform(parts, decoded), "")

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplestack.functions import terms as T
-from triplestack.functions.names import short_name, with_column_names, with_table_names
+from triplestack.functions.names import quote_name, short_name, with_column_names, with_table_names
 from triplestack.operators import graph as G
 from triplestack.plans import load as L
-from triplestack.plans.versions import list_versions
+from triplestack.plans.versions import find_version, list_versions
 from triplestack.session import new_work_dir, stored
 from triplestack.sources import triples as S
 from triplestack.sources.lines import distinct_lines, read_line_table
@@ -206,6 +206,38 @@ def load_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.read_catalog(spark, root).select("class", "table_name", "n_subjects", "properties")
 
 
+OTHER_TYPES = "is_also_of_type"
+
+
+def load_graph_by_ontology(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load with classes chosen by the ontology's hierarchy; return every cell and every type set aside."""
+    from triplestack.operators import ontology as O
+
+    ancestors = O.proper_ancestors(O.class_hierarchy_closure(ontology_facts(spark, tables_dir)))
+    root = loaded_root(spark, tables_dir, "load-by-ontology", ancestors=ancestors, other_types=OTHER_TYPES)
+    members = L.read_entities(spark, find_version(spark, root)["state"])
+    others = members.select(
+        "class", G.provenance(F.col("subject"), DATASET).alias("id"), F.lit(OTHER_TYPES).alias("column"),
+        F.explode(G.types_set_aside(DATASET)).alias("value"),
+    )
+    return L.catalog_cells(spark, root).select(*others.columns).unionByName(others)
+
+
+def superclass_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One table of all places, subclasses included, queried by name and given as cells."""
+    from triplestack.operators import ontology as O
+    from triplestack.operators.query import sql_query
+    from triplestack.plans.hierarchy import superclass_table as combined
+
+    closure = O.class_hierarchy_closure(ontology_facts(spark, tables_dir))
+    below = [r["class"] for r in closure.where(F.col("ancestor") == PLACE).select("class").distinct().collect()]
+    root = loaded_root(spark, tables_dir, classes=[PLACE, *below])
+    places, columns = combined(spark, root, PLACE, closure, DATASET)
+    found = sql_query(spark, {"place": places}, "SELECT * FROM place")
+    cells = [F.struct(F.lit(p).alias("property"), F.col(quote_name(c)).alias("value")) for p, c in columns]
+    return found.select("id", "class", F.inline(F.array(*cells)))
+
+
 def load_graph_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load with the legacy term rules and return every property cell of every table."""
     root = loaded_root(spark, tables_dir, "load-compat", compat=True)
@@ -236,7 +268,7 @@ def class_table_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     from triplestack.operators.profile import class_table_stats as stats
 
     root = loaded_root(spark, tables_dir)
-    return stats(spark, root)
+    return stats(L.read_catalog(spark, root), L.read_entities(spark, find_version(spark, root)["state"]))
 
 
 # -- profiling -----------------------------------------------------------------
@@ -582,6 +614,7 @@ def unified_header(spark: SparkSession, tables_dir: str) -> DataFrame:
         entry = entries[m.cls]
         class_columns = list(zip(entry["column_properties"], list(entry["columns"])[1:]))
         _, attributes = entity_rows(lines, m.csv_path, separator_for(m.csv_path, CSV_FOLDERS))
+        m = M.with_columns(m, attributes)
         for pos, col in enumerate(M.unified_columns(m, class_columns, attributes), 1):
             rows.append((m.mapping_id, pos, col))
     return spark.createDataFrame(rows, "mapping_id bigint, position int, column string")
@@ -604,7 +637,7 @@ def entity_same_as(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     lines, m = _mapping(spark, tables_dir, 1)
     rows, attributes = entity_rows(lines, m.csv_path, ",")
-    return M.entity_same_as(rows, m, attributes)
+    return M.entity_same_as(rows, M.with_columns(m, attributes), attributes)
 
 
 def entity_subclass_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -614,7 +647,7 @@ def entity_subclass_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     lines, m = _mapping(spark, tables_dir, 2)
     rows, attributes = entity_rows(lines, m.csv_path, ",")
-    return M.entity_subclass_of(rows, m, attributes)
+    return M.entity_subclass_of(rows, M.with_columns(m, attributes), attributes)
 
 
 def unified_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -692,7 +725,7 @@ def class_table_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     from triplestack.plans.export import class_table_triples as triples, write_ntriples
 
     root = loaded_root(spark, tables_dir)
-    lines = triples(spark, root, DATASET)
+    lines = triples(spark, root)
     write_ntriples(lines, f"{root}/ntriples")
     return spark.read.text(f"{root}/ntriples").select(F.col("value").alias("line"))
 
@@ -893,15 +926,18 @@ def attribute_property_suggestion(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def csv_graph_entity_linking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stop CSV rows linked to the Bus-Stop subjects they describe."""
-    from triplestack.operators.learn import csv_graph_entity_linking as link
+    """Rows of the stop files and stop surveys linked to the Bus-Stop subjects they describe."""
+    from triplestack.operators.linking import link_places
+    from triplestack.sources.lines import in_folder
+    from triplestack.sources.tabular import csv_scan as scan
 
-    rows = csv_scan(spark, tables_dir).select("source_file", "line_no", F.col("place").alias("name"), "lat", "lon")
+    lines = in_folder(csv_lines(spark, tables_dir), "csv/stops/").unionByName(table(spark, tables_dir, "stop_survey_lines"))
+    every = facts(spark, tables_dir, dedupe=False)
     stops = ents(spark, tables_dir).where(F.col("class") == F.lit(BUS_STOP))
-    places = stops.select(
-        "subject",
-        T.cleaned_text(F.col("props").getItem(T.LABEL)).alias("label"),
-        T.cleaned_text(F.col("props").getItem("geo.example.org/ont/lat")).alias("lat"),
-        T.cleaned_text(F.col("props").getItem("geo.example.org/ont/lon")).alias("lon"),
+    labels = (
+        every.where((F.col("property") == T.LABEL) & F.col("object").startswith('"'))
+        .groupBy("subject")
+        .agg(F.collect_set(T.cleaned_text(F.col("object"))).alias("labels"))
     )
-    return link(rows, places)
+    lat, lon = (T.cleaned_text(F.col("props").getItem(f"geo.example.org/ont/{c}")).alias(c) for c in ("lat", "lon"))
+    return link_places(scan(lines, "csv/", STOP_COLUMNS), stops.select("subject", lat, lon).join(labels, "subject"))

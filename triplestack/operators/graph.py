@@ -13,6 +13,8 @@ Only operators whose output is defined as a per-subject list collect values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -212,31 +214,36 @@ def provenance(value: Column, dataset: str | None) -> Column:
     return F.concat(F.lit(dataset + ":"), value)
 
 
+def types_set_aside(dataset: str | None) -> Column:
+    """A subject's types besides its class, sorted, from its map of ``types``."""
+    others = F.array_sort(F.filter(F.map_keys("types"), lambda x: x != F.col("class")))
+    return F.transform(others, lambda x: provenance(x, dataset))
+
+
 def class_table(
     ents: DataFrame,
     columns: list[tuple[str, str]],
     dataset: str | None = "ds",
     missing: str | None = "",
-    other_types: str | None = None,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Pivot a class's subjects into the wide table: ``id`` then one column per property.
 
     ``columns`` lists ``(property, column_name)`` in table order.  Cells bind
     by name: each is the property's last value with the dataset prefix, or
     ``missing`` when the subject lacks it.  A single projection; no shuffle.
-    ``props`` may map to plain objects or to ``struct(object, seq)``.  ``other_types``
-    names a last column with the subject's types besides its class, sorted.
+    ``props`` may map to plain objects or to ``struct(object, seq)``.  ``extra`` columns
+    of the entities come last.
     """
     nested = isinstance(ents.schema["props"].dataType.valueType, StructType)
     cells = [F.col("props").getItem(p) for p, _ in columns]
     if nested:
         cells = [c.getField("object") for c in cells]
-    others = F.array_sort(F.filter(F.map_keys("types"), lambda x: x != F.col("class"))) if other_types else None
     fill = (lambda c: c) if missing is None else (lambda c: F.coalesce(c, F.lit(missing)))
     return ents.select(
         provenance(F.col("subject"), dataset).alias("id"),
         *[fill(provenance(c, dataset)).alias(name) for c, (_, name) in zip(cells, columns)],
-        *([F.transform(others, lambda x: provenance(x, dataset)).alias(other_types)] if other_types else []),
+        *extra,
     )
 
 

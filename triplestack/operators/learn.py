@@ -150,83 +150,3 @@ def attribute_property_suggestion(
     )
     best = Window.partitionBy("entity", "attribute").orderBy(F.col("score").desc(), F.col("property"))
     return scored.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).drop("_r")
-
-
-GRID = 100  # cells per degree: 0.01 degree blocks
-
-
-def name_key(normalised: Column) -> Column:
-    """Spelling-tolerant blocking key: the Soundex code of every word, in order."""
-    return F.array_join(F.transform(F.split(normalised, " "), lambda w: F.soundex(w)), " ")
-
-
-def _cell(x: Column) -> Column:
-    return F.floor(x * F.lit(GRID)).cast("long")
-
-
-def _haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    rad = F.lit(3.141592653589793 / 180.0)
-    dlat = (lat2 - lat1) * rad
-    dlon = (lon2 - lon1) * rad
-    a = F.pow(F.sin(dlat / 2), 2) + F.cos(lat1 * rad) * F.cos(lat2 * rad) * F.pow(F.sin(dlon / 2), 2)
-    return F.lit(2 * 6371000.0) * F.asin(F.sqrt(a))
-
-
-def csv_graph_entity_linking(
-    rows: DataFrame, places: DataFrame, max_distance_m: float = 1000.0, min_score: float = 0.5
-) -> DataFrame:
-    """Link tabular rows to graph subjects by name and coordinates.
-
-    * ``rows``: (source_file, line_no, name, lat, lon) -- strings as read
-    * ``places``: (subject, label, lat, lon) -- label as literal text
-
-    Blocking: each row probes its own 0.01-degree grid cell and the eight
-    around it, so candidates are nearby subjects; every row is also blocked on
-    a spelling-tolerant name key (the Soundex code of each word), so a row
-    whose coordinates are missing or off still finds same-sounding names.  Score:
-    name similarity (1 - edit distance / longer length) weighted 0.7 plus
-    closeness (1 - distance / ``max_distance_m``) weighted 0.3.  Each row keeps
-    its best candidate at or above ``min_score``.
-    """
-    r = rows.select(
-        "source_file",
-        "line_no",
-        F.col("name").alias("row_name"),
-        normalise_name(F.col("name")).alias("rn"),
-        F.regexp_replace(F.trim("lat"), ",", ".").try_cast("double").alias("rlat"),
-        F.regexp_replace(F.trim("lon"), ",", ".").try_cast("double").alias("rlon"),
-    )
-    p = places.select(
-        "subject",
-        "label",
-        normalise_name(F.col("label")).alias("pn"),
-        F.col("lat").try_cast("double").alias("plat"),
-        F.col("lon").try_cast("double").alias("plon"),
-    )
-    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    probes = r.where(F.col("rlat").isNotNull() & F.col("rlon").isNotNull()).select(
-        "*",
-        F.explode(F.flatten(F.transform(offsets, lambda a: F.transform(offsets, lambda b: F.struct((_cell(F.col("rlat")) + a).alias("cy"), (_cell(F.col("rlon")) + b).alias("cx")))))).alias("cell"),
-    ).select("*", F.col("cell.cy").alias("cy"), F.col("cell.cx").alias("cx")).drop("cell")
-    cells = p.where(F.col("plat").isNotNull() & F.col("plon").isNotNull()).select(
-        "*", _cell(F.col("plat")).alias("cy"), _cell(F.col("plon")).alias("cx")
-    )
-    near = probes.join(cells, ["cy", "cx"]).drop("cy", "cx")
-    by_name = r.withColumn("k", name_key(F.col("rn"))).join(p.withColumn("k", name_key(F.col("pn"))), "k").drop("k")
-    candidates = near.unionByName(by_name, allowMissingColumns=True)
-    longer = F.greatest(F.length("rn"), F.length("pn"), F.lit(1))
-    name_sim = F.lit(1.0) - F.levenshtein("rn", "pn") / longer
-    dist = _haversine_m(F.col("rlat"), F.col("rlon"), F.col("plat"), F.col("plon"))
-    closeness = F.coalesce(F.greatest(F.lit(0.0), F.lit(1.0) - dist / F.lit(max_distance_m)), F.lit(0.0))
-    scored = candidates.select(
-        "source_file",
-        "line_no",
-        "row_name",
-        "subject",
-        "label",
-        dist.alias("distance_m"),
-        name_sim.alias("name_similarity"),
-        (F.lit(0.7) * name_sim + F.lit(0.3) * closeness).alias("score"),
-    ).where(F.col("score") >= F.lit(min_score))
-    best = Window.partitionBy("source_file", "line_no").orderBy(F.col("score").desc(), F.col("subject"))
-    return scored.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).drop("_r")

@@ -230,28 +230,33 @@ def numeric_property_stats(ents: DataFrame) -> DataFrame:
     )
 
 
-def stop_density_grid(ents: DataFrame, classes: list[str], lat: str, lon: str, cell: float = 0.1) -> DataFrame:
-    """Subjects of ``classes`` per grid cell of their last coordinates, computed exactly in decimal.
+def stop_density_grid(ents: DataFrame, classes: list[str], lat: str, lon: str, places: int = 1) -> DataFrame:
+    """Subjects of ``classes`` per grid cell of their last coordinates, rounded down to decimal ``places``.
 
-    Both coordinates must be literals whose quoted text is a decimal number.
+    Both coordinates must be literals whose quoted text is a decimal number.  Cells are
+    worked out on its digits, however many there are.
     """
-    scale = round(1 / cell)
     lat_text = T.cleaned_text(F.col("props").getItem(lat))
     lon_text = T.cleaned_text(F.col("props").getItem(lon))
     ok = lat_text.rlike(DECIMAL_TEXT) & lon_text.rlike(DECIMAL_TEXT)
-
-    def cell_of(text: Column) -> Column:
-        return F.floor(text.try_cast("decimal(38,18)") * F.lit(scale)).try_cast("int")
-
     return (
         ents.where(F.col("class").isin(*classes) & ok)
-        .select("class", cell_of(lat_text).alias("lat_cell"), cell_of(lon_text).alias("lon_cell"))
+        .select("class", decimal_floor(lat_text, places).alias("lat_cell"), decimal_floor(lon_text, places).alias("lon_cell"))
         .where(F.col("lat_cell").isNotNull() & F.col("lon_cell").isNotNull())
         .groupBy("class", "lat_cell", "lon_cell")
         .agg(F.count(F.lit(1)).alias("n_stops"))
     )
 
 
+def decimal_floor(text: Column, places: int) -> Column:
+    """Decimal text times ten to the power of ``places``, rounded down; null if that is no int."""
+    fraction = F.regexp_extract(text, r"\.([0-9]*)", 1)
+    whole = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
+    digits = F.concat(whole, F.rpad(F.substring(fraction, 1, places), places, "0")).try_cast("int")
+    rest = F.substring(fraction, places + 1, 1_000_000_000).rlike("[1-9]")
+    return F.when(text.startswith("-"), -digits - rest.cast("int")).otherwise(digits)
+
+
 SPARK_TYPES = {
     "int": "int",
     "gYear": "int",
@@ -291,34 +296,17 @@ def column_type_inference(ents: DataFrame, column_names: DataFrame) -> DataFrame
     )
 
 
-def class_table_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, columns and empty cells of every stored class table, one small job per table."""
-    from triplestack.plans.load import read_catalog
-
-    parts = []
-    for entry in read_catalog(spark, root).collect():
-        cols = list(entry["columns"])
-        table = spark.read.parquet(entry["path"])
-        empties = [F.when(F.col(quote_name(c)) == "", F.lit(1)).otherwise(F.lit(0)) for c in cols[1:]]
-        n_empty = F.sum(sum(empties[1:], empties[0])) if empties else F.lit(0)
-        parts.append(
-            table.agg(F.count(F.lit(1)).alias("n_rows"), F.coalesce(n_empty, F.lit(0)).cast("bigint").alias("n_empty"))
-            .select(
-                F.lit(entry["class"]).alias("class"),
-                F.lit(entry["table_name"]).alias("table_name"),
-                "n_rows",
-                F.lit(len(cols)).alias("n_columns"),
-                "n_empty",
-            )
-        )
-    if not parts:
-        return spark.createDataFrame(
-            [], "class string, table_name string, n_rows bigint, n_columns int, n_empty bigint, fill_ratio double"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+def class_table_stats(catalog: DataFrame, ents: DataFrame) -> DataFrame:
+    """Rows, columns and empty cells of every class table, from its catalog and one pass over the entity state.
+
+    A cell is empty where a subject lacks the column's property.
+    """
+    filled = ents.groupBy("class").agg(F.sum("n_props").alias("n_filled"))
+    n_columns = F.size("columns")
     cells = F.col("n_rows") * (F.col("n_columns") - 1)
-    return out.withColumn(
-        "fill_ratio", F.when(F.col("n_columns") > 1, 1 - F.try_divide(F.col("n_empty"), cells)).cast("double")
+    tables = catalog.select("class", "table_name", F.col("n_subjects").alias("n_rows"), n_columns.alias("n_columns"))
+    return tables.join(filled, "class", "left").select(
+        "class", "table_name", "n_rows", "n_columns",
+        (cells - F.coalesce("n_filled", F.lit(0))).alias("n_empty"),
+        F.when(F.col("n_columns") > 1, F.try_divide(F.col("n_filled"), cells)).cast("double").alias("fill_ratio"),
     )

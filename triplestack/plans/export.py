@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from triplestack.functions import terms as T
 from triplestack.functions.names import quote_name
 from triplestack.plans import load as L
+from triplestack.plans.versions import find_version
 from triplestack.sources.tabular import csv_export, csv_read_back
 
 
-def export_class_tables_csv(spark: SparkSession, root: str, dst: str, sep: str = ",", header: bool = False) -> DataFrame:
+def export_class_tables_csv(
+    spark: SparkSession, root: str, dst: str, sep: str = ",", header: bool = False, max_parallel: int = 8
+) -> DataFrame:
     """Write every stored class table as CSV in its own folder and verify it reads back exactly.
 
     The check compares an order-independent checksum of the table and of its
@@ -20,8 +25,8 @@ def export_class_tables_csv(spark: SparkSession, root: str, dst: str, sep: str =
     partial aggregation, so verifying costs no shuffle.  Returns
     ``(table_name, n_rows)``.
     """
-    out = []
-    for entry in sorted(L.read_catalog(spark, root).collect(), key=lambda r: r["table_name"]):
+
+    def export(entry: Row) -> tuple[str, int]:
         table = spark.read.parquet(entry["path"])
         path = f"{dst}/{entry['table_name']}"
         csv_export(table, path, sep=sep, header=header)
@@ -30,8 +35,11 @@ def export_class_tables_csv(spark: SparkSession, root: str, dst: str, sep: str =
         expected, got = rows_checksum(table), rows_checksum(back)
         if expected != got:
             raise AssertionError(f"CSV export of {entry['table_name']} does not read back to the same rows")
-        out.append((entry["table_name"], expected[0]))
-    return spark.createDataFrame(out, "table_name string, n_rows bigint")
+        return entry["table_name"], expected[0]
+
+    entries = sorted(L.read_catalog(spark, root).collect(), key=lambda r: r["table_name"])
+    with ThreadPoolExecutor(max_parallel) as pool:
+        return spark.createDataFrame(list(pool.map(export, entries)), "table_name string, n_rows bigint")
 
 
 def rows_checksum(df: DataFrame) -> tuple:
@@ -63,31 +71,23 @@ def render_term(value: Column, dataset: str | None) -> Column:
     return F.when(raw.startswith("_:"), raw).when(raw.startswith('"'), typed).otherwise(iri)
 
 
-def class_table_triples(spark: SparkSession, root: str, dataset: str | None = "ds") -> DataFrame:
+def class_table_triples(spark: SparkSession, root: str) -> DataFrame:
     """N-Triples lines of every stored class table: a type line per typed subject, a line per non-empty cell.
 
-    Each table is read once; its lines come from one ``explode`` over the row.
+    All tables are written from one pass over the entity state that they were made from.
     """
-    parts = []
-    for entry in L.read_catalog(spark, root).collect():
-        table = spark.read.parquet(entry["path"])
-        subject = render_term(F.col("id"), dataset)
-        lines = []
-        if entry["class"] != T.UNTYPED:
-            cls = render_term(F.lit(entry["class"]), None)
-            lines.append(F.concat(subject, F.lit(" " + T.RDF_TYPE + " "), cls, F.lit(" .")))
-        for prop, col in zip(entry["column_properties"], list(entry["columns"])[1:]):
-            cell = F.col(quote_name(col))
-            line = F.concat(subject, F.lit(" "), render_term(F.lit(prop), None), F.lit(" "), render_term(cell, dataset), F.lit(" ."))
-            lines.append(F.when(cell != "", line))
-        if lines:
-            parts.append(table.select(F.explode(F.array(*lines)).alias("line")).where(F.col("line").isNotNull()))
-    if not parts:
-        return spark.createDataFrame([], "line string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ents = L.read_entities(spark, find_version(spark, root)["state"])
+    listed = ents.join(L.read_catalog(spark, root).select("class"), "class", "left_semi")
+    subject = render_term(F.col("subject"), None)
+    type_line = F.concat(subject, F.lit(f" {T.RDF_TYPE} "), render_term(F.col("class"), None), F.lit(" ."))
+
+    def line(cell: Column) -> Column:
+        value = render_term(cell["value"]["object"], None)
+        return F.concat(subject, F.lit(" "), render_term(cell["key"], None), F.lit(" "), value, F.lit(" ."))
+
+    cells = F.transform(F.map_entries("props"), line)
+    types = F.when(F.col("class") == T.UNTYPED, F.array().cast("array<string>")).otherwise(F.array(type_line))
+    return listed.select(F.explode(F.concat(types, cells)).alias("line"))
 
 
 def write_ntriples(lines: DataFrame, path: str) -> None:

@@ -189,8 +189,8 @@ def write_class_table(
     members = ents.where(
         (F.col("class_key") == F.lit(class_key_of(schema.cls))) & (F.col("class") == F.lit(schema.cls))
     )
-    table = G.class_table(members, list(schema.columns), dataset=dataset, missing=missing, other_types=other_types)
-    table.write.parquet(path)
+    extra = [G.types_set_aside(dataset).alias(other_types)] if other_types else []
+    G.class_table(members, list(schema.columns), dataset, missing, extra).write.parquet(path)
 
 
 def catalog_entry(schema: ClassSchema, path: str | None) -> tuple:
