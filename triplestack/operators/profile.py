@@ -305,8 +305,6 @@ def class_table_stats(catalog: DataFrame, ents: DataFrame) -> DataFrame:
     n_columns = F.size("columns")
     cells = F.col("n_rows") * (F.col("n_columns") - 1)
     tables = catalog.select("class", "table_name", F.col("n_subjects").alias("n_rows"), n_columns.alias("n_columns"))
-    return tables.join(filled, "class", "left").select(
-        "class", "table_name", "n_rows", "n_columns",
-        (cells - F.coalesce("n_filled", F.lit(0))).alias("n_empty"),
-        F.when(F.col("n_columns") > 1, F.try_divide(F.col("n_filled"), cells)).cast("double").alias("fill_ratio"),
-    )
+    counted = tables.join(filled, "class", "left").withColumn("n_empty", cells - F.coalesce("n_filled", F.lit(0)))
+    ratio = F.when(F.col("n_columns") > 1, 1 - F.try_divide(F.col("n_empty"), cells)).cast("double")
+    return counted.select("class", "table_name", "n_rows", "n_columns", "n_empty", ratio.alias("fill_ratio"))
