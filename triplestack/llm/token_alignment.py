@@ -247,9 +247,12 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             at = np.searchsorted(pairs, _pairs(batch))
-            ends = np.cumsum([0, *pc.list_value_length(batch.column("linked_a")).to_numpy()])
-            sums = {name: np.cumsum([0, *x[at]], dtype=np.int64)[ends] for name, x in (("n_best", best), ("count_sum", n))}
-            yield pa.record_batch({f.name: batch.column(f.name) for f in kept} | {k: np.diff(x) for k, x in sums.items()})
+            ends = np.cumsum(pc.list_value_length(batch.column("linked_a")).to_numpy())
+            columns = {f.name: batch.column(f.name) for f in kept}
+            for name, values in (("n_best", best), ("count_sum", n)):
+                sums = np.concatenate(([0], np.cumsum(values[at], dtype=np.int64)))
+                columns[name] = np.diff(sums[ends], prepend=0)
+            yield pa.record_batch(columns)
 
     schema = TY.StructType([*kept, TY.StructField("n_best", TY.LongType()), TY.StructField("count_sum", TY.LongType())])
     return aligned.mapInArrow(rate, schema)
