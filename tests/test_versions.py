@@ -54,7 +54,7 @@ def stop_at(monkeypatch, module, name, call=1):
     monkeypatch.setattr(module, name, fail)
 
 
-STAGES = [(L, "write_entities"), (L, "class_schemas"), (L, "write_class_table")]
+STAGES = [(L, "write_entities"), (L, "class_schemas"), (L, "write_class_tables")]
 
 
 @pytest.mark.parametrize(("module", "name"), [*STAGES, (L, "publish")])
@@ -136,3 +136,24 @@ def test_restricted_load_names_tables_as_a_full_one(spark, scratch):
     full = L.load_graph(spark, lines, os.path.join(scratch, "full")).where("class = 'ex.org/o/Stop'").collect()
     one = L.load_graph(spark, lines, os.path.join(scratch, "one"), classes=["ex.org/o/Stop"]).collect()
     assert [r["table_name"] for r in one] == [r["table_name"] for r in full]
+
+
+def test_classes_with_the_same_columns_share_a_job(spark, scratch, monkeypatch):
+    # Made-up graph: 40 classes with a name each, one with a column called class_key, one without properties.
+    lines = [f'<e/s{i}> {TYPE} <e/C{i}> .\n<e/s{i}> <e/name> "{i}" .' for i in range(40)]
+    lines += [f"<e/a> {TYPE} <e/A> .", f"<e/b> {TYPE} <e/B> .", '<e/b> <class_key> "k" .', f"<e/d> {TYPE} <e/D> ."]
+    written, real = [], L.write_class_tables
+    monkeypatch.setattr(L, "write_class_tables", lambda ents, group, *rest: (written.append(len(group)), real(ents, group, *rest)))
+    root = os.path.join(scratch, "g")
+    catalog = L.load_graph(spark, lines_frame(spark, "\n".join(lines), "f1"), root).collect()
+    assert sorted(written) == [1, 2, 40]
+    assert len({r["path"] for r in catalog}) == 43
+    for i in (0, 39):
+        table = L.open_class_table(spark, root, f"e/C{i}")
+        assert table.columns == ["id", "e/name"]
+        assert [tuple(r) for r in table.collect()] == [(f"ds:e/s{i}", f'ds:"{i}"')]
+    assert L.open_class_table(spark, root, "e/B").columns == ["id", "class_key"]
+    assert [tuple(r) for r in L.open_class_table(spark, root, "e/D").collect()] == [("ds:e/d",)]
+    state = V.find_version(spark, root)["state"][0]
+    files = [f for _, _, names in os.walk(state) for f in names if f.endswith(".parquet")]
+    assert len(files) == 43

@@ -4,7 +4,7 @@ Layout under ``root``::
 
     root/catalog/                  one row per complete version: its class list,
                                    schemas and table paths -- written last
-    root/tables/<run>/<name>/      one wide table per class
+    root/tables/<run>/             one wide table per class; the catalog has its path
     root/runs/<run>/quarantine/    malformed lines, with file and line number
     root/runs/<run>/state/         one row per subject, partitioned by class key
                                    (class, last position of every type, last value
@@ -12,8 +12,8 @@ Layout under ``root``::
 
 Jobs, in order: quarantine scan; the entity build (scan, two partial
 aggregations, write); one small job for the class list and schemas (only
-names and counts reach the driver); then one projection-and-write per class,
-submitted from a thread pool; then the version's row.  Every stage is a
+names and counts reach the driver); then one projection-and-write for all classes
+with the same columns, submitted from a thread pool; then the version's row.  Every stage is a
 written table in the shared folder, so a named run that was stopped continues
 after its last complete stage and lineage never spans the whole load.
 """
@@ -127,8 +127,11 @@ def with_class_key(ents: DataFrame) -> DataFrame:
 
 
 def write_entities(ents: DataFrame, path: str) -> None:
-    """Stage entities, partitioned by class key so each class table reads only its own files."""
-    ents.write.partitionBy("class_key").parquet(path)
+    """Stage entities, partitioned by class key so each class table reads only its own files.
+
+    Small classes share tasks and have one file each; adaptive execution splits large ones by size.
+    """
+    ents.hint("rebalance", F.col("class_key")).write.partitionBy("class_key").parquet(path)
 
 
 SEQ_TYPE = "struct<source_file:string,line_no:bigint>"
@@ -179,18 +182,35 @@ def class_schemas(
     ]
 
 
-def write_class_table(
-    ents: DataFrame, schema: ClassSchema, path: str, dataset: str | None, missing: str | None, other_types: str | None = None
+def write_class_tables(
+    ents: DataFrame,
+    schemas: list[ClassSchema],
+    path: str,
+    dataset: str | None,
+    missing: str | None,
+    other_types: str | None = None,
 ) -> None:
-    """Project one class out of the stage (partition-pruned) and write its table.
+    """Project classes that have the same columns out of the stage (partition-pruned) and write their tables.
 
-    ``other_types`` names a column for the subjects' other types, as an array.
+    Several classes get a folder each, named by class key.  ``other_types`` names a column
+    for the subjects' other types, as an array.
     """
-    members = ents.where(
-        (F.col("class_key") == F.lit(class_key_of(schema.cls))) & (F.col("class") == F.lit(schema.cls))
-    )
+    keys = [class_key_of(s.cls) for s in schemas]
+    members = ents.where(F.col("class_key").isin(keys) & F.col("class").isin([s.cls for s in schemas]))
     extra = [G.types_set_aside(dataset).alias(other_types)] if other_types else []
-    G.class_table(members, list(schema.columns), dataset, missing, extra).write.parquet(path)
+    if len(schemas) > 1:
+        extra.append(F.col("class_key"))
+    writer = G.class_table(members, list(schemas[0].columns), dataset, missing, extra).write
+    (writer.partitionBy("class_key") if len(schemas) > 1 else writer).parquet(path)
+
+
+def same_columns(schemas: list[ClassSchema]) -> list[list[ClassSchema]]:
+    """The classes in groups whose tables one job can write."""
+    groups: dict[tuple, list[ClassSchema]] = {}
+    for s in schemas:
+        alone = any(c.lower() == "class_key" for _, c in s.columns)
+        groups.setdefault((s.columns, s.cls if alone else None), []).append(s)
+    return list(groups.values())
 
 
 def catalog_entry(schema: ClassSchema, path: str | None) -> tuple:
@@ -215,14 +235,21 @@ def write_tables(
     max_parallel: int = 8,
     other_types: str | None = None,
 ) -> list[tuple]:
-    """Write the class tables under ``folder``, several Spark jobs at a time; return their catalog rows."""
+    """Write the class tables under ``folder``, several Spark jobs at a time; return their catalog rows.
+
+    There are as many jobs as different column lists, however many classes there are.
+    """
 
-    def one(s: ClassSchema) -> tuple:
-        path = stage(spark, f"{folder}/{s.table_name}", lambda p: write_class_table(ents, s, p, dataset, missing, other_types))
-        return catalog_entry(s, path)
+    def write(group: list[ClassSchema]) -> list[tuple]:
+        name = group[0].table_name
+        if len(group) > 1:
+            name = "shared-" + class_key_of("\n".join(s.cls for s in group))
+        path = stage(spark, f"{folder}/{name}", lambda p: write_class_tables(ents, group, p, dataset, missing, other_types))
+        own = (lambda s: f"{path}/class_key={class_key_of(s.cls)}") if len(group) > 1 else lambda s: path
+        return [catalog_entry(s, own(s)) for s in group]
 
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
-        return list(pool.map(one, schemas))
+        return [entry for entries in pool.map(write, same_columns(schemas)) for entry in entries]
 
 
 def load_graph(
