@@ -20,6 +20,10 @@ def normalise(value):
     return value
 
 
+def nulls_last(row):
+    return [(v is None, v) for v in row]
+
+
 @pytest.mark.parametrize("sf", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(FILES))
 def test_query_matches_reference_sql(spark, data_dir, name, sf):
@@ -29,8 +33,8 @@ def test_query_matches_reference_sql(spark, data_dir, name, sf):
     for table in ("triple_lines", "ontology_lines", "csv_lines"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     expected_rel = con.sql(reference_sql(name))
-    expected = sorted(tuple(normalise(v) for v in row) for row in expected_rel.fetchall())
+    expected = sorted((tuple(normalise(v) for v in row) for row in expected_rel.fetchall()), key=nulls_last)
     df = getattr(jobs, name)(spark, folder)
     assert df.columns == list(expected_rel.columns)
-    got = sorted(tuple(normalise(v) for v in row) for row in df.collect())
+    got = sorted((tuple(normalise(v) for v in row) for row in df.collect()), key=nulls_last)
     assert got == expected

@@ -238,6 +238,14 @@ def superclass_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("id", "class", F.inline(F.array(*cells)))
 
 
+def property_value_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store and return every value of the properties whose repeated values the class tables overwrite."""
+    from triplestack.plans.values import write_value_tables
+
+    root = loaded_root(spark, tables_dir)
+    return write_value_tables(spark, root, facts(spark, tables_dir, dedupe=False), f"{root}/values", DATASET)
+
+
 def load_graph_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load with the legacy term rules and return every property cell of every table."""
     root = loaded_root(spark, tables_dir, "load-compat", compat=True)
@@ -400,6 +408,23 @@ def ontology_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.triples_normalize(ontology_statements(spark, tables_dir))
 
 
+def inferred_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every resource's types: those that the graph states and those that the ontology implies."""
+    from triplestack.operators import ontology as O
+
+    ontology = ontology_facts(spark, tables_dir)
+    implied = stored(O.implied_classes(ontology, O.class_hierarchy_closure(ontology)), "implied-classes")
+    return O.inferred_types(facts(spark, tables_dir, dedupe=False), implied)
+
+
+def operator_city_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many stops and routes each transit operator serves in each city, with totals."""
+    from triplestack.operators.service import operator_city_service as service
+
+    found = facts(spark, tables_dir, dedupe=False)
+    return service(stored(G.last_statements(found, with_counts=False), "last"), found, "geo.example.org/ont/")
+
+
 def property_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each property's rdfs:domain classes as written."""
     from triplestack.operators import ontology as O

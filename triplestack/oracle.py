@@ -61,6 +61,9 @@ FILES = {
     "load_graph_compat": "plans/sql/legacy_class_cells.sql",
     "triples_normalize": "operators/sql/cleaned_statements.sql",
     "frequent_objects": "operators/sql/common_property_values.sql",
+    "inferred_types": "operators/sql/stated_and_implied_types.sql",
+    "operator_city_service": "operators/sql/operator_service_by_city.sql",
+    "property_value_tables": "plans/sql/all_property_values.sql",
     "column_type_inference": "operators/sql/column_datatypes.sql",
 }
 
