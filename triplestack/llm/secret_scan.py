@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triplestack.llm.expressions import let
 from triplestack.session import stored
 
 #: Forms that are secrets by themselves: pattern and the fewest characters, of group 2 for ``assign``.
@@ -26,6 +27,8 @@ PARTS = {
 COMPLEMENTS = {"identifier": ["secret"], "secret": ["identifier", "endpoint"], "endpoint": ["secret"]}
 #: Characters between parts that may belong together, from the end of one to the start of the next.
 SCOPE = 400
+#: Matches whose spans are gathered at once.
+BLOCK = 512
 SPAN = "array<struct<start:int,kind:string,end:int>>"
 
 
@@ -41,9 +44,18 @@ def _spans(text: Column, pattern: str, kind: str, kept=None) -> Column:
         some = F.array(span) if kept is None else F.when(kept(found["match"]), F.array(span)).otherwise(_none())
         return F.struct(end.alias("at"), F.concat(done["spans"], some).alias("spans"))
 
+    def blocks(pairs: Column) -> Column:
+        # Adding to an array copies it, so spans are gathered in blocks of bounded length.
+        def add(done: Column, place: Column) -> Column:
+            first = F.struct(done["at"].alias("at"), _none().alias("spans"))
+            block = F.aggregate(F.slice(pairs, place, BLOCK), first, step)
+            return let(block, lambda b: F.struct(b["at"].alias("at"), F.concat(done["spans"], F.array(b["spans"])).alias("spans")))
+
+        first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+        return F.flatten(F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(BLOCK)), first, add)["spans"])
+
     pairs = F.arrays_zip(gaps.alias("gap"), matches.alias("match"))
-    first = F.struct(F.lit(0).alias("at"), _none().alias("spans"))
-    return F.aggregate(F.filter(pairs, lambda p: p["match"].isNotNull()), first, step)["spans"]
+    return let(F.filter(pairs, lambda p: p["match"].isNotNull()), blocks)
 
 
 def _none() -> Column:
