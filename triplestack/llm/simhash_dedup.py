@@ -143,7 +143,7 @@ def keep_one_of_each(
     )
     order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "fp", "text_hash")
     first = _grouped(stored(rows, "simhash"), max_bits).groupBy("component").agg(F.min(order).alias("first"))
-    first = first.select(F.col("first.id").alias("_first"), F.col("first.text_hash").alias("_first_text"))
-    hashed = docs.withColumn("_text", text_hash)
-    same = F.col(id_col).eqNullSafe(F.col("_first")) & (F.col("_text") == F.col("_first_text"))
-    return hashed.join(first, same, "left_semi").dropDuplicates([id_col, "_text"]).drop("_text")
+    first = first.select(F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_text"))
+    whole = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_hash.alias("text_hash"))
+    same = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_text"))
+    return whole.join(first, same, "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")
