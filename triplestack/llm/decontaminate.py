@@ -15,6 +15,8 @@ from triplestack.llm.expressions import in_buckets, let, literal
 from triplestack.session import stored
 
 WINDOW = 5
+#: The fewest words of a question.
+SHORTEST = 3
 SIMILARITY = 0.8
 #: The largest bitmap of question windows (8 MB); with more windows, more others pass it to the join.
 MAX_BITMAP_WORDS = 1 << 20
@@ -124,6 +126,31 @@ def question_windows(benchmark: DataFrame, text: str = "text") -> DataFrame:
     return windows.join(windows.groupBy(*key).agg(F.count("*").alias("n_windows")), key)
 
 
+def _phrases(plain: Column, n_words: int) -> Column:
+    """Hashes of all runs of ``n_words`` words, in lower case, by their place from 0."""
+    places = F.when(F.size(plain) >= n_words, F.sequence(F.lit(0), F.size(plain) - n_words))
+    hashes = F.transform(places, lambda at: F.xxhash64(F.lower(F.array_join(F.slice(plain, at + 1, n_words), " "))))
+    return F.coalesce(hashes, F.array().cast("array<long>"))
+
+
+def short_questions(benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """Questions with fewer words than a window, as :func:`question_windows` with one window: their ``n_words`` as written.
+
+    With so few words a placeholder would fit much that is no leak.  One or two words
+    are no question.
+    """
+    distinct = benchmark.select(F.xxhash64(text).alias("question"), words(F.col(text)).alias("plain")).dropDuplicates(["question"])
+    return distinct.where((F.size("plain") >= SHORTEST) & (F.size("plain") < WINDOW)).select(
+        "question",
+        F.lit(0).alias("reading"),
+        F.lit(0).alias("item_place"),
+        F.xxhash64(F.lower(F.array_join("plain", " "))).alias("hash"),
+        F.array().cast("array<struct<open:boolean,value:string>>").alias("slots"),
+        F.lit(1).cast("long").alias("n_windows"),
+        F.size("plain").alias("n_words"),
+    )
+
+
 def _bitmap(hashes: DataFrame, n: int) -> tuple[Column, int]:
     """A literal array of 64-bit words with a bit set for each hash, at most one in 64 if ``n`` allows, and its length."""
     n_words = min(MAX_BITMAP_WORDS, 1 << n.bit_length())
@@ -132,8 +159,11 @@ def _bitmap(hashes: DataFrame, n: int) -> tuple[Column, int]:
     return literal(in_buckets(hashes.groupBy(place.alias("bucket")).agg(F.bit_or(bit).alias("value")), n_words)), n_words
 
 
-def _document_windows(rows: DataFrame, bitmap: Column, n_words: int) -> DataFrame:
-    """Windows of the texts whose bit is set: ``hash``, ``place`` and the ``values`` of their words."""
+def _document_windows(rows: DataFrame, bitmap: Column, n_words: int, short: list[int]) -> DataFrame:
+    """Windows of the texts whose bit is set: ``hash``, ``place`` and the ``values`` of their words.
+
+    Runs of as many words as ``short`` lists are windows too, without values.
+    """
 
     def place_if_set(value: Column, at: Column) -> Column:
         word = F.get(bitmap, F.shiftrightunsigned(value, 6).bitwiseAND(F.lit(n_words - 1)).cast("int"))
@@ -148,7 +178,12 @@ def _document_windows(rows: DataFrame, bitmap: Column, n_words: int) -> DataFram
                 lambda x: F.struct(x["hash"], x["place"], _values(both["plain"], read["places"], x["place"]).alias("values")),
             )
 
-        return F.flatten(F.transform(readings(both["template"], both["plain"]), of_reading))
+        found = F.flatten(F.transform(readings(both["template"], both["plain"]), of_reading))
+        none = F.array().cast("array<string>").alias("values")
+        for n in short:
+            phrases = F.array_compact(F.transform(_phrases(both["plain"], n), place_if_set))
+            found = F.concat(found, F.transform(phrases, lambda x: F.struct(x["hash"], x["place"], none)))
+        return found
 
     both = F.struct(template(F.col("text")).alias("template"), words(F.col("text")).alias("plain"))
     return rows.select("doc", "text_hash", F.inline(let(both, windows)))
@@ -168,16 +203,20 @@ def find_leaks(
     ``coverage`` is the share of the question's template windows of five words that
     the document has in the better of two :func:`readings`, at least ``similarity``.  Windows count where, along one
     alignment of question and document, each value of a placeholder always takes the
-    same value.  Questions of fewer than five words, or of placeholders only, and
+    same value.  Questions of three or four words are found as they are written, but for
+    capitals.  Questions of one or two words, or of placeholders only, and
     null texts match nothing.  Rows with the same id and text are reported once, and so
     are benchmark rows with the same item: with the text that the document has most of.
     """
-    questions = stored(question_windows(benchmark, item_text), "question-windows")
+    brief = stored(short_questions(benchmark, item_text), "short-questions")
+    short = [r["n_words"] for r in brief.select("n_words").distinct().collect()]
+    windows = question_windows(benchmark, item_text)
+    questions = stored(windows.unionByName(brief.drop("n_words")), "question-windows")
     bitmap, n_words = _bitmap(questions, questions.count())
     rows = docs.select(
         F.col(id_col).alias("doc"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text")
     )
-    hits = _document_windows(rows, bitmap, n_words).join(questions, "hash")
+    hits = _document_windows(rows, bitmap, n_words, sorted(short)).join(questions, "hash")
     pairs = F.filter(F.arrays_zip("slots", "values"), lambda x: x["slots"]["open"])
     taken = F.transform(pairs, lambda x: F.struct(x["slots"]["value"].alias("asked"), x["values"].alias("taken")))
     key = ["doc", "text_hash", "question", "reading", "n_windows"]
@@ -195,7 +234,8 @@ def find_leaks(
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without those that contain a benchmark question; see :func:`find_leaks`."""
-    leaks = find_leaks(docs, benchmark, id_col, text).select(F.col(id_col).alias("_doc"), F.col("text_hash").alias("_text"))
+    leaks = find_leaks(docs, benchmark, id_col, text).select(F.col(id_col).alias("leak"), F.col("text_hash").alias("leak_text"))
     leaks = stored(leaks.distinct(), "leaks")
-    same = F.col(id_col).eqNullSafe(F.col("_doc")) & (F.xxhash64(F.col(text)) == F.col("_text"))
-    return docs.join(leaks, same, "left_anti")
+    whole = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"))
+    same = F.col("id").eqNullSafe(F.col("leak")) & (F.col("text_hash") == F.col("leak_text"))
+    return whole.join(leaks, same, "left_anti").select("row.*")
