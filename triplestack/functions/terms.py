@@ -120,16 +120,24 @@ def xsd_local_name(datatype: Column) -> Column:
     return F.when(datatype.startswith(XSD), F.substring_index(datatype, "#", -1))
 
 
+# Escapes of literals: named characters, and code points other than halves of surrogate pairs.
+_ESCAPES = (
+    r"\\u(?![dD][89a-fA-F])[0-9A-Fa-f]{4}"
+    r"|\\U(?:0000(?![dD][89a-fA-F])|000[1-9A-Fa-f]|0010)[0-9A-Fa-f]{4}"
+    r"|\\[tbnrf\"'\\]"
+)
+
+
 def unescape(text: Column) -> Column:
-    """Literal text with its backslash escapes decoded (``\\n``, ``\\"``, ``\\u00e9``, ``\\U0001f600``)."""
-    parts = F.regexp_extract_all(text, F.lit(r"\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\.|[^\\]++|\\"), F.lit(0))
+    """Literal text with its escapes decoded (``\\n``, ``\\"``, ``\\u00e9``, ``\\U0001f600``); unknown ones stay."""
+    parts = F.regexp_extract_all(text, F.lit(_ESCAPES + r"|[^\\]++|\\"), F.lit(0))
 
     def decoded(part: Column) -> Column:
         code = F.decode(F.unhex(F.lpad(F.substring(part, 3, 8), 8, "0")), "UTF-32")
         return (
-            F.when(part.rlike(r"^\\[uU][0-9A-Fa-f]{4}"), code)
-            .when(part.startswith("\\"), F.translate(F.substring(part, 2, 1), "tbnrf", "\t\b\n\r\f"))
+            F.when(part.rlike(r"^\\[uU]"), code)
+            .when(part.startswith("\\") & (F.length(part) == 2), F.translate(F.substring(part, 2, 1), "tbnrf", "\t\b\n\r\f"))
             .otherwise(part)
         )
 
-    return F.array_join(F.transform(parts, decoded), "")
+    return F.when(text.contains("\\"), F.array_join(F.transform(parts, decoded), "")).otherwise(text)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplestack.functions import terms as T
@@ -246,6 +246,14 @@ def property_value_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_value_tables(spark, root, facts(spark, tables_dir, dedupe=False), f"{root}/values", DATASET)
 
 
+def typed_class_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the class tables with typed columns and return their cells, rejected values too."""
+    from triplestack.plans.typed import write_typed_tables
+
+    root = loaded_root(spark, tables_dir)
+    return write_typed_tables(spark, root, f"{root}/typed", DATASET)
+
+
 def load_graph_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load with the legacy term rules and return every property cell of every table."""
     root = loaded_root(spark, tables_dir, "load-compat", compat=True)
@@ -602,6 +610,13 @@ def json_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return convert(spark, table(spark, tables_dir, "json_lines"), new_work_dir(spark, "json-to-parquet"))
 
 
+def json_class_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store nested JSON records as flat tables, one for each kind of record and each array, and return their cells."""
+    from triplestack.sources.json_tables import write_json_tables
+
+    return write_json_tables(spark, table(spark, tables_dir, "json_lines"), new_work_dir(spark, "json-tables"), DATASET)
+
+
 # -- mappings and unified tables ------------------------------------------------
 
 
@@ -950,13 +965,17 @@ def attribute_property_suggestion(spark: SparkSession, tables_dir: str) -> DataF
     return suggest(attributes, values, history, vocab, graph_values)
 
 
-def csv_graph_entity_linking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the stop files and stop surveys linked to the Bus-Stop subjects they describe."""
-    from triplestack.operators.linking import link_places
+def _stop_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the stop files and stop surveys."""
     from triplestack.sources.lines import in_folder
     from triplestack.sources.tabular import csv_scan as scan
 
     lines = in_folder(csv_lines(spark, tables_dir), "csv/stops/").unionByName(table(spark, tables_dir, "stop_survey_lines"))
+    return scan(lines, "csv/", STOP_COLUMNS)
+
+
+def _stop_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bus-Stop subjects with their last coordinates and all their labels; null if they have none."""
     every = facts(spark, tables_dir, dedupe=False)
     stops = ents(spark, tables_dir).where(F.col("class") == F.lit(BUS_STOP))
     labels = (
@@ -965,4 +984,29 @@ def csv_graph_entity_linking(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.collect_set(T.cleaned_text(F.col("object"))).alias("labels"))
     )
     lat, lon = (T.cleaned_text(F.col("props").getItem(f"geo.example.org/ont/{c}")).alias(c) for c in ("lat", "lon"))
-    return link_places(scan(lines, "csv/", STOP_COLUMNS), stops.select("subject", lat, lon).join(labels, "subject"))
+    return stops.select("subject", lat, lon).join(labels, "subject", "left")
+
+
+def csv_graph_entity_linking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the stop files and stop surveys linked to the Bus-Stop subjects they describe."""
+    from triplestack.operators.linking import link_places
+
+    return link_places(_stop_records(spark, tables_dir), _stop_subjects(spark, tables_dir))
+
+
+def stop_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One identity for each bus stop across the graph, the stop files and the stop surveys."""
+    from triplestack.operators.registry import place_registry
+
+    def entries(rows: DataFrame, names: Column, **key: Column) -> DataFrame:
+        # Subjects come first, so that they name their stop.
+        parts = [F.lit("subject" not in key).alias("is_record")]
+        parts += [key.get(c, F.lit(None)).cast(t).alias(c) for c, t in (("subject", "string"), ("source_file", "string"), ("line_no", "bigint"))]
+        return rows.select(F.struct(*parts).alias("entry"), "lat", "lon", names.alias("names"))
+
+    records = entries(_stop_records(spark, tables_dir), F.array("place"), source_file=F.col("source_file"), line_no=F.col("line_no"))
+    subjects = entries(_stop_subjects(spark, tables_dir), F.col("labels"), subject=F.col("subject"))
+    record_id = F.concat("place.source_file", F.lit("#"), "place.line_no")
+    return place_registry(subjects.unionByName(records)).select(
+        "entry.subject", "entry.source_file", "entry.line_no", F.coalesce("place.subject", record_id).alias("stop_id"), "n_entries"
+    )

@@ -17,7 +17,7 @@ def comparable_name(text: Column) -> Column:
     return F.translate(F.lower(T.unescape(text)), " \t", "")
 
 
-def _placed(rows: DataFrame) -> DataFrame:
+def placed(rows: DataFrame) -> DataFrame:
     """Rows whose coordinates are decimal text, with these as ``y`` and ``x``."""
     text = F.col("lat").rlike(DECIMAL_TEXT) & F.col("lon").rlike(DECIMAL_TEXT)
     y, x = (F.when(text, F.col(c).try_cast("decimal(38,30)")) for c in ("lat", "lon"))
@@ -43,13 +43,13 @@ def link_places(records: DataFrame, subjects: DataFrame, max_offset: str = MAX_O
     def cell(value: Column) -> Column:
         return F.floor(value.cast("double") / width)
 
-    rows = _placed(records.where(F.col("place").isNotNull())).select("source_file", "line_no", "place", "y", "x")
+    rows = placed(records.where(F.col("place").isNotNull())).select("source_file", "line_no", "place", "y", "x")
     spots = rows.select("place", "y", "x").distinct().withColumn("name", comparable_name(F.col("place")))
     around = F.array(*(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)))
     probes = spots.withColumn("step", F.explode(around)).select(
         "place", "name", "y", "x", (cell(F.col("y")) + F.col("step.a")).alias("row"), (cell(F.col("x")) + F.col("step.b")).alias("column")
     )
-    known = _placed(subjects).select(
+    known = placed(subjects).select(
         "subject", F.col("y").alias("own_y"), F.col("x").alias("own_x"), cell(F.col("y")).alias("row"), cell(F.col("x")).alias("column"),
         F.array_distinct(F.transform("labels", comparable_name)).alias("names"),
     )
