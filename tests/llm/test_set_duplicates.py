@@ -73,3 +73,32 @@ def test_groups_equal_brute_force(spark):
     assert named.pop(None) == (2, None)
     assert named == {n: (len(sets[n]), want[n]) for n in range(len(texts))}
     assert minhash_dedup.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rare_shingles_find_every_similar_pair(spark):
+    choice = random.Random(11)
+    vocabulary = [f"w{n}" for n in range(2000)]
+    texts = ["one", "ONE", "a b", "a b c", "a b c d e f", "a b c d e f g"]
+    for size in (25, 60, 130):
+        base = choice.choices(vocabulary, k=size)
+        for _ in range(60):
+            words = list(base)
+            for _ in range(choice.randrange(0, 2 + size // 8)):
+                at = choice.randrange(len(words))
+                words[at : at + choice.choice((0, 1, 1, 2))] = choice.choices(vocabulary, k=choice.choice((0, 1, 1, 3)))
+            texts.append(" ".join(words))
+    sets = [shingle_set(text, 2) for text in texts]
+    # Every fifth text is in a group of its own, the others in one large group.
+    group = [n if n % 5 == 0 else 1 for n in range(len(texts))]
+    want = {
+        (i, j)
+        for j, b in enumerate(sets)
+        for i, a in enumerate(sets[:j])
+        if group[i] != group[j] and 100 * len(a & b) >= 80 * len(a | b)
+    }
+    members = spark.createDataFrame(list(enumerate(group)), "node long, component long")
+    table = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    found = {tuple(r) for r in minhash_dedup._rare_pairs(members, table, 2, 80).collect()}
+    assert len(want) > 200 and want <= found
+    apart = sum(group[i] != group[j] for j in range(len(texts)) for i in range(j))
+    assert len(found) < apart / 4

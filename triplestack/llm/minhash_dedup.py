@@ -7,8 +7,9 @@ handled as one.
 A group of thousands of near copies fills whole bands, so its pairs are never listed.
 Instead texts are compared with leaders of their bands, in turns that join them to
 groups.  When the pairs that still lie in different groups have become few, or turns
-hardly join any more, all of these are compared.  Candidates are verified by their signatures, then by
-their full sets.
+hardly join any more, all of these are compared.  Where they are still many, most are
+too far apart to be linked, and only those that share one of their rarest shingles are
+listed.  Candidates are verified by their signatures, then by their full sets.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ LEADERS = 3
 FEW_PAIRS = 10
 #: A turn that finds less than one link in so many texts in bands is the last one.
 RARE = 1000
+#: Classes of set sizes for each factor of e; sizes of one class differ by 2%.
+SIZE_CLASSES = 50
 
 _random = np.random.default_rng(42)
 _FACTORS = _random.integers(1, 2**63, BANDS * BAND_MINIMA, np.uint64) | np.uint64(1)
@@ -136,6 +139,41 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, n_words: in
     return likely.where(_similar(F.col("text_b"), F.col("text_a"), n_words, percent)).select("a", "b")
 
 
+def _rare_pairs(members: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that share a shingle which is rare enough in both texts.
+
+    Two sets of known sizes are similar only if they share so many shingles that, with each
+    set in order from rare to common, the first shared one lies near both beginnings.  No
+    similar pair is missed.  In a large group of near copies the rare shingles are each
+    copy's own changes, so copies with too many of them meet no others.
+    ``members`` are (node, component).
+    """
+    shingled = pandas_udf(lambda column: column.map(lambda text: shingles(text, n_words).view(np.int64)), "array<long>")
+    sets = stored(members.join(texts, "node").select("node", "component", F.explode(shingled("text")).alias("shingle")), "minhash-shingles")
+    common = sets.groupBy("shingle").agg(F.count("*").alias("n"))
+    ranked = sets.join(common, "shingle").groupBy("node", "component").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("found"))
+
+    share, size, least = percent / (100 + percent), F.col("size"), percent / 100
+    classes = F.sequence(*(F.floor(F.log(size * x) * SIZE_CLASSES + e).cast("int") for x, e in ((least, -1e-6), (1 / least, 1e-6))))
+    other_size = F.greatest(F.exp(F.col("other") / SIZE_CLASSES), size * least)
+    keyed = (
+        ranked.select("node", "component", F.size("found").alias("size"), F.posexplode("found").alias("at", "rank"))
+        .where((F.col("rank.n") > 1) & (F.col("at") <= size * (1 - least) + 1e-6))
+        .select("node", "component", "size", "at", "rank.shingle", F.explode(classes).alias("other"))
+        .where(F.col("at") + share * (size + other_size) <= size + 1e-3)
+        .select("node", "component", "shingle", F.floor(F.log(size) * SIZE_CLASSES).cast("int").alias("own"), "other")
+    )
+    keyed = stored(keyed.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}), "minhash-rare")
+    key = ["shingle", "low", "high"]
+    sizes = keyed.groupBy(*key, "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy(*key).agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    mixed = stored(keyed.join(largest, key), "minhash-mixed-rare")
+    # Of two different groups one is not the largest, whose members need no comparison with each other.
+    few = mixed.where("component != largest").select(*key, F.col("node").alias("x"), F.col("component").alias("group_x"), F.col("own").alias("own_x"))
+    pairs = few.join(mixed, key).where((F.col("own_x") == F.col("other")) & (F.col("group_x") != F.col("component")))
+    return pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+
+
 def _links(rows: DataFrame, nodes: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Links (a, b) between nodes that join all whose texts are similar, directly or by way of others."""
     texts = rows.select(F.col("row").alias("node"), "text")
@@ -157,6 +195,8 @@ def _links(rows: DataFrame, nodes: DataFrame, n_words: int, percent: int) -> Dat
         mixed = stored(mixed.where("pairs > 0"), "minhash-mixed")
         open_ = stored(grouped.join(mixed.select("band", "leader"), "band"), "minhash-open")
         if (mixed.agg(F.sum("pairs")).first()[0] or 0) <= FEW_PAIRS * open_.count():
+            left, right = (open_.select("band", F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in ("a", "b"))
+            rest = left.join(right, "band").where("group_a < group_b").select("a", "b").distinct()
             break
         other = F.when(F.col("leader.component") != F.col("component"), F.col("leader.first.node"))
         some = F.slice(F.array_sort(F.collect_set(other)), 1, LEADERS)
@@ -164,9 +204,8 @@ def _links(rows: DataFrame, nodes: DataFrame, n_words: int, percent: int) -> Dat
         new = stored(_confirmed(tried, nodes, texts, n_words, percent), "minhash-links")
         links = links.unionByName(new)
         if new.count() * RARE < open_.count():
+            rest = _rare_pairs(open_.select("node", "component").distinct(), texts, n_words, percent)
             break
-    left, right = (open_.select("band", F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in ("a", "b"))
-    rest = left.join(right, "band").where("group_a < group_b").select("a", "b").distinct()
     return links.unionByName(_confirmed(rest, nodes, texts, n_words, percent))
 
 
