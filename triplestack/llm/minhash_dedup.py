@@ -180,11 +180,13 @@ def _links(rows: DataFrame, nodes: DataFrame, n_words: int, percent: int) -> Dat
     entries = nodes.select("node", F.explode("bands").alias("band"))
     full = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     found = entries.join(full, "band").groupBy("node").agg(F.sum("n").alias("company"), F.collect_list("band").alias("bands"))
-    entries = stored(found.select("node", "company", F.explode("bands").alias("band")), "minhash-bands")
+    found = stored(found, "minhash-bands")
     links = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     for turn in count():
         groups = star_components(links)
-        grouped = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        grouped = found.join(groups, "node", "left").select(
+            "node", "company", F.coalesce("component", "node").alias("component"), F.explode("bands").alias("band")
+        )
         # The text that shares most bands is likely the one that a group's copies were made from.
         rank = F.xxhash64("node", "band", F.lit(turn)) if turn else -F.col("company")
         parts = grouped.groupBy("band", "component").agg(F.count("*").alias("n"), F.min(F.struct(rank, "node")).alias("first"))
