@@ -26,6 +26,27 @@ def test_top_k_equals_brute_force_with_ties(spark):
     assert topk_search.top_k(table.limit(0), F.lit(True), 10).count() == 0
 
 
+def test_blocks_of_vectors_are_never_broadcast(spark):
+    queries = spark.createDataFrame([(5, bytearray(40))], "size int, vectors binary")
+    candidates = spark.createDataFrame([(5, 0, bytearray(40))], "size int, tile int, candidates binary")
+    tiles = topk_search._tiles(queries, candidates.limit(1), 2)
+    assert tiles.count() == 1
+    plan = tiles._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_top_k_of_large_components_and_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(topk_search, "TILES", 2)
+    monkeypatch.setattr(topk_search, "BLOCK", 50)
+    vectors = np.random.default_rng(4).integers(-(2**20), 2**20, (400, 3))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
+    found = topk_search.top_k(table, F.col("vec_id") % 20 == 0, 5).collect()
+    for query in range(0, 400, 20):
+        scores = vectors @ vectors[query]
+        best = [i for i in np.lexsort((np.arange(400), -scores)) if i != query][:5]
+        assert [r["vec_id"] for r in sorted(found) if r["query_id"] == query] == best
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("a.com", "/x", "block"), ("www.a.com", "/x", "allow"), ("net", "/es/", "block")]
     rules = spark.createDataFrame([*rules, ("net", "/es/", "allow")], "host string, path string, verdict string")
