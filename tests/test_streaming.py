@@ -79,3 +79,16 @@ def test_quarantine_keeps_old_lines_and_copies_once_whenever_they_land(spark, sc
         land(spark, landing, spec)
         GS.start_malformed_quarantine(GS.landed_lines(spark, landing), out, ckpt, available_now=True).awaitTermination()
     assert sorted(r["source_file"] for r in spark.read.parquet(out).collect()) == ["g/new.nt", "g/old.nt"]
+
+
+def test_small_files_share_a_batch_and_are_flagged_alike(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    for spec in FILES:
+        land(spark, landing, spec)
+    for size, n_batches in ((1, 3), (10**6, 1)):
+        out = os.path.join(scratch, f"late-{size}")
+        files = GS.landed_lines(spark, landing, bytes_per_batch=size)
+        GS.start_late_files(files, out, os.path.join(scratch, f"c-{size}"), available_now=True).awaitTermination()
+        found = spark.read.parquet(out).collect()
+        assert len({r["batch"] for r in found}) == n_batches
+        assert {r["source_file"]: r["late"] for r in found} == {"g/f1.nt": True, "g/f2.nt": False, "g/f3.nt": False}
