@@ -157,3 +157,15 @@ def test_classes_with_the_same_columns_share_a_job(spark, scratch, monkeypatch):
     state = V.find_version(spark, root)["state"][0]
     files = [f for _, _, names in os.walk(state) for f in names if f.endswith(".parquet")]
     assert len(files) == 43
+
+
+def test_a_merge_that_changes_every_class_leaves_one_layer_of_state(spark, scratch):
+    first = lines_frame(spark, f'<http://e/a> {TYPE} <http://e/A> .\n<http://e/b> {TYPE} <http://e/B> .', "f1")
+    second = lines_frame(spark, '<http://e/a> <http://e/p> "1" .\n<http://e/b> <http://e/p> "2" .', "f2")
+    third = lines_frame(spark, '<http://e/a> <http://e/p> "3" .', "f3")
+    root, whole = f"{scratch}/merged", f"{scratch}/whole"
+    layers = [len(M.merge_graph(spark, lines, root)["state"]) for lines in (first, second, third)]
+    assert layers == [1, 1, 2]
+    L.load_graph(spark, first.unionByName(second).unionByName(third), whole)
+    found, want = (sorted(map(tuple, L.catalog_cells(spark, x).collect())) for x in (root, whole))
+    assert found == want
