@@ -102,3 +102,13 @@ def test_rare_shingles_find_every_similar_pair(spark):
     assert len(want) > 200 and want <= found
     apart = sum(group[i] != group[j] for j in range(len(texts)) for i in range(j))
     assert len(found) < apart / 4
+
+
+def test_only_texts_of_wanted_nodes_are_passed_on(spark):
+    every = [0, 1, 7, 8, 9, 32767, 32768, 32769, 2**33, 2**33 + 5, 2**34 + 1]
+    texts = spark.createDataFrame([(n, f"text {n}") for n in every], "node long, text string")
+    nodes = spark.createDataFrame([(n,) for n in [*every[::2], every[0], 3]], "node long")
+    found = minhash_dedup._texts_of(nodes, texts)
+    assert sorted(map(tuple, found.collect())) == [(n, f"text {n}") for n in every[::2]]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
