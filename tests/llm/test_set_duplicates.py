@@ -112,3 +112,19 @@ def test_only_texts_of_wanted_nodes_are_passed_on(spark):
     assert sorted(map(tuple, found.collect())) == [(n, f"text {n}") for n in every[::2]]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_texts_reach_python_in_small_batches(spark, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, used, stored = spark.conf.get(setting), [], minhash_dedup.stored
+
+    def noted(table, name):
+        used.append(int(spark.conf.get(setting)))
+        return stored(table, name)
+
+    monkeypatch.setattr(minhash_dedup, "stored", noted)
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, None)], "doc_id long, text string")
+    found = minhash_dedup.near_duplicates(docs)
+    assert used and max(used) <= 8 << 20
+    assert spark.conf.get(setting) == before
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {1: 1, 2: 1, 3: 3}
