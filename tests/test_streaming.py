@@ -92,3 +92,45 @@ def test_small_files_share_a_batch_and_are_flagged_alike(spark, scratch):
         found = spark.read.parquet(out).collect()
         assert len({r["batch"] for r in found}) == n_batches
         assert {r["source_file"]: r["late"] for r in found} == {"g/f1.nt": True, "g/f2.nt": False, "g/f3.nt": False}
+
+
+def test_counts_follow_subjects_between_classes_and_reread_only_what_lines_mention(spark, scratch, monkeypatch):
+    root, sizes, real = os.path.join(scratch, "counts"), [], GS.G.class_list
+    monkeypatch.setattr(GS.G, "class_list", lambda ents: (sizes.append(ents.count()), real(ents))[1])
+    # Made-up statements: s0 first is a Park, then the last Park moves away; a file without statements changes nothing.
+    typed = "<http://ex.org/s%d> <http://www.w3.org/1999/02/22-rdf-syntax-ns#type> <http://ex.org/%s> ."
+    first = [typed % (0, "Park")] + [typed % (n, "Stop") for n in range(1, 30)]
+    moved = [typed % (0, "Stop"), typed % (0, "Stop"), '<http://ex.org/new> <http://ex.org/label> "no type" .']
+
+    def merge(name, lines):
+        GS.merge_counts(spark, spark.createDataFrame(rows_of((name, lines, 1, 2)), GS.LINE_SCHEMA), root)
+        return {r["class"]: r["n_subjects"] for r in GS.class_counts(spark, root).collect()}
+
+    assert merge("g/f1.nt", first) == {"ex.org/Park": 1, "ex.org/Stop": 29}
+    after = {"ex.org/Stop": 30, "untyped": 1}
+    assert [merge("g/f2.nt", moved), merge("g/f2.nt", moved), merge("g/f0.nt", ["# nothing"])] == [after] * 3
+    assert max(sizes[1:]) == 2
+
+
+def test_counts_continue_those_of_loaded_tables(spark, scratch):
+    root = os.path.join(scratch, "root")
+    frames = [spark.createDataFrame(rows_of(spec), GS.LINE_SCHEMA) for spec in FILES]
+    L.load_graph(spark, frames[0], root, classes=[])  # a load can leave tables out of its catalog
+    for lines in frames[1:]:
+        GS.merge_counts(spark, lines, root)
+    assert {r["class"]: r["n_subjects"] for r in GS.class_counts(spark, root).collect()} == {"ex.org/Park": 1, "untyped": 1}
+
+
+def test_subjects_are_looked_up_in_their_last_layer(spark, scratch):
+    layers = [os.path.join(scratch, f"layer{n}") for n in range(3)]
+    # Made-up state: b is no more since the second layer, and a has changed twice.
+    for path, rows in zip(layers, [[("a", "A"), ("b", "A"), ("c", "A")], [("a", "B"), ("b", None)], [("a", "C")]], strict=True):
+        L.with_class_key(spark.createDataFrame(rows, "subject string, class string")).selectExpr(
+            "subject", "cast(map() AS map<string,struct<source_file:string,line_no:bigint>>) AS types",
+            "cast(map() AS map<string,struct<object:string,seq:struct<source_file:string,line_no:bigint>>>) AS props",
+            "0L AS n_props", "class", "class_key",
+        ).write.parquet(path)
+    wanted = spark.createDataFrame([("a",), ("a",), ("b",), ("x",), (None,)], "subject string")
+    found = L.read_entities(spark, layers, wanted)
+    assert [(r["subject"], r["class"]) for r in found.collect()] == [("a", "C")]
+    assert found.columns == L.read_entities(spark, layers).columns

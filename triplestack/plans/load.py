Class counts: look up only the subjects that new lines mention

Symptom: in stream_class_counts, each batch cost more than the one before, as the stored state grew.
Evidence: every batch counted the whole state anew and read each of its layers once for every later layer; the batch's rows were shuffled four times. Over a fivefold copy of the larger input (12 batches), tasks went from 23 to 410 a batch.
Fix: look up the mentioned subjects with one read of each layer, correct the counts by theirs, deal changed rows by subject once for both aggregations, and don't sort this state by class, as no class table is made from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1879 -> 995 s, shuffle 1.62 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 1.57 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 239 -> 185 MB; at 6 GB of input CPU 11888 -> 6063 s, shuffle 16.51 -> 5.21 GB, spill 0.28 -> 0.00 GB, read 44.90 -> 33.68 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1760 -> 1144 s, shuffle 1.62 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 1.57 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 239 -> 185 MB.

@@ -23,6 +23,7 @@ from __future__ import annotations
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -132,7 +133,10 @@ def write_entities(ents: DataFrame, path: str, keys: tuple[str, ...] = ("class_k
     """Stage entities, partitioned by class key so each class table reads only its own files.
 
     Small classes share tasks and have one file each; adaptive execution splits large ones by size.
+    Without ``keys``, for a state that no class table is made from, rows are written where they are.
     """
+    if not keys:
+        return ents.write.parquet(path)
     ents.hint("rebalance", *map(F.col, keys)).write.partitionBy(*keys).parquet(path)
 
 
@@ -143,11 +147,21 @@ STATE_SCHEMA = (
 )
 
 
-def read_entities(spark: SparkSession, layers: list[str]) -> DataFrame:
+def read_entities(spark: SparkSession, layers: list[str], subjects: DataFrame | None = None) -> DataFrame:
     """Open a staged entity state: each subject's row in the last of the layers that has one.
 
     The subjects of layers that follow a large one are few, so that Spark broadcasts them.
+    With ``subjects``, only their rows are looked up, and each layer is read once.
     """
+    if subjects is not None:
+        parts = [
+            spark.read.schema(STATE_SCHEMA).parquet(path).join(subjects, "subject", "left_semi").withColumn("_layer", F.lit(n))
+            for n, path in enumerate(layers)
+        ]
+        rows = reduce(DataFrame.unionByName, parts)
+        row = F.struct(*(c for c in rows.columns if c not in ("subject", "_layer")))
+        newest = rows.groupBy("subject").agg(F.max_by(row, "_layer").alias("_row"))
+        return newest.select("subject", "_row.*").where(F.col("class").isNotNull())
     found, later = None, None
     for path in reversed(layers):
         layer = spark.read.schema(STATE_SCHEMA).parquet(path)
