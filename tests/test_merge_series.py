@@ -66,6 +66,11 @@ def test_each_version_of_a_series_holds_the_files_so_far(spark, scratch, monkeyp
     assert [(v["version"], v["parent"], v["run"]) for v in versions] == [(n, n - 1 or None, f) for n, f in enumerate(names, 1)]
     assert [v["operation"] for v in versions] == ["load"] + ["merge"] * 5
     assert [stored(v) for v in versions] == [expected(names[: n + 1]) for n in range(6)]
+    for v in versions:  # each state can be merged into: it has all subjects, with the positions of their statements
+        ents = L.read_entities(spark, v["state"])
+        assert {r["class"]: r["count"] for r in ents.groupBy("class").count().collect()} == {t["class"]: t["n_subjects"] for t in v["tables"]}
+        assert ents.where("exists(map_values(props), v -> v.seq.line_no IS NULL) OR types IS NULL").isEmpty()
+        assert len(v["state"]) <= 2
     lines = every.withColumn("version", F.array_position(F.lit(names), F.col("run")).cast("int")).drop("run")
     costs = {r["version"]: tuple(r)[1:8] for r in M.batch_costs(spark, root, [2, 4, 5], lines).collect()}
     assert costs == {2: (2, 2, 2, 2, 1, 1, 0), 4: (0, 0, 0, 0, 0, 0, 0), 5: (3, 2, 2, 3, 2, 0, 1)}
@@ -80,3 +85,25 @@ def test_a_series_has_no_round_of_jobs_for_each_batch(spark, scratch, monkeypatc
     merge_series(spark, reduce(lambda a, b: a.unionByName(b), lines), f"{scratch}/g", [f"r{n:02}" for n in range(20)])
     assert V.list_versions(spark, f"{scratch}/g").count() == 20
     assert len(written) == 4
+
+
+def test_costs_of_versions_read_each_layer_of_state_alike(spark, scratch):
+    # Made-up versions: 4 goes back to the first, so that 5 follows it and not the second or third.
+    root, texts = f"{scratch}/g", {
+        1: f'<http://e/a> {TYPE} <http://e/Park> .\n<http://e/a> <http://e/p> "1" .\n<http://e/b> <http://e/p> "1" .',
+        2: f'<http://e/a> {TYPE} <http://e/Stop> .\n<http://e/a> <http://e/p> "1" .',
+        3: '<http://e/b> <http://e/p> "3" .',
+        5: f'<http://e/a> {TYPE} <http://e/Park> .\n<http://e/a> <http://e/p> "1" .\n<http://e/b> <http://e/p> "1" .\n<http://e/b> <http://e/q> "1" .',
+    }
+    files = {v: lines_frame(spark, text, f"f{v}").withColumn("version", F.lit(v)) for v, text in texts.items()}
+    for v, lines in files.items():
+        L.write_entities(L.entity_state(L.build_facts(lines)), f"{scratch}/s{v}")
+    states = {1: [1], 2: [1, 2], 3: [1, 2, 3], 4: [1], 5: [1, 5]}
+    parents = {1: None, 2: 1, 3: 2, 4: 1, 5: 4}
+    V.publish_rows(spark, root, [(v, parents[v], "merge", None, [f"{scratch}/s{n}" for n in states[v]], None, []) for v in states])
+    costs = M.batch_costs(spark, root, [1, 2, 3, 5], reduce(lambda a, b: a.unionByName(b), files.values()))
+    assert {r["version"]: tuple(r)[1:8] for r in costs.collect()} == {
+        1: (3, 2, 2, 2, 2, 0, 0), 2: (2, 1, 1, 2, 1, 0, 1), 3: (1, 1, 1, 1, 0, 1, 0), 5: (4, 2, 2, 1, 0, 1, 0)
+    }
+    scans = costs._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+    assert scans == 3 * len(files)

Merge costs: read each layer of state once, not each version's whole state

Symptom: merge_batch_cost shuffled the whole state once for every version and once more for its parent.
Evidence: over the larger input (26 versions), two exchanges of 1.2 and 1.3 million state rows wrote 548 of 982 MB of shuffle in a local run, though only 99,133 rows had changed.
Fix: a series of merges keeps the changed rows as layers and a whole state only where there would be too many layers, as single merges do; costs look up each subject's row by its layer, without the positions of statements.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1893 -> 1559 s, shuffle 11.49 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 1.75 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 7963 -> 6240 s, shuffle 73.83 -> 22.39 GB, spill 23.72 -> 1.93 GB, read 22.62 -> 10.56 GB, longest task 96 -> 120 s, peak JVM execution memory of a task 975 -> 906 MB; with hot keys, at 1 GB of input CPU 1821 -> 1640 s, shuffle 11.49 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 1.75 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -153,7 +153,7 @@ def merge_series(
     layers, states, anew, members = len(before["state"]) if before else 0, [], [], {}
     for n in range(1, len(runs) + 1):
         fresh = [s for s in schemas[n] if s.cls in touched[n] or known.get(s.cls, [None])[0] != s.table_name]
-        whole = bool(fresh) and (len(fresh) == len(schemas[n]) or layers >= MAX_LAYERS)
+        whole = bool(fresh) and layers >= MAX_LAYERS
         layers = 1 if whole else layers + bool(touched[n])
         states.append(whole)
         anew.append(fresh)
