@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from triplestack.plans import load as L
 from triplestack.plans import merge as M
 from triplestack.plans import versions as V
-from triplestack.plans.merge_series import merge_series
+from triplestack.plans.merge_series import merge_series, state_spans
 
 TYPE = "<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>"
 # Made-up graph files in the order of their arrival: the third is late, the fourth has no statement,
@@ -87,6 +87,13 @@ def test_a_series_has_no_round_of_jobs_for_each_batch(spark, scratch, monkeypatc
     assert len(written) == 4
 
 
+def test_a_series_deals_statements_by_subject_once(spark):
+    row = (1, "a", "p", None, "1", ("f", 1))
+    last = spark.createDataFrame([row], f"batch int, subject string, property string, type string, object string, seq {L.SEQ_TYPE}")
+    plan = state_spans(last)._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange"), plan.count("Join")) == (1, 0)
+
+
 def test_costs_of_versions_read_each_layer_of_state_alike(spark, scratch):
     # Made-up versions: 4 goes back to the first, so that 5 follows it and not the second or third.
     root, texts = f"{scratch}/g", {

Series of merges: deal statements by subject once, write tables from slimmer rows

Symptom: class_table_versions shuffled many times the data it read.
Evidence: over the larger input, rows for the tables of all versions made up 313 MB of shuffle in a local run; each carried the file and line of every statement, which tables don't hold. Statements were dealt twice, and one side of their join was broadcast, 549,774 rows.
Fix: rows that only tables are made from leave out the statements' positions, and windows over subjects replace the join, after one exchange.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1568 -> 1294 s, shuffle 4.91 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.29 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 6637 -> 4850 s, shuffle 31.08 -> 16.89 GB, spill 3.89 -> 1.93 GB, read 8.62 -> 8.09 GB, longest task 106 -> 115 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1450 -> 1379 s, shuffle 4.91 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.29 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -39,14 +39,14 @@ def state_spans(last: DataFrame, old: DataFrame | None = None) -> DataFrame:
         kind = F.when(F.col("property").isNull(), F.col("object"))
         known = state_rows(old.join(touched, "subject", "left_semi")).withColumns({"type": kind, "batch": F.lit(0)})
         last = last.unionByName(known)
-    batches = last.groupBy("subject").agg(F.collect_set("batch").alias("_batches"))
     in_order = Window.partitionBy("subject", "property", "type").orderBy("batch")
-    values = last.select(
+    # Dealt by subject once, for all steps.
+    values = last.repartition("subject").select(
         "subject", "property", "type", F.max(F.struct("seq", "object")).over(in_order).alias("_v"),
         F.col("batch").alias("_from"), F.lead("batch").over(in_order).alias("_to"),
-    )
+    ).withColumn("_batches", F.collect_set("_from").over(Window.partitionBy("subject")))
     held = F.filter("_batches", lambda b: (b >= F.col("_from")) & (F.col("_to").isNull() | (b < F.col("_to"))))
-    rows = values.join(batches, "subject").select("*", F.explode(held).alias("batch")).select(
+    rows = values.select("*", F.explode(held).alias("batch")).select(
         "subject", "property", "type", "_v.object", "_v.seq", "batch",
         F.array_min(F.filter("_batches", lambda b: b > F.col("batch"))).alias("until"),
     )
@@ -165,6 +165,11 @@ def merge_series(
         pairs = spark.createDataFrame(list(members.items()), "class string, _in array<int>")
         held = F.filter("_in", lambda n: (n >= F.col("batch")) & (F.col("until").isNull() | (n < F.col("until"))))
         rows = found.join(F.broadcast(pairs), "class").withColumn("batch", F.explode(held)).drop("until", "_in")
+        # Only states need the positions of statements, class tables don't.
+        in_state = F.col("batch").isin([n for n, whole in enumerate(states, 1) if whole])
+        nowhere = F.lit(None).cast(L.SEQ_TYPE).alias("seq")
+        bare = F.transform_values("props", lambda _, v: F.struct(v["object"].alias("object"), nowhere))
+        rows = rows.withColumns({"types": F.when(in_state, F.col("types")), "props": F.when(in_state, F.col("props")).otherwise(bare)})
         L.write_entities(rows, path, ("batch", "class_key"))
 
     staged = stage(spark, f"{folder}/members", write_members)
